@@ -39,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         else:
             typed.append(F.col(c))
     extra = [F.col(c) for c in ("data_split", "file_rank", "ingested_at") if c in lines.columns]
-    return lines.select(*typed, *extra)
+    return lines.select(*typed, *extra, F.col("trans_date_trans_time").alias("raw_time"))
 
 
 # Columns that break remaining ties between lines with the same number, file and
@@ -58,14 +58,18 @@ def staging_order() -> list:
     ]
 
 
-def dedupe_staging(parsed: DataFrame) -> DataFrame:
-    """One row per ``trans_num``: training file first, then earliest arrival."""
-    return keep_first(parsed, ["trans_num"], staging_order()).select(*STAGING_COLUMNS)
+def dedupe_staging(parsed: DataFrame, keep_raw_time: bool = False) -> DataFrame:
+    """One row per ``trans_num``: training file first, then earliest arrival.
 
+    With ``keep_raw_time`` the winning line's unparsed time text stays as ``raw_time``.
+    """
+    columns = STAGING_COLUMNS + (["raw_time"] if keep_raw_time else [])
+    return keep_first(parsed, ["trans_num"], staging_order()).select(*columns)
 
-def staging_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def staging_frame(spark: SparkSession, data_dir: str, keep_raw_time: bool = False) -> DataFrame:
     """The deduplicated staging rows (lazy, without ``created_date``)."""
-    return dedupe_staging(parse_lines(raw_lines(spark, data_dir)))
+    return dedupe_staging(parse_lines(raw_lines(spark, data_dir)), keep_raw_time)
 
 
 def with_load_time(staging: DataFrame) -> DataFrame:
