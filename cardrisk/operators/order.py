@@ -1,22 +1,21 @@
-"""Global order without a single-partition window.
-
-``Window.orderBy`` without ``partitionBy`` moves every row into one task.  The
-two operators here range-partition the data instead, so each task holds one
-slice of the order, and stitch the slices together with a small table of
-per-partition totals (at most partitions x groups rows).
-
-* ``global_positions`` – 1-based place of each row in a total order
-  (surrogate keys, chronological splits).  After the range shuffle and a sort
-  inside each partition, ``monotonically_increasing_id`` equals
-  ``partition << 33 | index`` and gives the place inside the slice with no
-  second shuffle.
-* ``running_totals`` – cumulative sums per group in an order (ROC / PR
-  curves, rank statistics).  A hot group spans many range partitions, so no
-  task holds a whole group.
-
-The range partitioner's bounds are fixed once per shuffle, so a recomputed
-partition (after a lost executor) receives exactly the same rows.  An explicit
-partition count keeps adaptive execution from coalescing the slices.
+"""Ordered operators without single-partition windows: positions, running totals, lag.
+
+``Window.orderBy`` without ``partitionBy`` moves every row into one task, and a
+window partitioned by a hot key (a fleet card, a large score group) moves that
+whole key into one task.  The operators here split the order with a coarse
+*bucket* expression that never decreases along the order — the hour of an
+event time, a score bin, a name prefix — and work in two levels:
+
+1. inside each (group, bucket) an ordinary window gives local positions,
+   sums or the previous row;
+2. a small table with one row per (group, bucket) gives, through a window
+   over the buckets of each group, the offset (or the previous row) carried
+   in from the earlier buckets.
+
+Both levels are plain functions of the rows, so any recomputation after a
+lost executor yields the same result.  A bucket bounds the work of one task;
+the bucket table has one row per (group, bucket), bounded by the number of
+buckets the expression can produce, not by the data volume.
 """
 
 from __future__ import annotations
@@ -26,79 +25,83 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.session import shuffle_partitions
 
-
-def _pin_all(df: DataFrame) -> Column:
-    """An aggregate that reads every column of ``df``.
-
-    It keeps column pruning from narrowing one branch's range shuffle, so both
-    branches share a single reused shuffle and agree on the slices."""
-    return F.max(F.hash(*[F.col(c) for c in df.columns]))
-
-
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
-    return num_partitions or shuffle_partitions(df.sparkSession)
-
-
-def global_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str = "position",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name``: 1..n following ``order`` (rows tied on all of ``order`` may swap)."""
-    n = _partition_count(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_slice"),
-        F.monotonically_increasing_id().alias("_row_id"),
-    )
-    sizes = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_slice_rows"), _pin_all(df).alias("_pin"))
-    # At most n rows: a single-partition window here is bounded by the partition count.
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # ``_pin * 0`` keeps the pin (and so the shared shuffle) from being pruned away.
-    counted = F.col("_slice_rows") + F.col("_pin") * 0
-    offsets = sizes.select("_slice", F.coalesce(F.sum(counted).over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_row_id") - F.shiftleft(F.col("_slice").cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), "_slice")
-        .withColumn(name, F.col("_offset") + local + F.lit(1))
-        .drop("_slice", "_row_id", "_offset")
-    )
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (groups may have null keys)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def running_totals(
     df: DataFrame,
     groups: Sequence[str],
+    bucket: Column,
     order: Sequence[Column],
     values: Sequence[str],
     prefix: str = "cum_",
-    num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``prefix + v``: sum of ``v`` over rows of the same group up to and including this one.
+    """Add ``prefix + v``: sum of ``v`` over the rows of the same group up to and including this one.
 
-    ``order`` must be a total order inside each group (pre-aggregate ties first).
+    Rows are ordered by ``bucket`` (ascending, nulls last) and then ``order``;
+    ``bucket`` must not decrease along ``order``.  Ties in ``order`` get
+    distinct running values in an unspecified order (pre-aggregate them).
     """
-    n = _partition_count(df, num_partitions)
-    range_keys = [F.col(g) for g in groups] + list(order)
-    tagged = df.repartitionByRange(n, *range_keys).withColumn("_slice", F.spark_partition_id())
-    inside = Window.partitionBy("_slice", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select("*", *[F.sum(v).over(inside).alias(f"_local_{v}") for v in values])
-    slice_sums = tagged.groupBy("_slice", *groups).agg(
-        *[F.sum(v).alias(f"_slice_{v}") for v in values], _pin_all(df).alias("_pin")
+    x = df.withColumn("_bucket", bucket)
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = x.select("*", *[F.sum(v).over(inside).alias(f"_local_{v}") for v in values])
+    per_bucket = x.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_bucket_{v}") for v in values])
+    # One row per (group, bucket): this window is bounded by the number of buckets.
+    earlier = (
+        Window.partitionBy(*groups)
+        .orderBy(F.col("_bucket").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # One row per (slice, group): a group's slices follow each other in slice order.
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sums.select(
-        "_slice", *groups,
-        *[
-            F.coalesce(F.sum(F.col(f"_slice_{v}") + F.col("_pin") * 0).over(earlier), F.lit(0)).alias(f"_off_{v}")
-            for v in values
-        ],
+    offsets = per_bucket.select(
+        *groups, "_bucket",
+        *[F.coalesce(F.sum(f"_bucket_{v}").over(earlier), F.lit(0)).alias(f"_off_{v}") for v in values],
     )
-    out = local.join(offsets, ["_slice", *groups])
+    out = join_null_safe(local, offsets, [*groups, "_bucket"])
     for v in values:
         out = out.withColumn(prefix + v, F.col(f"_off_{v}") + F.col(f"_local_{v}"))
-    return out.drop("_slice", *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
+    return out.drop("_bucket", *[f"_local_{v}" for v in values], *[f"_off_{v}" for v in values])
+
+
+def global_positions(df: DataFrame, bucket: Column, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add ``name``: 1..n over the whole frame in (bucket, order) order."""
+    counted = running_totals(df.withColumn("_one", F.lit(1)), [], bucket, order, ["_one"], prefix="_pos")
+    return counted.withColumn(name, F.col("_pos_one").cast("long")).drop("_one", "_pos_one")
+
+
+def previous_in_group(
+    df: DataFrame,
+    groups: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
+    columns: Sequence[str],
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prefix + c``: value of ``c`` on the previous row of the same group.
+
+    Rows are ordered by ``bucket`` and then the ``order`` columns, all ascending
+    with nulls last; ``bucket`` must not decrease along ``order``, and the
+    order should be total inside a group.  The first row of a group gets nulls.
+    """
+    x = df.withColumn("_bucket", bucket)
+    sort = [F.col(c).asc_nulls_last() for c in order]
+    payload = F.struct(*[F.col(c).alias(c) for c in columns])
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(*sort)
+    local = x.select("*", F.lag(payload).over(inside).alias("_prev_local"))
+    # Last row of each (group, bucket): the largest order key, nulls last.
+    last_key = F.struct(*[e for c in order for e in (F.col(c).isNull(), F.col(c))])
+    lasts = x.groupBy(*groups, "_bucket").agg(F.max_by(payload, last_key).alias("_last"))
+    earlier = Window.partitionBy(*groups).orderBy(F.col("_bucket").asc_nulls_last())
+    carried = lasts.select(*groups, "_bucket", F.lag("_last").over(earlier).alias("_prev_bucket"))
+    out = join_null_safe(local, carried, [*groups, "_bucket"])
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_bucket"))
+    for c in columns:
+        out = out.withColumn(prefix + c, prev[c])
+    return out.drop("_bucket", "_prev_local", "_prev_bucket")

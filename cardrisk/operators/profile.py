@@ -68,7 +68,7 @@ def constant_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]
+    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float], bucket: Column | None = None
 ) -> DataFrame:
     """Linear-interpolated quantiles per group (as numpy's default and SQL quantile_cont).
 
@@ -77,7 +77,8 @@ def exact_quantiles(
     """
     rows = df.filter(F.col(value).isNotNull())
     counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    cum = running_totals(counts, groups, [F.col(value).asc()], ["cnt"])
+    # Whole units of the value split a group's ranking into bounded pieces.
+    cum = running_totals(counts, groups, bucket if bucket is not None else F.floor(value), [F.col(value).asc()], ["cnt"])
     totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
     ranked = cum.join(totals, list(groups)).withColumn("first_rank", F.col("cum_cnt") - F.col("cnt") + 1)
 

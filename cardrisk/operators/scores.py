@@ -3,8 +3,8 @@
 Exact rank statistics never sort a whole group in one task.  Scores are first
 collapsed to one row per distinct value with positive/negative counts (a
 partial aggregation, so repeated values cost nothing), then cumulative counts
-from the top score down come from ``running_totals``, which range-partitions
-the distinct scores so a large group is spread over many tasks.
+from the top score down come from ``running_totals``, which cuts each group
+into score bins so a large group is spread over many tasks.
 
 From those cumulative counts (tp and fp of the rule "predict positive when
 score >= t"):
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.order import running_totals
 
+SCORE_BINS = 10_000
+
 
 def predicted(score: str, threshold: float | Column) -> Column:
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
@@ -82,7 +84,9 @@ def cumulative_from_top(
     """Per (group, distinct score t): pos, neg, tp = positives with score >= t,
     fp = negatives with score >= t, and the group's class totals P and N."""
     counts = score_counts(scores, groups, label, score)
-    cum = running_totals(counts, groups, [F.col(score).desc()], ["pos", "neg"])
+    # Score bins (descending) split a large group into many window partitions.
+    bucket = -F.floor(F.col(score) * SCORE_BINS)
+    cum = running_totals(counts, groups, bucket, [F.col(score).desc()], ["pos", "neg"])
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (
         cum.withColumnRenamed("cum_pos", "tp")
@@ -243,7 +247,7 @@ def approx_roc_auc(
         # a bin holding a single score value has only exact ties
         (F.min(score) == F.max(score)).alias("one_value"),
     )
-    cum = running_totals(per_bin, groups, [F.col("b").desc()], ["neg"])
+    cum = running_totals(per_bin, groups, -F.floor(F.col("b") / 100), [F.col("b").desc()], ["neg"])
     totals = per_bin.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     est = (
         cum.join(totals, list(groups))

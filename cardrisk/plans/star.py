@@ -3,7 +3,7 @@
 Each dimension keeps one row per natural key, with attributes from the key's
 earliest staging row (null times last, ties by ``trans_num``), and numbers
 its rows 1..n in the natural-key order through ``global_positions`` (no
-single-partition window).  The fact resolves every staging row whose keys
+single-partition window; the order is split by a coarse key prefix).  The fact resolves every staging row whose keys
 are all present to the four surrogate ids; joins are plain equi-joins so
 adaptive execution broadcasts a dimension only when its measured size is
 small and otherwise shuffles (with skew-join splitting for hot cards).
@@ -39,7 +39,7 @@ def build_dim_customer(staging: DataFrame) -> DataFrame:
         "cc_num", F.col("first").alias("first_name"), F.col("last").alias("last_name"),
         "gender", "dob", "job", "street", "city", "state", "zip", "lat", "long",
     )
-    dim = global_positions(dim, [F.col("cc_num").asc()], "customer_id")
+    dim = global_positions(dim, F.floor(F.col("cc_num") / 1_000_000), [F.col("cc_num").asc()], "customer_id")
     return dim.select(
         "customer_id", "cc_num", "first_name", "last_name", "gender", "dob", "job",
         "street", "city", "state", "zip", "lat", "long",
@@ -53,7 +53,7 @@ def build_dim_merchant(staging: DataFrame) -> DataFrame:
         F.col("merchant").alias("merchant_name"), F.col("category").alias("merchant_category"),
         "merch_lat", "merch_long",
     )
-    dim = global_positions(dim, [F.col("merchant_name").asc()], "merchant_id")
+    dim = global_positions(dim, F.substring("merchant_name", 1, 2), [F.col("merchant_name").asc()], "merchant_id")
     return dim.select("merchant_id", "merchant_name", "merchant_category", "merch_lat", "merch_long")
 
 
@@ -74,7 +74,8 @@ def build_dim_location(staging: DataFrame) -> DataFrame:
     dim = location_attributes(staging).withColumn(
         "location_key", F.concat(F.col("city"), F.lit("|"), F.col("state"), F.lit("|"), F.col("zip"))
     )
-    dim = global_positions(dim, [F.col("state").asc(), F.col("city").asc(), F.col("zip").asc()], "location_id")
+    order = [F.col("state").asc(), F.col("city").asc(), F.col("zip").asc()]
+    dim = global_positions(dim, F.col("state"), order, "location_id")
     return dim.select("location_id", "city", "state", "zip", "lat", "long", "city_pop", "location_key")
 
 
@@ -84,7 +85,9 @@ def build_dim_time(staging: DataFrame) -> DataFrame:
         .select(hour_start("trans_time").alias("trans_date_trans_time"))
         .distinct()
     )
-    dim = global_positions(hours, [F.col("trans_date_trans_time").asc()], "time_id")
+    dim = global_positions(
+        hours, F.date_trunc("month", "trans_date_trans_time"), [F.col("trans_date_trans_time").asc()], "time_id"
+    )
     ts = F.col("trans_date_trans_time")
     dow = day_of_week_sunday0(ts)
     return dim.select(
