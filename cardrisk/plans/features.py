@@ -24,7 +24,7 @@ from cardrisk.functions import (
     weekend_flag,
 )
 from cardrisk.operators.order import global_positions, join_null_safe, previous_in_group, running_totals
-from cardrisk.plans.staging import TIE_BREAK_COLUMNS, parse_lines
+from cardrisk.plans.staging import TIE_BREAK_COLUMNS, parse_lines, staging_frame
 from cardrisk.session import work_dir
 from cardrisk.sources.raw import raw_lines
 
@@ -241,3 +241,188 @@ SELECT trans_num, split,
             WHEN age > 65 AND age <= 200 THEN '65+' END AS age_group
 FROM w LEFT JOIN stats s ON w.merchant IS NOT DISTINCT FROM s.merchant
 """
+
+
+# --- card patterns, split checks --------------------------------------------------------------
+
+
+def distance_percentiles(staging: DataFrame) -> DataFrame:
+    """Percentile of each row's customer-merchant distance within its card's rows.
+
+    (rank with ties at the lowest rank - 1) / (card rows - 1), 0 for a card with
+    one row.  Distances are counted per distinct value and ranked with
+    ``running_totals`` in whole-kilometre buckets, so a busy card's ranking is
+    split across many tasks.
+    """
+    rows = staging.select(
+        "trans_num", "cc_num", haversine_km("lat", "long", "merch_lat", "merch_long").alias("distance_km")
+    ).filter(F.col("cc_num").isNotNull() & F.col("distance_km").isNotNull())
+    counts = rows.groupBy("cc_num", "distance_km").agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = running_totals(counts, ["cc_num"], F.floor("distance_km"), [F.col("distance_km").asc()], ["cnt"])
+    totals = counts.groupBy("cc_num").agg(F.sum("cnt").alias("n"))
+    lookup = ranked.join(totals, "cc_num").select(
+        "cc_num", "distance_km",
+        F.when(F.col("n") == 1, F.lit(0.0))
+        .otherwise((F.col("cum_cnt") - F.col("cnt")) / (F.col("n") - 1))
+        .alias("fraud_dist_percentile"),
+    )
+    return rows.join(lookup, ["cc_num", "distance_km"]).select("trans_num", "distance_km", "fraud_dist_percentile")
+
+
+def travel_speeds(staging: DataFrame, max_kmh: float = 900.0) -> DataFrame:
+    """Consecutive transactions of a card and the speed their merchant points imply."""
+    rows = staging.filter(
+        F.col("cc_num").isNotNull() & F.col("trans_time").isNotNull()
+        & F.col("merch_lat").isNotNull() & F.col("merch_long").isNotNull()
+    ).select("trans_num", "cc_num", "trans_time", "merch_lat", "merch_long")
+    paired = previous_in_group(
+        rows, ["cc_num"], hour_start("trans_time"), ["trans_time", "trans_num"],
+        ["trans_num", "trans_time", "merch_lat", "merch_long"], prefix="p_",
+    ).filter(F.col("p_trans_num").isNotNull())
+    km = haversine_km("p_merch_lat", "p_merch_long", "merch_lat", "merch_long")
+    minutes = minutes_between("trans_time", "p_trans_time")
+    out = paired.select(
+        "trans_num", F.col("p_trans_num").alias("prev_trans_num"), km.alias("km"), minutes.alias("minutes")
+    ).withColumn("speed_kmh", F.when(F.col("minutes") != 0, F.col("km") / (F.col("minutes") / 60.0)))
+    return out.withColumn(
+        "flagged",
+        F.coalesce(F.col("speed_kmh") > max_kmh, F.lit(False)) | ((F.col("km") > 1) & (F.col("minutes") == 0)),
+    )
+
+
+def card_overlap(lines: DataFrame) -> DataFrame:
+    """Cards shared by each pair of splits and each split's time range."""
+    flags = lines.filter(F.col("cc_num").isNotNull()).groupBy("cc_num").agg(
+        *[F.max((F.col("split") == s).cast("int")).alias(s) for s in ("train", "valid", "test")]
+    )
+    shared = flags.agg(
+        F.sum(F.col("train") * F.col("valid")).alias("train-valid"),
+        F.sum(F.col("train") * F.col("test")).alias("train-test"),
+        F.sum(F.col("valid") * F.col("test")).alias("valid-test"),
+    )
+    ranges = lines.groupBy().pivot("split", ["train", "valid", "test"]).agg(
+        F.min("trans_time").alias("min"), F.max("trans_time").alias("max")
+    )
+    pairs = [("train-valid", "train", "valid"), ("train-test", "train", "test"), ("valid-test", "valid", "test")]
+    shared_rows = shared.select(F.explode(F.array(*[
+        F.struct(F.lit(p).alias("pair"), F.col(f"`{p}`").alias("shared_cards")) for p, _, _ in pairs
+    ])).alias("r")).select("r.*")
+    range_rows = ranges.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(p).alias("pair"), F.col(f"{a}_min").alias("min_time_a"), F.col(f"{a}_max").alias("max_time_a"),
+            F.col(f"{b}_min").alias("min_time_b"), F.col(f"{b}_max").alias("max_time_b"),
+        )
+        for p, a, b in pairs
+    ])).alias("r")).select("r.*")
+    # Two three-row tables keyed by pair.
+    return shared_rows.join(range_rows, "pair").select(
+        "pair", F.coalesce(F.col("shared_cards"), F.lit(0)).cast("long").alias("shared_cards"),
+        "min_time_a", "max_time_a", "min_time_b", "max_time_b",
+    )
+
+
+def sanity_checks(features: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per (split, check): passed flag and the number of offending rows."""
+    feats = [F.col(c).cast("double") for c in FEATURES]
+    bad_value = None
+    for c in feats:
+        term = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
+        bad_value = term if bad_value is None else bad_value | term
+    per_split = features.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(bad_value, F.lit(False))).alias("nan_inf"),
+        F.count_if(~F.coalesce(F.col("is_fraud").isin(0, 1), F.lit(False))).alias("bad_label"),
+        F.min("trans_time").alias("tmin"),
+        F.max("trans_time").alias("tmax"),
+    )
+    distinct_rows = (
+        features.select("split", *FEATURES, "is_fraud").distinct().groupBy("split").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    )
+    line_counts = lines.groupBy("split").agg(F.count(F.lit(1)).alias("lines"))
+    bounds = per_split.groupBy().pivot("split", ["train", "valid", "test"]).agg(
+        F.first("tmin").alias("min"), F.first("tmax").alias("max")
+    )
+    train_max = bounds.select("train_max").scalar()
+    valid_min = bounds.select("valid_min").scalar()
+    # Rows out of order: train after the first valid time, valid before the last train
+    # time, test before the first valid time.
+    late = features.groupBy("split").agg(
+        F.count_if(
+            ((F.col("split") == "train") & (F.col("trans_time") > valid_min))
+            | ((F.col("split") == "valid") & (F.col("trans_time") < train_max))
+            | ((F.col("split") == "test") & (F.col("trans_time") < valid_min))
+        ).alias("out_of_order")
+    )
+    joined = per_split.join(distinct_rows, "split").join(line_counts, "split", "full").join(late, "split", "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0))
+    checks = F.array(
+        F.struct(F.lit("rows_preserved").alias("check"), F.abs(rows - F.col("lines")).alias("bad_count")),
+        F.struct(F.lit("same_columns").alias("check"), F.lit(0).cast("long").alias("bad_count")),
+        F.struct(F.lit("no_nan_inf").alias("check"), F.col("nan_inf").alias("bad_count")),
+        F.struct(F.lit("label_binary").alias("check"), F.col("bad_label").alias("bad_count")),
+        F.struct(F.lit("no_duplicate_rows").alias("check"), (rows - F.col("distinct_rows")).alias("bad_count")),
+        F.struct(F.lit("time_order").alias("check"), F.coalesce(F.col("out_of_order"), F.lit(0)).alias("bad_count")),
+    )
+    return joined.select("split", F.explode(checks).alias("c")).select(
+        "split", "c.check", (F.col("c.bad_count") == 0).alias("passed"), F.col("c.bad_count").cast("long").alias("bad_count")
+    )
+
+
+def distance_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile of each transaction's distance within its card's history."""
+    return distance_percentiles(staging_frame(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str, max_kmh: float = 900.0) -> DataFrame:
+    """Consecutive card transactions whose merchant points imply an implausible speed."""
+    return travel_speeds(staging_frame(spark, data_dir), max_kmh)
+
+
+def split_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards shared between train, validation and test, and each split's time range."""
+    return card_overlap(with_splits(parsed_lines(spark, data_dir)))
+
+
+def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows preserved, same columns, no NaN/inf, binary labels, no duplicates, time order."""
+    lines = with_splits(parsed_lines(spark, data_dir))
+    features, _ = feature_lines(spark, data_dir)
+    return sanity_checks(features, lines)
+
+
+DISTANCE_PERCENTILE_SQL = """
+, d AS (
+    SELECT trans_num, cc_num, 2 * 6371 * atan2(sqrt(hav), sqrt(1 - hav)) AS distance_km
+    FROM (SELECT *, pow(sin(radians(merch_lat - lat) / 2), 2)
+                    + cos(radians(lat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - long) / 2), 2) AS hav
+          FROM staging)
+    WHERE cc_num IS NOT NULL
+)
+SELECT trans_num, distance_km,
+       CASE WHEN count(*) OVER (PARTITION BY cc_num) = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY cc_num ORDER BY distance_km) - 1)
+                 / (count(*) OVER (PARTITION BY cc_num) - 1) END AS fraud_dist_percentile
+FROM d WHERE distance_km IS NOT NULL
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = """
+, r AS (
+    SELECT trans_num, trans_time, merch_lat, merch_long,
+           lag(trans_num) OVER w AS prev_trans_num, lag(trans_time) OVER w AS pt,
+           lag(merch_lat) OVER w AS plat, lag(merch_long) OVER w AS plong
+    FROM staging
+    WHERE cc_num IS NOT NULL AND trans_time IS NOT NULL AND merch_lat IS NOT NULL AND merch_long IS NOT NULL
+    WINDOW w AS (PARTITION BY cc_num ORDER BY trans_time, trans_num)
+), k AS (
+    SELECT trans_num, prev_trans_num,
+           2 * 6371 * atan2(sqrt(hav), sqrt(1 - hav)) AS km,
+           date_diff('microsecond', pt, trans_time) / 60000000.0 AS minutes
+    FROM (SELECT *, pow(sin(radians(merch_lat - plat) / 2), 2)
+                    + cos(radians(plat)) * cos(radians(merch_lat)) * pow(sin(radians(merch_long - plong) / 2), 2) AS hav
+          FROM r WHERE prev_trans_num IS NOT NULL)
+)
+SELECT trans_num, prev_trans_num, km, minutes,
+       CASE WHEN minutes <> 0 THEN km / (minutes / 60.0) END AS speed_kmh,
+       coalesce(CASE WHEN minutes <> 0 THEN km / (minutes / 60.0) END > 900, false) OR (km > 1 AND minutes = 0) AS flagged
+FROM k
+"""

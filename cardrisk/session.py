@@ -65,3 +65,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions used for explicit range repartitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under a new folder of the shared work root and read it back.
+
+    Used before iterative work (model fitting, repeated passes) so later jobs
+    read a compact table instead of recomputing a long lineage; a lost executor
+    then recomputes only from the written table.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, purpose)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
