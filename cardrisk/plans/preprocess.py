@@ -129,7 +129,8 @@ def project(scaled: DataFrame, directions: np.ndarray) -> Column:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix of every line, written once to the work folder and read back."""
     features, _ = feature_lines(spark, data_dir)
-    return materialize(model_matrix(features), "feature-matrix")
+    # row_id is fixed once the table is written: the same line has the same id for every model.
+    return materialize(model_matrix(features).withColumn("row_id", F.monotonically_increasing_id()), "feature-matrix")
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
