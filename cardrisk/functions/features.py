@@ -24,8 +24,10 @@ def _col(c: Column | str) -> Column:
 
 
 def age_years(dob: Column | str, ts: Column | str) -> Column:
-    """Age at the event: whole days from birth to the event date / 365.25, at least 0."""
-    return F.greatest(F.datediff(F.to_date(_col(ts)), _col(dob)) / F.lit(DAYS_PER_YEAR), F.lit(0.0))
+    """Age at the event: whole days from birth to the event date / 365.25, at least 0; null if either is null."""
+    years = F.datediff(F.to_date(_col(ts)), _col(dob)) / F.lit(DAYS_PER_YEAR)
+    # greatest() skips nulls, so a missing input is passed through explicitly.
+    return F.when(years.isNotNull(), F.greatest(years, F.lit(0.0)))
 
 
 def whole_age_years(dob: Column | str, ts: Column | str) -> Column:

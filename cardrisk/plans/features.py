@@ -195,7 +195,8 @@ BASE_FEATURES_SQL_CTE = SPLITS_SQL_CTE + """
     SELECT *, CAST(hour(trans_time) AS INTEGER) AS hour, CAST(isodow(trans_time) - 1 AS INTEGER) AS dayofweek,
            CAST(month(trans_time) AS INTEGER) AS month,
            CAST(isodow(trans_time) - 1 >= 5 AS INTEGER) AS is_weekend,
-           greatest(datediff('day', dob, CAST(trans_time AS DATE)) / 365.25, 0.0) AS age,
+           CASE WHEN dob IS NOT NULL AND trans_time IS NOT NULL
+                THEN greatest(datediff('day', dob, CAST(trans_time AS DATE)) / 365.25, 0.0) END AS age,
            2 * 6371 * atan2(sqrt(hav), sqrt(1 - hav)) AS distance_km,
            CASE WHEN amt > -1 THEN ln(1 + amt) END AS amt_log
     FROM (SELECT *, pow(sin(radians(merch_lat - lat) / 2), 2)

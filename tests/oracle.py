@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["tx_train_file", "tx_test_file", "model_scores", "model_artifacts", "what_if_cases"]
@@ -20,24 +20,44 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
+    return duck(data_dir).sql(sql).df()
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            out[c] = pd.to_datetime(out[c]).dt.tz_localize(None)
+        s = out[c]
+        if isinstance(s.dtype, pd.CategoricalDtype):
+            s = s.astype("object")
+            out[c] = s
+        if pd.api.types.is_datetime64_any_dtype(s):
+            out[c] = pd.to_datetime(s).dt.tz_localize(None).astype("datetime64[us]")
+        elif pd.api.types.is_bool_dtype(s) or str(s.dtype) == "boolean":
+            out[c] = s.astype("object").where(s.notna(), None)
+        elif pd.api.types.is_numeric_dtype(s):
+            out[c] = pd.to_numeric(s, errors="coerce").astype("float64")
+        else:
+            out[c] = s.astype("object").where(s.notna(), None)
+            out[c] = out[c].map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v)
     return out
 
 
-def _equal(a, b, rel: float, abs_: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if a_null or b_null:
-        return a_null and b_null
-    if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return pd.Timestamp(a) == pd.Timestamp(b)
-    return a == b
+def _sort(df: pd.DataFrame, keys) -> pd.DataFrame:
+    cols = list(keys or df.columns)
+    tmp = df.copy()
+    helpers = []
+    for i, c in enumerate(cols):
+        tmp[f"__n{i}"] = tmp[c].isna()
+        if tmp[c].dtype == object:
+            tmp[f"__v{i}"] = tmp[c].map(lambda v: "" if v is None else str(v))
+        elif pd.api.types.is_datetime64_any_dtype(tmp[c]):
+            tmp[f"__v{i}"] = tmp[c].map(lambda v: v.value if pd.notna(v) else 0)
+        else:
+            tmp[f"__v{i}"] = tmp[c].fillna(0)
+        helpers += [f"__n{i}", f"__v{i}"]
+    tmp = tmp.sort_values(helpers, kind="mergesort").reset_index(drop=True)
+    return tmp[df.columns]
 
 
 def assert_frames_match(spark_df, expected: pd.DataFrame, keys=None, rel=1e-9, abs_=1e-9, ordered=False):
@@ -46,28 +66,17 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, keys=None, rel=1e-9, a
     assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
     assert len(got) == len(exp), (len(got), len(exp))
     if not ordered:
-        sort_cols = keys or list(got.columns)
-        got = got.sort_values(sort_cols, na_position="last", kind="mergesort").reset_index(drop=True)
-        exp = exp.sort_values(sort_cols, na_position="last", kind="mergesort").reset_index(drop=True)
-    bad = []
-    for i in range(len(got)):
-        for c in got.columns:
-            a = got.at[i, c]
-            b = exp.at[i, c]
-            a = None if a is pd.NA else a
-            b = None if b is pd.NA else b
-            if hasattr(a, "item") and not isinstance(a, (str, bytes)):
-                a = a.item()
-            if hasattr(b, "item") and not isinstance(b, (str, bytes)):
-                b = b.item()
-            if not _equal(a, b, rel, abs_):
-                bad.append((i, c, a, b))
-                if len(bad) > 10:
-                    break
-        if len(bad) > 10:
-            break
-    assert not bad, bad
-
-
-def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).sql(sql).df()
+        got, exp = _sort(got, keys), _sort(exp, keys)
+    problems = []
+    for c in got.columns:
+        a, b = got[c], exp[c]
+        if a.dtype == "float64" and b.dtype == "float64":
+            both_nan = a.isna() & b.isna()
+            close = np.isclose(a.fillna(0), b.fillna(0), rtol=rel, atol=abs_) & (a.isna() == b.isna())
+            bad = ~(both_nan | close)
+        else:
+            bad = ~((a.isna() & b.isna()) | (a == b))
+        if bad.any():
+            i = int(np.flatnonzero(bad.to_numpy())[0])
+            problems.append((c, int(bad.sum()), a.iloc[i], b.iloc[i]))
+    assert not problems, problems
