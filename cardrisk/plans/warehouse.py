@@ -217,3 +217,12 @@ def fact_transactions_build(spark: SparkSession, data_dir: str, warehouse: Wareh
     load_staging(wh, data_dir)
     load_dimensions(wh)
     return load_fact(wh)
+
+
+def load_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Counts recorded by the load: lines dropped as repeated numbers, staging rows left out of the fact."""
+    wh = warehouse or Warehouse.scratch(spark)
+    load_staging(wh, data_dir)
+    load_dimensions(wh)
+    load_fact(wh)
+    return wh.report().select("step", "metric", "value")
