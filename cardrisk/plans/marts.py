@@ -2,8 +2,8 @@
 
 Marts keep additive partials (counts and sums) next to their ratios so later
 roll-ups (for example per month from the hour mart) re-aggregate sums and
-never average rates.  As with the views, the fact is aggregated on the
-surrogate key first and the dimension attributes are joined afterwards.
+never average rates.  As with the views, the fact rows are aggregated on the
+natural key first and only the mart's own dimension is joined afterwards.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.plans.star import StarSchema, star_schema
-from cardrisk.plans.views import fraud_count, rate_pct
+from cardrisk.plans.views import fraud_count, keyed_rows, rate_pct
 
 MART_NAMES = [
     "dm_merchant_fraud",
@@ -43,16 +43,17 @@ def _rate() -> Column:
 
 
 def merchant_mart(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("merchant_id").agg(
+    agg = keyed_rows(star).groupBy("merchant").agg(
         *_common_aggs(),
         F.min("amount").alias("min_transaction_amount"),
         F.max("amount").alias("max_transaction_amount"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("time_id").alias("unique_timestamps"),
+        F.countDistinct("cc_num").alias("unique_customers"),
+        F.countDistinct("hour_start").alias("unique_timestamps"),
         F.avg(F.when(F.col("is_fraud") == 1, F.col("amount"))).alias("_avg_fraud"),
     )
-    return agg.join(star.dim_merchant, "merchant_id").select(
-        "merchant_id", "merchant_name", "merchant_category", "merch_lat", "merch_long",
+    dim = star.dim_merchant.withColumnRenamed("merchant_name", "merchant")
+    return agg.join(dim, "merchant").select(
+        "merchant_id", F.col("merchant").alias("merchant_name"), "merchant_category", "merch_lat", "merch_long",
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
@@ -63,12 +64,12 @@ def merchant_mart(star: StarSchema) -> DataFrame:
 
 
 def location_mart(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("location_id").agg(
+    agg = keyed_rows(star).groupBy("city", "state", "zip").agg(
         *_common_aggs(),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("merchant_id").alias("unique_merchants"),
+        F.countDistinct("cc_num").alias("unique_customers"),
+        F.countDistinct("merchant").alias("unique_merchants"),
     )
-    return agg.join(star.dim_location, "location_id").select(
+    return agg.join(star.dim_location, ["city", "state", "zip"]).select(
         "location_id", "city", "state", "zip", "lat", "long", "city_pop",
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
@@ -81,17 +82,16 @@ def location_mart(star: StarSchema) -> DataFrame:
 
 
 def customer_risk_mart(star: StarSchema) -> DataFrame:
-    with_hour = star.fact.join(star.dim_time.select("time_id", "hour"), "time_id")
-    agg = with_hour.groupBy("customer_id").agg(
+    agg = keyed_rows(star).groupBy("cc_num").agg(
         *_common_aggs(),
         F.min("amount").alias("min_transaction_amount"),
         F.max("amount").alias("max_transaction_amount"),
-        F.countDistinct("merchant_id").alias("unique_merchants_visited"),
-        F.countDistinct("location_id").alias("unique_locations"),
-        F.countDistinct("time_id").alias("unique_transaction_times"),
-        F.avg("hour").alias("_avg_hour"),
+        F.countDistinct("merchant").alias("unique_merchants_visited"),
+        F.countDistinct("city", "state", "zip").alias("unique_locations"),
+        F.countDistinct("hour_start").alias("unique_transaction_times"),
+        F.avg(F.hour("hour_start")).alias("_avg_hour"),
     )
-    return agg.join(star.dim_customer, "customer_id").select(
+    return agg.join(star.dim_customer, "cc_num").select(
         "customer_id", "first_name", "last_name", "gender", "state", "job",
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_spent"),
@@ -104,15 +104,16 @@ def customer_risk_mart(star: StarSchema) -> DataFrame:
 
 
 def time_mart(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("time_id").agg(
+    agg = keyed_rows(star).groupBy("hour_start").agg(
         *_common_aggs(),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("merchant_id").alias("unique_merchants"),
-        F.countDistinct("location_id").alias("unique_locations"),
+        F.countDistinct("cc_num").alias("unique_customers"),
+        F.countDistinct("merchant").alias("unique_merchants"),
+        F.countDistinct("city", "state", "zip").alias("unique_locations"),
     )
-    return agg.join(star.dim_time, "time_id").select(
-        "time_id", "trans_date_trans_time", "hour", "day_of_week", "day_of_week_name", "month",
-        "month_name", "year", "is_weekend", "quarter",
+    dim = star.dim_time.withColumnRenamed("trans_date_trans_time", "hour_start")
+    return agg.join(dim, "hour_start").select(
+        "time_id", F.col("hour_start").alias("trans_date_trans_time"), "hour", "day_of_week", "day_of_week_name",
+        "month", "month_name", "year", "is_weekend", "quarter",
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
@@ -122,14 +123,14 @@ def time_mart(star: StarSchema) -> DataFrame:
 
 
 def summary_mart(star: StarSchema) -> DataFrame:
-    agg = star.fact.agg(
+    agg = keyed_rows(star).agg(
         *_common_aggs(),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("merchant_id").alias("unique_merchants"),
-        F.countDistinct("location_id").alias("unique_locations"),
+        F.countDistinct("cc_num").alias("unique_customers"),
+        F.countDistinct("merchant").alias("unique_merchants"),
+        F.countDistinct("city", "state", "zip").alias("unique_locations"),
         F.max("amount").alias("max_transaction_amount"),
         F.min("amount").alias("min_transaction_amount"),
-        F.countDistinct("time_id").alias("unique_timestamps"),
+        F.countDistinct("hour_start").alias("unique_timestamps"),
     )
     return agg.select(
         F.lit("All").alias("dimension"), F.lit("All").alias("dimension_value"),

@@ -47,7 +47,7 @@ from cardrisk.plans.features import (
 from cardrisk.plans.preprocess import ScalerModel, feature_matrix, fit_scaler
 from cardrisk.plans.resampling import oversample
 from cardrisk.plans.staging import staging_frame
-from cardrisk.plans.views import fraud_by_customer
+from cardrisk.plans.views import fraud_by_customer_from_fact
 from cardrisk.plans.warehouse import FACT_TABLE, STAGING_TABLE, Warehouse, load_dimensions, load_fact, load_staging
 from cardrisk.session import materialize, work_dir
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns
@@ -359,5 +359,5 @@ def fraud_probability_backfill(
     # Write the new version next to the table, then replace the table from it.
     wh.write("_fact_backfill", updated)
     wh.write(FACT_TABLE, wh.read("_fact_backfill"))
-    fraud_by_customer(wh.star()).createOrReplaceTempView("vw_fraud_by_customer")
+    fraud_by_customer_from_fact(wh.star()).createOrReplaceTempView("vw_fraud_by_customer")
     return wh.read(FACT_TABLE).select("trans_num", "fraud_probability")

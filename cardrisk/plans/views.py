@@ -1,8 +1,10 @@
 """Fraud views over the star: per merchant, location, cardholder, hour and overall.
 
-Each view aggregates the fact on its surrogate key first (partial aggregation
-on the map side, so a hot merchant or card is combined before the shuffle)
-and only then joins the dimension's attributes to the aggregated rows.
+Each view aggregates the fact rows on its natural key first (partial
+aggregation on the map side, so a hot merchant or card is combined before the
+shuffle) and only then joins its one dimension to the aggregated keys, which
+attaches the surrogate id and attributes.  A view never needs the other three
+dimensions or the fact's four-way join.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.plans.star import StarSchema, star_schema
+from cardrisk.functions import hour_start
+from cardrisk.plans.star import StarSchema, fact_rows, star_schema
 
 VIEW_NAMES = [
     "vw_fraud_by_merchant",
@@ -31,60 +34,88 @@ def rate_pct(numerator: Column, denominator: Column, digits: int) -> Column:
     return F.round(F.lit(100.0) * numerator / denominator, digits)
 
 
+def keyed_rows(star: StarSchema) -> DataFrame:
+    """Fact rows with their natural keys: the staging rows whose keys are all present.
+
+    Every such row resolves to each dimension and each natural key maps to one
+    surrogate id, so aggregating on natural keys and attaching the ids of the
+    aggregated keys equals aggregating the fact on its ids, without the fact's
+    four-way join.
+    """
+    return fact_rows(star.staging).select(
+        "cc_num", "merchant", "city", "state", "zip", hour_start("trans_time").alias("hour_start"),
+        F.col("amt").alias("amount"), "is_fraud",
+    )
+
+
 def fraud_by_merchant(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("merchant_id").agg(
+    agg = keyed_rows(star).groupBy("merchant").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("fraud_count"),
         F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("_avg"),
-        F.countDistinct("customer_id").alias("unique_customers"),
+        F.countDistinct("cc_num").alias("unique_customers"),
     )
-    return agg.join(star.dim_merchant, "merchant_id").select(
-        "merchant_id", "merchant_name", "merchant_category", "total_transactions", "fraud_count",
-        rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
+    dim = star.dim_merchant.withColumnRenamed("merchant_name", "merchant")
+    return agg.join(dim, "merchant").select(
+        "merchant_id", F.col("merchant").alias("merchant_name"), "merchant_category", "total_transactions",
+        "fraud_count", rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
         "total_amount", F.round("_avg", 2).alias("avg_amount"), "unique_customers",
     )
 
 
 def fraud_by_location(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("location_id").agg(
+    agg = keyed_rows(star).groupBy("city", "state", "zip").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("fraud_count"),
         F.sum("amount").alias("total_amount"),
     )
-    return agg.join(star.dim_location, "location_id").select(
+    return agg.join(star.dim_location, ["city", "state", "zip"]).select(
         "location_id", "city", "state", "zip", "total_transactions", "fraud_count",
         rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
         "total_amount", "city_pop",
     )
 
 
-def fraud_by_customer(star: StarSchema) -> DataFrame:
-    agg = (
-        star.fact.groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            fraud_count().alias("fraud_count"),
-            F.avg("amount").alias("_avg"),
-            F.max("fraud_probability").alias("max_fraud_prob"),
-        )
-        .filter(F.col("fraud_count") > 0)
-    )
-    return agg.join(star.dim_customer, "customer_id").select(
+def _customer_view(agg: DataFrame, dim_customer: DataFrame, key: str) -> DataFrame:
+    return agg.filter(F.col("fraud_count") > 0).join(dim_customer, key).select(
         "customer_id", "first_name", "last_name", "state", "transaction_count", "fraud_count",
         rate_pct(F.col("fraud_count"), F.col("transaction_count"), 4).alias("fraud_rate"),
         F.round("_avg", 2).alias("avg_amount"), "max_fraud_prob",
     )
 
 
+def fraud_by_customer(star: StarSchema) -> DataFrame:
+    agg = keyed_rows(star).groupBy("cc_num").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        fraud_count().alias("fraud_count"),
+        F.avg("amount").alias("_avg"),
+        # The fact loads fraud_probability as 0.0; fraud_by_customer_from_fact reads a backfilled fact.
+        F.max(F.lit(0.0)).alias("max_fraud_prob"),
+    )
+    return _customer_view(agg, star.dim_customer, "cc_num")
+
+
+def fraud_by_customer_from_fact(star: StarSchema) -> DataFrame:
+    """The customer view over the written fact (after a probability backfill)."""
+    agg = star.fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        fraud_count().alias("fraud_count"),
+        F.avg("amount").alias("_avg"),
+        F.max("fraud_probability").alias("max_fraud_prob"),
+    )
+    return _customer_view(agg, star.dim_customer, "customer_id")
+
+
 def fraud_by_time(star: StarSchema) -> DataFrame:
-    agg = star.fact.groupBy("time_id").agg(
+    agg = keyed_rows(star).groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("fraud_count"),
         F.avg("amount").alias("_avg"),
     )
-    return agg.join(star.dim_time, "time_id").select(
-        "time_id", "trans_date_trans_time", "hour", "day_of_week_name", "month",
+    dim = star.dim_time.withColumnRenamed("trans_date_trans_time", "hour_start")
+    return agg.join(dim, "hour_start").select(
+        "time_id", F.col("hour_start").alias("trans_date_trans_time"), "hour", "day_of_week_name", "month",
         "total_transactions", "fraud_count",
         rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
         F.round("_avg", 2).alias("avg_amount"), "is_weekend",
@@ -92,15 +123,15 @@ def fraud_by_time(star: StarSchema) -> DataFrame:
 
 
 def fraud_summary(star: StarSchema) -> DataFrame:
-    return star.fact.agg(
+    return keyed_rows(star).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("total_fraud_count"),
         F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("_avg"),
         F.max("amount").alias("_max"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("merchant_id").alias("unique_merchants"),
-        F.countDistinct("location_id").alias("unique_locations"),
+        F.countDistinct("cc_num").alias("unique_customers"),
+        F.countDistinct("merchant").alias("unique_merchants"),
+        F.countDistinct("city", "state", "zip").alias("unique_locations"),
     ).select(
         "total_transactions", "total_fraud_count",
         rate_pct(F.col("total_fraud_count"), F.col("total_transactions"), 4).alias("overall_fraud_rate"),

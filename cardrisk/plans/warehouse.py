@@ -10,6 +10,7 @@ recomputes the step it was running.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs (they share the cluster's slots)."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def star(self) -> StarSchema:
         """The written staging, dimensions and fact."""
         return StarSchema(
@@ -97,7 +104,7 @@ def load_staging(wh: Warehouse, data_dir: str) -> DataFrame:
 
 def load_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     staging = wh.read(STAGING_TABLE)
-    return {name: wh.write(name, build(staging)) for name, build in DIMENSION_BUILDERS.items()}
+    return wh.write_all({name: build(staging) for name, build in DIMENSION_BUILDERS.items()})
 
 
 def load_fact(wh: Warehouse) -> DataFrame:
@@ -112,7 +119,7 @@ def load_fact(wh: Warehouse) -> DataFrame:
 
 def load_marts(wh: Warehouse) -> dict[str, DataFrame]:
     star = wh.star()
-    return {name: wh.write(name, build(star)) for name, build in MART_BUILDERS.items()}
+    return wh.write_all({name: build(star) for name, build in MART_BUILDERS.items()})
 
 
 def row_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
