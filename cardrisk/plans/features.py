@@ -2,10 +2,10 @@
 card behaviour (running counts, time since the previous line), merchant
 statistics fitted on the training split only, and the model-ready export.
 
-Per-card operations never put a whole card in one task: daily running
-counts use ``running_totals`` and the previous line uses
-``previous_in_group``, both of which cut a card's history into hour buckets,
-so a fleet card holding a tenth of all rows is spread over many tasks.
+Per-card operations never put a whole card in one task: running counts and
+the previous line (``card_history``) and the previous transaction of a card
+(``previous_in_group``) cut a card's history into hour buckets, so a fleet
+card holding a tenth of all rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from cardrisk.functions import (
     minutes_between,
     weekend_flag,
 )
-from cardrisk.operators.order import global_positions, join_null_safe, previous_in_group, running_totals
+from cardrisk.operators.order import join_null_safe, previous_in_group, running_totals
 from cardrisk.plans.staging import TIE_BREAK_COLUMNS, parse_lines, staging_frame
 from cardrisk.session import work_dir
 from cardrisk.sources.raw import raw_lines
@@ -55,15 +55,20 @@ def with_splits(lines: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame
     """Add ``position`` (1-based place in time order within its file) and ``split``.
 
     The first floor(train_share * n) lines of the training file are 'train',
-    the rest 'valid'; every test-file line is 'test'.
+    the rest 'valid'; every test-file line is 'test'.  Positions of both files
+    come from one pass, numbered inside each file in hour buckets.
     """
-    hour = hour_start("trans_time")
-    train = global_positions(lines.filter(F.col("file_rank") == 0), hour, line_sort(), "position")
-    test = global_positions(lines.filter(F.col("file_rank") == 1), hour, line_sort(), "position")
+    numbered = running_totals(
+        lines.withColumn("_one", F.lit(1)), ["file_rank"], hour_start("trans_time"), line_sort(), ["_one"], prefix="_pos"
+    ).withColumn("position", F.col("_pos_one").cast("long")).drop("_one", "_pos_one")
     n_train = lines.filter(F.col("file_rank") == 0).agg(F.count(F.lit(1))).scalar()
     cut = F.floor(F.lit(train_share) * n_train)
-    train = train.withColumn("split", F.when(F.col("position") <= cut, "train").otherwise("valid"))
-    return train.unionByName(test.withColumn("split", F.lit("test")))
+    split = (
+        F.when(F.col("file_rank") == 1, F.lit("test"))
+        .when(F.col("position") <= cut, F.lit("train"))
+        .otherwise(F.lit("valid"))
+    )
+    return numbered.withColumn("split", split)
 
 
 def add_base_features(df: DataFrame) -> DataFrame:
@@ -91,31 +96,62 @@ def fit_merchant_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def card_history(df: DataFrame) -> DataFrame:
+    """Per line: its number among the card's lines of the same split and hour and of the
+    same day, and the card's previous line in the split (number and time).
+
+    One window over (card, split, hour) gives the hourly number and the previous
+    line inside the hour; one small table with a row per (card, split, hour)
+    — line count and last line — gives the lines of earlier hours of the same
+    day and the previous line for an hour's first line.  A card is thus handled
+    in hour-sized pieces, however many lines it has.
+    """
+    x = df.withColumn("_hour", hour_start("trans_time")).withColumn("_day", F.date_trunc("day", "trans_time"))
+    in_hour = Window.partitionBy("cc_num", "split", "_hour").orderBy(*line_sort())
+    payload = F.struct(F.col("trans_num").alias("trans_num"), F.col("trans_time").alias("trans_time"))
+    # Fully identical lines tie on every column; the hourly number settles their order.
+    x = x.select("*", F.row_number().over(in_hour).alias("_h"), F.lag(payload).over(in_hour).alias("_prev_in_hour"))
+    last_key = F.struct(*[e for c in LINE_ORDER for e in (F.col(c).isNull(), F.col(c))], F.col("_h"))
+    hours = x.groupBy("cc_num", "split", "_day", "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.max_by(payload, last_key).alias("_last")
+    )
+    # One row per (card, split, hour): windows over this table see a card's hours, not its lines.
+    earlier_today = (
+        Window.partitionBy("cc_num", "split", "_day").orderBy(F.col("_hour").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    earlier_hours = Window.partitionBy("cc_num", "split").orderBy(F.col("_hour").asc_nulls_last())
+    carried = hours.select(
+        "cc_num", "split", "_hour",
+        F.coalesce(F.sum("_n").over(earlier_today), F.lit(0)).alias("_before_today"),
+        F.lag("_last").over(earlier_hours).alias("_prev_hour"),
+    )
+    joined = join_null_safe(x, carried, ["cc_num", "split", "_hour"])
+    prev = F.coalesce(F.col("_prev_in_hour"), F.col("_prev_hour"))
+    return joined.select(
+        "*",
+        (F.col("_before_today") + F.col("_h")).alias("_d"),
+        prev["trans_num"].alias("_prev_trans_num"),
+        prev["trans_time"].alias("_prev_trans_time"),
+    ).drop("_day", "_prev_in_hour", "_prev_hour", "_before_today")
+
+
 def add_behaviour_features(df: DataFrame, merchant_stats: DataFrame) -> DataFrame:
     """Running card counts per hour and day, minutes since the card's previous line,
     merchant statistics (null for unseen merchants), amount x distance, age band."""
     keyed = F.col("cc_num").isNotNull() & F.col("trans_time").isNotNull()
-    x = df.withColumn("_hour", hour_start("trans_time")).withColumn("_day", F.date_trunc("day", "trans_time"))
-    x = x.withColumn("_one", F.lit(1))
-    # A card's lines of one hour sit in one window partition; longer spans go through
-    # hour buckets, so even the busiest card is split into hour-sized pieces.
-    x = x.withColumn("_h_one", F.row_number().over(Window.partitionBy("cc_num", "split", "_hour").orderBy(*line_sort())))
-    # Fully identical lines tie on every column; the hourly number settles their order
-    # once, so the daily count and the previous line agree with it.
-    order = [*LINE_ORDER, "_h_one"]
-    x = running_totals(x, ["cc_num", "split", "_day"], F.col("_hour"), [F.col(c).asc_nulls_last() for c in order], ["_one"], prefix="_d")
-    x = previous_in_group(x, ["cc_num", "split"], F.col("_hour"), order, ["trans_num", "trans_time"], prefix="_prev_")
+    x = card_history(df)
     gap = F.when(F.col("_prev_trans_num").isNull(), F.lit(0.0)).otherwise(
         minutes_between(F.col("trans_time"), F.col("_prev_trans_time"))
     )
     x = x.select(
         "*",
-        F.when(keyed, F.col("_h_one")).cast("int").alias("trans_count_hourly"),
-        F.when(keyed, F.col("_d_one")).cast("int").alias("trans_count_daily"),
+        F.when(keyed, F.col("_h")).cast("int").alias("trans_count_hourly"),
+        F.when(keyed, F.col("_d")).cast("int").alias("trans_count_daily"),
         F.when(F.col("cc_num").isNotNull(), gap).alias("time_since_last_transaction_min"),
         (F.col("amt") * F.col("distance_km")).alias("amt_x_distance"),
         age_group("age").alias("age_group"),
-    ).drop("_hour", "_day", "_one", "_h_one", "_d_one", "_prev_trans_num", "_prev_trans_time")
+    ).drop("_hour", "_h", "_d", "_prev_trans_num", "_prev_trans_time")
     # Lookup of the fitted statistics; a null merchant finds the null-merchant group.
     return join_null_safe(x, merchant_stats, ["merchant"], "left")
 
