@@ -293,10 +293,10 @@ def what_if_features(cases: DataFrame) -> DataFrame:
     ).withColumn("amt_x_distance", F.col("amt") * F.col("distance_km"))
 
 
-def score_what_if(cases: DataFrame, root: str, variant: str = "imbalanced") -> DataFrame:
+def score_what_if(cases: DataFrame, root: str, variant: str = "imbalanced", models=MODELS) -> DataFrame:
     feats = what_if_features(cases)
     parts = []
-    for model in MODELS:
+    for model in models:
         wanted = feats.filter((F.col("requested_model") == "All Models") | (F.col("requested_model") == model))
         scored = fraud_probability(load_pipeline(root, variant, model).transform(wanted))
         parts.append(scored.select(
