@@ -79,8 +79,12 @@ def exact_quantiles(
     counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
     # Whole units of the value split a group's ranking into bounded pieces.
     cum = running_totals(counts, groups, bucket if bucket is not None else F.floor(value), [F.col(value).asc()], ["cnt"])
-    totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-    ranked = cum.join(totals, list(groups)).withColumn("first_rank", F.col("cum_cnt") - F.col("cnt") + 1)
+    if groups:
+        totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
+        ranked = cum.join(totals, list(groups))
+    else:
+        ranked = cum.withColumn("n", counts.agg(F.sum("cnt")).scalar())
+    ranked = ranked.withColumn("first_rank", F.col("cum_cnt") - F.col("cnt") + 1)
 
     def h(p: float) -> Column:
         return F.lit(1.0) + F.lit(p) * (F.col("n") - 1)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cardrisk.functions import haversine_km, hour_start, whole_age_years
 from cardrisk.operators.profile import exact_quantiles, null_counts, stack_columns
 from cardrisk.plans.staging import STAGING_COLUMNS, staging_frame
-from cardrisk.plans.star import StarSchema, build_dim_time, fact_key_filter, fact_rows, star_schema
+from cardrisk.plans.star import StarSchema, build_dim_time, fact_key_filter, fact_rows
 from cardrisk.plans.views import rate_pct
+from cardrisk.plans.warehouse import Warehouse, load_dimensions, load_fact, load_staging
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, MissingColumnsError
 from cardrisk.sources.tables import read_table
 
@@ -182,8 +183,7 @@ def correlations(staging: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
 
 
 def outliers(staging: DataFrame, amount_quantile: float = 0.999, max_km: float = 1000.0, max_per_hour: int = 50) -> DataFrame:
-    cut = exact_quantiles(staging.select(F.lit(1).alias("_all"), "amt"), ["_all"], "amt", {"cut": amount_quantile})
-    p_cut = cut.select("cut").scalar()
+    p_cut = exact_quantiles(staging.select("amt"), [], "amt", {"cut": amount_quantile}).select("cut").scalar()
     distance = haversine_km("lat", "long", "merch_lat", "merch_long")
     keyed = F.col("cc_num").isNotNull() & F.col("trans_time").isNotNull()
     # Partitioned by card and hour: a busy card's rows spread over its many hours.
@@ -223,14 +223,24 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues(staging_frame(spark, data_dir, keep_raw_time=True))
 
 
-def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows whose foreign key has no dimension row, per key."""
-    return orphans(star_schema(spark, data_dir))
+def _written_star(spark: SparkSession, data_dir: str, warehouse) -> StarSchema:
+    """The warehouse tables to check: the given warehouse, or a fresh load of the raw files."""
+    if warehouse is None:
+        warehouse = Warehouse.scratch(spark)
+        load_staging(warehouse, data_dir)
+        load_dimensions(warehouse)
+        load_fact(warehouse)
+    return warehouse.star()
 
 
-def dimension_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of staging rows finding their row in each dimension."""
-    return match_rates(star_schema(spark, data_dir))
+def orphan_counts(spark: SparkSession, data_dir: str, warehouse=None) -> DataFrame:
+    """Fact rows whose foreign key has no dimension row, per key (over written tables)."""
+    return orphans(_written_star(spark, data_dir, warehouse))
+
+
+def dimension_match_rate(spark: SparkSession, data_dir: str, warehouse=None) -> DataFrame:
+    """Share of staging rows finding their row in each dimension (over written tables)."""
+    return match_rates(_written_star(spark, data_dir, warehouse))
 
 
 def fraud_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +248,9 @@ def fraud_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_split(staging_frame(spark, data_dir))
 
 
-def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate and null counts of every declared unique key in the warehouse."""
-    return key_checks(star_schema(spark, data_dir))
+def key_uniqueness_check(spark: SparkSession, data_dir: str, warehouse=None) -> DataFrame:
+    """Duplicate and null counts of every declared unique key in the warehouse (over written tables)."""
+    return key_checks(_written_star(spark, data_dir, warehouse))
 
 
 def hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
