@@ -4,6 +4,7 @@ from cardrisk.functions.features import (
     age_group,
     age_years,
     amount_log,
+    full_name,
     weekend_flag,
     whole_age_years,
 )
@@ -12,6 +13,7 @@ from cardrisk.functions.time import (
     day_name,
     day_of_week_monday0,
     day_of_week_sunday0,
+    hour_key,
     hour_start,
     minutes_between,
     month_name,
@@ -26,7 +28,9 @@ __all__ = [
     "day_name",
     "day_of_week_monday0",
     "day_of_week_sunday0",
+    "full_name",
     "haversine_km",
+    "hour_key",
     "hour_start",
     "minutes_between",
     "month_name",

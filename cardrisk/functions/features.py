@@ -53,3 +53,8 @@ def weekend_flag(dayofweek_monday0: Column | str) -> Column:
     """1 for Saturday and Sunday in the Monday = 0 convention, else 0."""
     d = _col(dayofweek_monday0)
     return F.when(d.isNull(), F.lit(None).cast("int")).otherwise((d >= 5).cast("int"))
+
+
+def full_name(first: Column | str, last: Column | str) -> Column:
+    """'first last', null when either part is null."""
+    return F.concat(_col(first), F.lit(" "), _col(last))

@@ -78,3 +78,8 @@ def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact minutes from ``earlier`` to ``later`` (microsecond precision)."""
     micros = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
     return micros / F.lit(60_000_000.0)
+
+
+def hour_key(ts: Column | str) -> Column:
+    """Hour as a sortable number yyyyMMddHH (for example 2024063015)."""
+    return F.date_format(_col(ts), "yyyyMMddHH").cast("long")

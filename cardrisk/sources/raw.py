@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardrisk.sources.tables import read_table
 
@@ -27,6 +28,33 @@ RAW_SOURCE_COLUMNS = [
 # All 23 columns of a raw line, arrival time last.
 RAW_LINE_COLUMNS = RAW_SOURCE_COLUMNS + ["ingested_at"]
 
+# Declared types of a raw line: text stays text (times and dates are parsed at staging).
+RAW_SCHEMA = T.StructType([
+    T.StructField("trans_num", T.StringType()),
+    T.StructField("trans_date_trans_time", T.StringType()),
+    T.StructField("cc_num", T.LongType()),
+    T.StructField("merchant", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("amt", T.DoubleType()),
+    T.StructField("first", T.StringType()),
+    T.StructField("last", T.StringType()),
+    T.StructField("gender", T.StringType()),
+    T.StructField("street", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("zip", T.StringType()),
+    T.StructField("lat", T.DoubleType()),
+    T.StructField("long", T.DoubleType()),
+    T.StructField("city_pop", T.IntegerType()),
+    T.StructField("job", T.StringType()),
+    T.StructField("dob", T.StringType()),
+    T.StructField("unix_time", T.LongType()),
+    T.StructField("merch_lat", T.DoubleType()),
+    T.StructField("merch_long", T.DoubleType()),
+    T.StructField("is_fraud", T.IntegerType()),
+    T.StructField("ingested_at", T.TimestampNTZType()),
+])
+
 # Columns the scoring pipeline needs from an input batch, in its order.
 SCORING_REQUIRED_COLUMNS = [
     "trans_date_trans_time", "cc_num", "merchant", "category", "amt", "gender",
@@ -76,3 +104,39 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         *RAW_LINE_COLUMNS, F.lit("test").alias("data_split"), F.lit(1).alias("file_rank")
     )
     return train.unionByName(test)
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines from CSV files with a header, typed by ``RAW_SCHEMA`` (no inference).
+
+    Text is read as it is (no trimming); a value that does not fit its declared
+    number type becomes null instead of failing the load.  An unnamed leading
+    index column, if present, is ignored.
+    """
+    header = spark.read.option("header", True).csv(path).columns
+    extra = [c for c in header if c not in RAW_SCHEMA.fieldNames()]
+    # The arrival time is read as text and cast, which accepts both ISO forms
+    # ('2024-01-02 03:04:05.123456' and '2024-01-02T03:04:05.123456').
+    fields = [
+        T.StructField(c, T.StringType()) if c == "ingested_at" or c not in RAW_SCHEMA.fieldNames() else RAW_SCHEMA[c]
+        for c in header
+    ]
+    df = (
+        spark.read.schema(T.StructType(fields))
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    df = df.drop(*extra)
+    if "ingested_at" in df.columns:
+        df = df.withColumn("ingested_at", F.col("ingested_at").try_cast("timestamp_ntz"))
+    check_required_columns(df, RAW_SOURCE_COLUMNS, path)
+    return df.select(*[c for c in RAW_LINE_COLUMNS if c in df.columns])
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> DataFrame:
+    """Convert a raw CSV drop to the Parquet layout the jobs read (``<name>.parquet``)."""
+    read_raw_csv(spark, csv_path).write.mode("overwrite").parquet(parquet_path)
+    return spark.read.parquet(parquet_path)

@@ -21,6 +21,7 @@ from cardrisk.operators.scores import calibration_bin, grid_index
 
 
 def test_parse_event_time_accepts_only_the_exact_layout(spark):
+    # Malformed times made up for the test, in the forms a raw file can carry.
     rows = [
         (" 2023-06-09 14:41:46  ", dt.datetime(2023, 6, 9, 14, 41, 46)),
         ("2024-02-29 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59)),
@@ -93,3 +94,27 @@ def test_grid_and_calibration_bins_at_edges(spark):
         assert r.g == expected_grid, (s, r.g)
         expected_bin = 0 if s <= 0.1 else min(9, next(k for k in range(10) if s <= (k + 1) / 10) if s <= 1 else 9)
         assert r.b == expected_bin, (s, r.b)
+
+
+def test_hour_key_and_full_name(spark):
+    from cardrisk.functions import full_name, hour_key
+
+    df = spark.createDataFrame([(dt.datetime(2024, 6, 30, 15, 59), "Ann", "Lee"), (None, "Bo", None)], "ts timestamp_ntz, f string, l string")
+    got = df.select(hour_key("ts").alias("k"), full_name("f", "l").alias("n")).collect()
+    assert (got[0].k, got[0].n) == (2024063015, "Ann Lee")
+    assert (got[1].k, got[1].n) == (None, None)
+
+
+def test_raw_csv_round_trip(spark, sf0001, tmp_path):
+    from cardrisk.sources.raw import RAW_LINE_COLUMNS, read_raw_csv
+
+    # The real lines written out as CSV, with their padded and malformed values, then read back.
+    original = spark.read.parquet(f"{sf0001}/tx_train_file.parquet")
+    folder = str(tmp_path / "csv")
+    original.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    back = read_raw_csv(spark, folder)
+    assert back.columns == RAW_LINE_COLUMNS
+    assert back.exceptAll(original.select(*RAW_LINE_COLUMNS)).count() == 0
+    assert original.select(*RAW_LINE_COLUMNS).exceptAll(back).count() == 0
