@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -139,8 +140,14 @@ def training_set(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def fit_pipeline(ts: TrainingSet, variant: str, model: str, rows: DataFrame | None = None) -> PipelineModel:
     """Fit one (variant, model) pipeline, store it under variant__model and return it."""
-    rows = rows if rows is not None else materialize(ts.variant_rows(variant), f"train-{variant}")
-    tail = Pipeline(stages=classifier_stages(model, variant, len(FEATURES))).fit(rows)
+    own = rows is None
+    if own:
+        rows = materialize(ts.variant_rows(variant), f"train-{variant}").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tail = Pipeline(stages=classifier_stages(model, variant, len(FEATURES))).fit(rows)
+    finally:
+        if own:
+            rows.unpersist()
     full = PipelineModel(stages=[*head_stages(ts.scaler), *tail.stages])
     full.write().overwrite().save(ts.model_path(variant, model))
     return full
@@ -167,10 +174,14 @@ def fit_all(spark: SparkSession, data_dir: str, root: str | None = None,
     ts = training_set(spark, data_dir, root)
     fitted = {}
     for v in variants:
-        # One training table per variant (oversampling runs once), shared by its models.
-        rows = materialize(ts.variant_rows(v), f"train-{v}")
-        for m in models:
-            fitted[(v, m)] = fit_pipeline(ts, v, m, rows)
+        # One training table per variant (oversampling runs once), shared by its models and
+        # kept in executor memory while the iterative optimisers pass over it.
+        rows = materialize(ts.variant_rows(v), f"train-{v}").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for m in models:
+                fitted[(v, m)] = fit_pipeline(ts, v, m, rows)
+        finally:
+            rows.unpersist()
     return ts, fitted
 
 
