@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.plans.star import StarSchema, star_schema
-from cardrisk.plans.views import fraud_count, keyed_rows, rate_pct
+from cardrisk.plans.views import fraud_count, half_up_div, keyed_rows, mean_2dp, rate_pct, sql_half_up, sql_mean, sql_rate
 
 MART_NAMES = [
     "dm_merchant_fraud",
@@ -34,7 +34,7 @@ def _common_aggs() -> list[Column]:
         fraud_count().alias("fraud_count"),
         F.sum("amount").alias("_total_amount"),
         _fraud_amount().alias("_fraud_amount"),
-        F.avg("amount").alias("_avg_amount"),
+        mean_2dp("amount").alias("_avg_amount"),
     ]
 
 
@@ -49,7 +49,7 @@ def merchant_mart(star: StarSchema) -> DataFrame:
         F.max("amount").alias("max_transaction_amount"),
         F.countDistinct("cc_num").alias("unique_customers"),
         F.countDistinct("hour_start").alias("unique_timestamps"),
-        F.avg(F.when(F.col("is_fraud") == 1, F.col("amount"))).alias("_avg_fraud"),
+        mean_2dp(F.when(F.col("is_fraud") == 1, F.col("amount"))).alias("_avg_fraud"),
     )
     dim = star.dim_merchant.withColumnRenamed("merchant_name", "merchant")
     return agg.join(dim, "merchant").select(
@@ -57,9 +57,9 @@ def merchant_mart(star: StarSchema) -> DataFrame:
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
-        F.round("_avg_amount", 2).alias("avg_transaction_amount"),
+        F.col("_avg_amount").alias("avg_transaction_amount"),
         "min_transaction_amount", "max_transaction_amount", "unique_customers", "unique_timestamps",
-        F.round("_avg_fraud", 2).alias("avg_fraud_amount"),
+        F.col("_avg_fraud").alias("avg_fraud_amount"),
     )
 
 
@@ -74,10 +74,10 @@ def location_mart(star: StarSchema) -> DataFrame:
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
-        F.round("_avg_amount", 2).alias("avg_transaction_amount"),
+        F.col("_avg_amount").alias("avg_transaction_amount"),
         "unique_customers", "unique_merchants",
         # Population per transaction, under the name the marts have always used.
-        F.round(F.col("city_pop") / F.col("total_transactions"), 2).alias("transactions_per_capita"),
+        (half_up_div(F.col("city_pop") * 100, F.col("total_transactions")) / F.lit(100.0)).alias("transactions_per_capita"),
     )
 
 
@@ -89,17 +89,17 @@ def customer_risk_mart(star: StarSchema) -> DataFrame:
         F.countDistinct("merchant").alias("unique_merchants_visited"),
         F.countDistinct("city", "state", "zip").alias("unique_locations"),
         F.countDistinct("hour_start").alias("unique_transaction_times"),
-        F.avg(F.hour("hour_start")).alias("_avg_hour"),
+        mean_2dp(F.hour("hour_start")).alias("_avg_hour"),
     )
     return agg.join(star.dim_customer, "cc_num").select(
         "customer_id", "first_name", "last_name", "gender", "state", "job",
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_spent"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
-        F.round("_avg_amount", 2).alias("avg_transaction_amount"),
+        F.col("_avg_amount").alias("avg_transaction_amount"),
         "min_transaction_amount", "max_transaction_amount",
         "unique_merchants_visited", "unique_locations", "unique_transaction_times",
-        F.round("_avg_hour", 2).alias("avg_transaction_hour"),
+        F.col("_avg_hour").alias("avg_transaction_hour"),
     )
 
 
@@ -117,7 +117,7 @@ def time_mart(star: StarSchema) -> DataFrame:
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
-        F.round("_avg_amount", 2).alias("avg_transaction_amount"),
+        F.col("_avg_amount").alias("avg_transaction_amount"),
         "unique_customers", "unique_merchants", "unique_locations",
     )
 
@@ -137,7 +137,7 @@ def summary_mart(star: StarSchema) -> DataFrame:
         "total_transactions", "fraud_count", _rate(),
         F.round("_total_amount", 2).alias("total_amount"),
         F.round("_fraud_amount", 2).alias("fraud_amount"),
-        F.round("_avg_amount", 2).alias("avg_transaction_amount"),
+        F.col("_avg_amount").alias("avg_transaction_amount"),
         "unique_customers", "unique_merchants", "unique_locations",
         "max_transaction_amount", "min_transaction_amount", "unique_timestamps",
     )
@@ -180,23 +180,23 @@ def dm_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the marts (after STAGING_SQL_CTE + STAR_SQL_CTE), test oracles.
 _COMMON_SQL = """
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       round(100.0 * count(*) FILTER (WHERE f.is_fraud = 1) / count(*), 2) AS fraud_rate_pct,
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 10000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 10000) + (count(*))) // (2 * (count(*)))) END) / 100.0) AS fraud_rate_pct,
        round(sum(f.amount), 2) AS {total},
        round(coalesce(sum(CASE WHEN f.is_fraud = 1 THEN f.amount ELSE 0 END), 0), 2) AS fraud_amount,
-       round(avg(f.amount), 2) AS avg_transaction_amount"""
+       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_transaction_amount"""
 
 DM_MERCHANT_FRAUD_SQL = f"""
 SELECT m.merchant_id, m.merchant_name, m.merchant_category, m.merch_lat, m.merch_long,
 {_COMMON_SQL.format(total="total_amount")},
        min(f.amount) AS min_transaction_amount, max(f.amount) AS max_transaction_amount,
        count(DISTINCT f.customer_id) AS unique_customers, count(DISTINCT f.time_id) AS unique_timestamps,
-       round(avg(CASE WHEN f.is_fraud = 1 THEN f.amount END), 2) AS avg_fraud_amount
+       ((CASE WHEN (count(CASE WHEN f.is_fraud = 1 THEN f.amount END)) <> 0 THEN sign(sum(CAST(round((CASE WHEN f.is_fraud = 1 THEN f.amount END) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((CASE WHEN f.is_fraud = 1 THEN f.amount END) * 100) AS BIGINT))) + (count(CASE WHEN f.is_fraud = 1 THEN f.amount END))) // (2 * (count(CASE WHEN f.is_fraud = 1 THEN f.amount END)))) END) / 100.0) AS avg_fraud_amount
 FROM fact f JOIN dim_merchant m USING (merchant_id)
 GROUP BY ALL
 """
 
 DM_LOCATION_FRAUD_SQL = f"""
-SELECT *, round(city_pop / total_transactions, 2) AS transactions_per_capita FROM (
+SELECT *, (CASE WHEN (total_transactions) <> 0 THEN sign(city_pop * 100) * ((2 * abs(city_pop * 100) + (total_transactions)) // (2 * (total_transactions))) END) / 100.0 AS transactions_per_capita FROM (
 SELECT l.location_id, l.city, l.state, l.zip, l.lat, l.long, l.city_pop,
 {_COMMON_SQL.format(total="total_amount")},
        count(DISTINCT f.customer_id) AS unique_customers, count(DISTINCT f.merchant_id) AS unique_merchants
@@ -209,7 +209,7 @@ SELECT c.customer_id, c.first_name, c.last_name, c.gender, c.state, c.job,
 {_COMMON_SQL.format(total="total_spent")},
        min(f.amount) AS min_transaction_amount, max(f.amount) AS max_transaction_amount,
        count(DISTINCT f.merchant_id) AS unique_merchants_visited, count(DISTINCT f.location_id) AS unique_locations,
-       count(DISTINCT f.time_id) AS unique_transaction_times, round(avg(t.hour), 2) AS avg_transaction_hour
+       count(DISTINCT f.time_id) AS unique_transaction_times, ((CASE WHEN (count(t.hour)) <> 0 THEN sign(sum(CAST(round((t.hour) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((t.hour) * 100) AS BIGINT))) + (count(t.hour))) // (2 * (count(t.hour)))) END) / 100.0) AS avg_transaction_hour
 FROM fact f JOIN dim_customer c USING (customer_id) JOIN dim_time t USING (time_id)
 GROUP BY ALL
 """

@@ -293,7 +293,7 @@ FROM staging
 
 FRAUD_BY_SPLIT_SQL = """
 SELECT data_split, count(*) AS total, count(*) FILTER (WHERE is_fraud = 1) AS fraud,
-       round(100.0 * count(*) FILTER (WHERE is_fraud = 1) / count(*), 4) AS fraud_rate
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate
 FROM staging WHERE cc_num IS NOT NULL AND merchant IS NOT NULL AND trans_time IS NOT NULL
   AND city IS NOT NULL AND state IS NOT NULL AND zip IS NOT NULL
 GROUP BY 1

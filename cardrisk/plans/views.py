@@ -29,9 +29,44 @@ def fraud_count() -> Column:
     return F.count_if(F.col("is_fraud") == 1)
 
 
+def half_up_div(numerator: Column, denominator: Column) -> Column:
+    """Integer numerator / denominator rounded half away from zero, in exact integer arithmetic.
+
+    Rounding a floating quotient can land on either side of a half depending on
+    how the sum behind it was accumulated; whole numbers divide exactly.
+    """
+    n = numerator.cast("long")
+    d = denominator.cast("long")
+    x = (F.lit(2) * F.abs(n) + d).cast("decimal(38,0)")
+    y = (F.lit(2) * d).cast("decimal(38,0)")
+    quotient = ((x - F.pmod(x, y)) / y).cast("long")  # x - (x mod y) is a multiple of y
+    return F.when(d != 0, F.signum(n).cast("long") * quotient)
+
+
 def rate_pct(numerator: Column, denominator: Column, digits: int) -> Column:
-    """``round(100 * numerator / denominator, digits)``, half up."""
-    return F.round(F.lit(100.0) * numerator / denominator, digits)
+    """``round(100 * numerator / denominator, digits)``, half up, exactly (integer counts)."""
+    scale = 10**digits
+    return half_up_div(numerator.cast("long") * F.lit(100 * scale), denominator) / F.lit(float(scale))
+
+
+def mean_2dp(value: Column | str) -> Column:
+    """Mean of a cent-valued column rounded to 2 decimals, half up, from the exact cent sum."""
+    v = F.col(value) if isinstance(value, str) else value
+    cents = F.sum(F.round(v * 100).cast("long"))
+    return half_up_div(cents, F.count(v)) / F.lit(100.0)
+
+
+def sql_half_up(num: str, den: str) -> str:
+    """SQL text of ``half_up_div`` (for the DuckDB statements used as test oracles)."""
+    return f"CASE WHEN ({den}) <> 0 THEN sign({num}) * ((2 * abs({num}) + ({den})) // (2 * ({den}))) END"
+
+
+def sql_rate(num: str, den: str, digits: int) -> str:
+    return f"(({sql_half_up(f'({num}) * {100 * 10**digits}', den)}) / {float(10**digits)})"
+
+
+def sql_mean(col: str) -> str:
+    return f"(({sql_half_up(f'sum(CAST(round(({col}) * 100) AS BIGINT))', f'count({col})')}) / 100.0)"
 
 
 def keyed_rows(star: StarSchema) -> DataFrame:
@@ -53,14 +88,14 @@ def fraud_by_merchant(star: StarSchema) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("fraud_count"),
         F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("_avg"),
+        mean_2dp("amount").alias("_avg"),
         F.countDistinct("cc_num").alias("unique_customers"),
     )
     dim = star.dim_merchant.withColumnRenamed("merchant_name", "merchant")
     return agg.join(dim, "merchant").select(
         "merchant_id", F.col("merchant").alias("merchant_name"), "merchant_category", "total_transactions",
         "fraud_count", rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
-        "total_amount", F.round("_avg", 2).alias("avg_amount"), "unique_customers",
+        "total_amount", F.col("_avg").alias("avg_amount"), "unique_customers",
     )
 
 
@@ -81,7 +116,7 @@ def _customer_view(agg: DataFrame, dim_customer: DataFrame, key: str) -> DataFra
     return agg.filter(F.col("fraud_count") > 0).join(dim_customer, key).select(
         "customer_id", "first_name", "last_name", "state", "transaction_count", "fraud_count",
         rate_pct(F.col("fraud_count"), F.col("transaction_count"), 4).alias("fraud_rate"),
-        F.round("_avg", 2).alias("avg_amount"), "max_fraud_prob",
+        F.col("_avg").alias("avg_amount"), "max_fraud_prob",
     )
 
 
@@ -89,7 +124,7 @@ def fraud_by_customer(star: StarSchema) -> DataFrame:
     agg = keyed_rows(star).groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         fraud_count().alias("fraud_count"),
-        F.avg("amount").alias("_avg"),
+        mean_2dp("amount").alias("_avg"),
         # The fact loads fraud_probability as 0.0; fraud_by_customer_from_fact reads a backfilled fact.
         F.max(F.lit(0.0)).alias("max_fraud_prob"),
     )
@@ -101,7 +136,7 @@ def fraud_by_customer_from_fact(star: StarSchema) -> DataFrame:
     agg = star.fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         fraud_count().alias("fraud_count"),
-        F.avg("amount").alias("_avg"),
+        mean_2dp("amount").alias("_avg"),
         F.max("fraud_probability").alias("max_fraud_prob"),
     )
     return _customer_view(agg, star.dim_customer, "customer_id")
@@ -111,14 +146,14 @@ def fraud_by_time(star: StarSchema) -> DataFrame:
     agg = keyed_rows(star).groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("fraud_count"),
-        F.avg("amount").alias("_avg"),
+        mean_2dp("amount").alias("_avg"),
     )
     dim = star.dim_time.withColumnRenamed("trans_date_trans_time", "hour_start")
     return agg.join(dim, "hour_start").select(
         "time_id", F.col("hour_start").alias("trans_date_trans_time"), "hour", "day_of_week_name", "month",
         "total_transactions", "fraud_count",
         rate_pct(F.col("fraud_count"), F.col("total_transactions"), 4).alias("fraud_rate"),
-        F.round("_avg", 2).alias("avg_amount"), "is_weekend",
+        F.col("_avg").alias("avg_amount"), "is_weekend",
     )
 
 
@@ -127,7 +162,7 @@ def fraud_summary(star: StarSchema) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         fraud_count().alias("total_fraud_count"),
         F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("_avg"),
+        mean_2dp("amount").alias("_avg"),
         F.max("amount").alias("_max"),
         F.countDistinct("cc_num").alias("unique_customers"),
         F.countDistinct("merchant").alias("unique_merchants"),
@@ -135,7 +170,7 @@ def fraud_summary(star: StarSchema) -> DataFrame:
     ).select(
         "total_transactions", "total_fraud_count",
         rate_pct(F.col("total_fraud_count"), F.col("total_transactions"), 4).alias("overall_fraud_rate"),
-        "total_amount", F.round("_avg", 2).alias("avg_amount"), F.round("_max", 2).alias("max_amount"),
+        "total_amount", F.col("_avg").alias("avg_amount"), F.round("_max", 2).alias("max_amount"),
         "unique_customers", "unique_merchants", "unique_locations",
     )
 
@@ -194,8 +229,8 @@ def vw_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 VW_FRAUD_BY_MERCHANT_SQL = """
 SELECT m.merchant_id, m.merchant_name, m.merchant_category,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       round(100.0 * count(*) FILTER (WHERE f.is_fraud = 1) / count(*), 4) AS fraud_rate,
-       sum(f.amount) AS total_amount, round(avg(f.amount), 2) AS avg_amount,
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
+       sum(f.amount) AS total_amount, ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount,
        count(DISTINCT f.customer_id) AS unique_customers
 FROM fact f JOIN dim_merchant m USING (merchant_id)
 GROUP BY ALL
@@ -204,7 +239,7 @@ GROUP BY ALL
 VW_FRAUD_BY_LOCATION_SQL = """
 SELECT l.location_id, l.city, l.state, l.zip,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       round(100.0 * count(*) FILTER (WHERE f.is_fraud = 1) / count(*), 4) AS fraud_rate,
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
        sum(f.amount) AS total_amount, l.city_pop
 FROM fact f JOIN dim_location l USING (location_id)
 GROUP BY ALL
@@ -213,8 +248,8 @@ GROUP BY ALL
 VW_FRAUD_BY_CUSTOMER_SQL = """
 SELECT c.customer_id, c.first_name, c.last_name, c.state,
        count(*) AS transaction_count, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       round(100.0 * count(*) FILTER (WHERE f.is_fraud = 1) / count(*), 4) AS fraud_rate,
-       round(avg(f.amount), 2) AS avg_amount, max(f.fraud_probability) AS max_fraud_prob
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
+       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount, max(f.fraud_probability) AS max_fraud_prob
 FROM fact f JOIN dim_customer c USING (customer_id)
 GROUP BY ALL
 HAVING count(*) FILTER (WHERE f.is_fraud = 1) > 0
@@ -223,16 +258,16 @@ HAVING count(*) FILTER (WHERE f.is_fraud = 1) > 0
 VW_FRAUD_BY_TIME_SQL = """
 SELECT t.time_id, t.trans_date_trans_time, t.hour, t.day_of_week_name, t.month,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       round(100.0 * count(*) FILTER (WHERE f.is_fraud = 1) / count(*), 4) AS fraud_rate,
-       round(avg(f.amount), 2) AS avg_amount, t.is_weekend
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
+       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount, t.is_weekend
 FROM fact f JOIN dim_time t USING (time_id)
 GROUP BY ALL
 """
 
 VW_FRAUD_SUMMARY_SQL = """
 SELECT count(*) AS total_transactions, count(*) FILTER (WHERE is_fraud = 1) AS total_fraud_count,
-       round(100.0 * count(*) FILTER (WHERE is_fraud = 1) / count(*), 4) AS overall_fraud_rate,
-       sum(amount) AS total_amount, round(avg(amount), 2) AS avg_amount, round(max(amount), 2) AS max_amount,
+       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS overall_fraud_rate,
+       sum(amount) AS total_amount, ((CASE WHEN (count(amount)) <> 0 THEN sign(sum(CAST(round((amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((amount) * 100) AS BIGINT))) + (count(amount))) // (2 * (count(amount)))) END) / 100.0) AS avg_amount, round(max(amount), 2) AS max_amount,
        count(DISTINCT customer_id) AS unique_customers, count(DISTINCT merchant_id) AS unique_merchants,
        count(DISTINCT location_id) AS unique_locations
 FROM fact
