@@ -327,3 +327,47 @@ SELECT threshold::DOUBLE AS threshold, train_variant, model, split,
        CASE WHEN tp = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
 FROM c
 """
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CONFUSION_COUNTS_SQL})),
+k AS (
+    SELECT *, CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+              CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+              tn + fp AS s0, tp + fn AS s1
+    FROM c
+), f AS (
+    SELECT *, CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+              CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1 FROM k
+)
+SELECT train_variant, model, split, '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM f
+UNION ALL SELECT train_variant, model, split, '1', p1, r1, f1, s1 FROM f
+UNION ALL SELECT train_variant, model, split, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, s0 + s1 FROM f
+UNION ALL SELECT train_variant, model, split, 'weighted avg',
+       CASE WHEN s0 + s1 = 0 THEN 0.0 ELSE (p0 * s0 + p1 * s1) / (s0 + s1) END,
+       CASE WHEN s0 + s1 = 0 THEN 0.0 ELSE (r0 * s0 + r1 * s1) / (s0 + s1) END,
+       CASE WHEN s0 + s1 = 0 THEN 0.0 ELSE (f0 * s0 + f1 * s1) / (s0 + s1) END, s0 + s1 FROM f
+"""
+
+_PER_SPLIT_SQL = f"""
+WITH b AS (SELECT * FROM ({BINARY_METRICS_SQL})),
+a AS (SELECT * FROM ({ROC_AUC_SQL})),
+p AS (SELECT * FROM ({AVERAGE_PRECISION_SQL})),
+m AS (SELECT b.*, a.roc_auc, p.pr_auc FROM b JOIN a USING (train_variant, model, split) JOIN p USING (train_variant, model, split))
+"""
+
+EVALUATE_ALL_MODELS_SQL = _PER_SPLIT_SQL + "SELECT train_variant, model, " + ", ".join(
+    f"max({m}) FILTER (WHERE split = '{s}') AS {s}_{m}" for s in SPLITS for m in METRICS
+) + " FROM m GROUP BY ALL"
+
+BEST_MODEL_PER_VARIANT_SQL = f"""
+WITH w AS (SELECT * FROM ({EVALUATE_ALL_MODELS_SQL}))
+SELECT train_variant, model, valid_pr_auc, valid_f1, test_pr_auc, test_f1 FROM (
+    SELECT *, row_number() OVER (PARTITION BY train_variant
+                                 ORDER BY valid_pr_auc DESC NULLS LAST, valid_f1 DESC NULLS LAST, model) AS r
+    FROM w) WHERE r = 1
+"""
+
+METRICS_LONG_SQL = _PER_SPLIT_SQL + "\n UNION ALL ".join(
+    f"SELECT train_variant, model, '{s}' AS split, '{m}' AS metric, max({m}) FILTER (WHERE split = '{s}') AS value FROM m GROUP BY ALL"
+    for s in SPLITS for m in METRICS
+)

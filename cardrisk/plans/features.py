@@ -463,3 +463,20 @@ SELECT trans_num, prev_trans_num, km, minutes,
        coalesce(CASE WHEN minutes <> 0 THEN km / (minutes / 60.0) END > 900, false) OR (km > 1 AND minutes = 0) AS flagged
 FROM k
 """
+
+SPLIT_CARD_OVERLAP_SQL = SPLITS_SQL_CTE + """
+, cards AS (SELECT cc_num, max((split = 'train')::INT) AS a, max((split = 'valid')::INT) AS b,
+                   max((split = 'test')::INT) AS c FROM splits WHERE cc_num IS NOT NULL GROUP BY 1),
+r AS (SELECT split, min(trans_time) AS lo, max(trans_time) AS hi FROM splits GROUP BY 1)
+SELECT 'train-valid' AS pair, (SELECT sum(a * b) FROM cards) AS shared_cards,
+       (SELECT lo FROM r WHERE split = 'train') AS min_time_a, (SELECT hi FROM r WHERE split = 'train') AS max_time_a,
+       (SELECT lo FROM r WHERE split = 'valid') AS min_time_b, (SELECT hi FROM r WHERE split = 'valid') AS max_time_b
+UNION ALL
+SELECT 'train-test', (SELECT sum(a * c) FROM cards),
+       (SELECT lo FROM r WHERE split = 'train'), (SELECT hi FROM r WHERE split = 'train'),
+       (SELECT lo FROM r WHERE split = 'test'), (SELECT hi FROM r WHERE split = 'test')
+UNION ALL
+SELECT 'valid-test', (SELECT sum(b * c) FROM cards),
+       (SELECT lo FROM r WHERE split = 'valid'), (SELECT hi FROM r WHERE split = 'valid'),
+       (SELECT lo FROM r WHERE split = 'test'), (SELECT hi FROM r WHERE split = 'test')
+"""

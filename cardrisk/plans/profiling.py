@@ -308,3 +308,37 @@ HOUR_LABEL_COUNTS_SQL = """
 SELECT CAST(hour(trans_time) AS INTEGER) AS hour, is_fraud, count(*) AS n
 FROM staging WHERE trans_time IS NOT NULL AND is_fraud IS NOT NULL GROUP BY ALL
 """
+
+
+def _per_column_sql(select_for_column, columns) -> str:
+    return "\nUNION ALL\n".join(select_for_column(c) for c in columns)
+
+
+MISSING_PROFILE_SQL = RAW_LINES_SQL_CTE + "SELECT * FROM (\n" + _per_column_sql(
+    lambda c: f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS missing, "
+    f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS pct FROM raw_lines",
+    RAW_LINE_COLUMNS,
+) + "\n) WHERE missing > 0"
+
+CARDINALITY_PROFILE_SQL = RAW_LINES_SQL_CTE + "SELECT column_name, n_unique, 100.0 * n_unique / n AS unique_pct, 100.0 * n_unique / n > 30 AS high_cardinality FROM (\n" + _per_column_sql(
+    lambda c: f"SELECT '{c}' AS column_name, count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS n_unique, "
+    f"count(*) AS n FROM raw_lines",
+    RAW_LINE_COLUMNS,
+) + "\n)"
+
+CONSTANT_COLUMNS_SQL = RAW_LINES_SQL_CTE + "SELECT column_name FROM (\n" + _per_column_sql(
+    lambda c: f"SELECT '{c}' AS column_name, count(DISTINCT \"{c}\") + max(CASE WHEN \"{c}\" IS NULL THEN 1 ELSE 0 END) AS k FROM raw_lines",
+    RAW_LINE_COLUMNS,
+) + "\n) WHERE k <= 1"
+
+AMOUNT_HISTOGRAM_DENSITY_SQL = """
+, r AS (SELECT is_fraud, amt FROM staging WHERE is_fraud IS NOT NULL AND amt IS NOT NULL),
+s AS (SELECT min(amt) AS lo, max(amt) AS hi, (max(amt) - min(amt)) / 50.0 AS w FROM r),
+b AS (SELECT is_fraud, CASE WHEN w = 0 THEN 0 ELSE least(CAST(floor((amt - lo) / w) AS INTEGER), 49) END AS bin FROM r, s),
+labels AS (SELECT is_fraud, count(*) AS label_rows FROM r GROUP BY 1),
+grid AS (SELECT is_fraud, label_rows, CAST(i AS INTEGER) AS bin FROM labels, range(0, 50) t(i)),
+counts AS (SELECT is_fraud, bin, count(*) AS n FROM b GROUP BY ALL)
+SELECT g.is_fraud, g.bin, lo + g.bin * w AS bin_start, lo + (g.bin + 1) * w AS bin_end, coalesce(c.n, 0) AS n,
+       CASE WHEN w = 0 THEN NULL ELSE coalesce(c.n, 0) / (g.label_rows * w) END AS density
+FROM grid g CROSS JOIN s LEFT JOIN counts c ON c.is_fraud = g.is_fraud AND c.bin = g.bin
+"""

@@ -314,3 +314,55 @@ SELECT trans_num, amt > (SELECT cut FROM c) AS amount_outlier, distance_km, dist
             THEN count(*) OVER (PARTITION BY cc_num, date_trunc('hour', trans_time)) > 50 END AS velocity_outlier
 FROM d
 """
+
+
+MISSING_RATE_POLICY_SQL = "SELECT column_name, missing_pct, CASE WHEN missing_pct = 0 THEN 'none' WHEN missing_pct < 2 THEN 'drop_rows' WHEN missing_pct <= 10 THEN 'impute' ELSE 'keep' END AS action FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, 100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS missing_pct FROM staging"
+    for c in STAGING_SOURCE_COLUMNS
+) + "\n)"
+
+QUALITY_ISSUES_SQL = """
+, raw_winner AS (
+    SELECT trans_num, trans_date_trans_time AS raw_time FROM (
+        SELECT *, row_number() OVER (PARTITION BY trans_num ORDER BY file_rank, ingested_at NULLS LAST) AS rn
+        FROM raw_lines) WHERE rn = 1
+), k AS (SELECT s.*, w.raw_time FROM staging s JOIN raw_winner w USING (trans_num))
+SELECT 'null_key' AS rule, count(*) FILTER (WHERE cc_num IS NULL OR merchant IS NULL OR trans_time IS NULL) AS issue_count FROM k
+UNION ALL SELECT 'negative_amount', count(*) FILTER (WHERE amt < 0) FROM k
+UNION ALL SELECT 'probability_range', CAST(0 AS BIGINT)
+UNION ALL SELECT 'underage', count(*) FILTER (WHERE floor(datediff('day', dob, CAST(trans_time AS DATE)) / 365.25) < 18) FROM k
+UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE raw_time IS NOT NULL AND trans_time IS NULL) FROM k
+"""
+
+HOUR_COVERAGE_SQL = """
+, h AS (SELECT DISTINCT date_trunc('hour', trans_time) AS h FROM staging WHERE trans_time IS NOT NULL)
+SELECT (SELECT count(*) FROM h) AS staging_hours, (SELECT count(*) FROM dim_time) AS dim_time_rows,
+       (SELECT count(*) FROM h WHERE h NOT IN (SELECT trans_date_trans_time FROM dim_time)) AS missing_hours
+"""
+
+CORRELATION_MATRIX_SQL = "SELECT col_a, col_b, CASE WHEN isnan(c) THEN NULL ELSE c END AS corr FROM (\n" + "\nUNION ALL\n".join(
+    (
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN min({a}) < max({a}) THEN 1.0 END AS c FROM staging"
+        if a == b else
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, corr(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) AS c FROM staging"
+    )
+    for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
+) + "\n)"
+
+DIMENSION_MATCH_RATE_SQL = """
+, j AS (
+    SELECT s.*, c.cc_num IS NOT NULL AS mc, m.merchant_name IS NOT NULL AS mm, l.city IS NOT NULL AS ml,
+           t.trans_date_trans_time IS NOT NULL AS mt
+    FROM staging s
+    LEFT JOIN dim_customer c ON s.cc_num = c.cc_num
+    LEFT JOIN dim_merchant m ON s.merchant = m.merchant_name
+    LEFT JOIN dim_location l ON s.city = l.city AND s.state = l.state AND s.zip = l.zip
+    LEFT JOIN dim_time t ON date_trunc('hour', s.trans_time) = t.trans_date_trans_time
+)
+SELECT dimension, total, matched, round(100.0 * matched / total, 2) AS match_pct FROM (
+    SELECT 'customer' AS dimension, count(*) AS total, count(*) FILTER (WHERE mc) AS matched FROM j
+    UNION ALL SELECT 'merchant', count(*), count(*) FILTER (WHERE mm) FROM j
+    UNION ALL SELECT 'location', count(*), count(*) FILTER (WHERE ml) FROM j
+    UNION ALL SELECT 'time', count(*), count(*) FILTER (WHERE mt) FROM j
+)
+"""
