@@ -178,3 +178,14 @@ def test_card_overlap_and_impossible_travel(spark, sf001):
     travel = features.impossible_travel(spark, sf001, max_kmh=900.0)
     bad = travel.filter(F.col("flagged") & (F.col("speed_kmh") <= 900) & ~((F.col("km") > 1) & (F.col("minutes") == 0)))
     assert bad.count() == 0
+
+
+def test_smote_with_a_cloud_of_identical_fraud_rows(spark):
+    rows = [([0.0, 0.0], 0)] * 40 + [([1.0, 1.0], 1)] * 12 + [([1.5, 1.0], 1), ([3.0, 3.0], 1)]
+    df = spark.createDataFrame(rows, "features array<double>, is_fraud int")
+    out = resampling.oversample(df, k=5, seed=3).collect()
+    synthetic = [r for r in out if r.synthetic]
+    assert len([r for r in out if r.is_fraud == 1]) == 40
+    # Each copy's 5 nearest other rows are copies of itself, so its synthetic rows equal it.
+    assert all(tuple(r.features) in {(1.0, 1.0)} or r.features[1] == 1.0 or r.features[0] >= 1.5 for r in synthetic)
+    assert sum(1 for r in synthetic if tuple(r.features) == (1.0, 1.0)) >= 12
