@@ -186,6 +186,18 @@ def test_smote_with_a_cloud_of_identical_fraud_rows(spark):
     out = resampling.oversample(df, k=5, seed=3).collect()
     synthetic = [r for r in out if r.synthetic]
     assert len([r for r in out if r.is_fraud == 1]) == 40
+    def on_segment(p, a, b):
+        a, b, p = np.array(a), np.array(b), np.array(p)
+        d = b - a
+        u = float(np.dot(p - a, d) / np.dot(d, d))
+        return -1e-9 <= u <= 1 + 1e-9 and np.allclose(a + u * d, p, atol=1e-9)
+
+    # Allowed segments: a copy toward another copy (a point), the (1.5, 1) row toward the copies,
+    # and the (3, 3) row toward its nearest rows (1.5, 1) and the copies.
+    for r in synthetic:
+        p = tuple(r.features)
+        assert p == (1.0, 1.0) or on_segment(p, (1.5, 1.0), (1.0, 1.0)) or on_segment(p, (3.0, 3.0), (1.5, 1.0)) or on_segment(
+            p, (3.0, 3.0), (1.0, 1.0)
+        ), p
     # Each copy's 5 nearest other rows are copies of itself, so its synthetic rows equal it.
-    assert all(tuple(r.features) in {(1.0, 1.0)} or r.features[1] == 1.0 or r.features[0] >= 1.5 for r in synthetic)
     assert sum(1 for r in synthetic if tuple(r.features) == (1.0, 1.0)) >= 12
