@@ -50,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if root:
             spark.sparkContext.setCheckpointDir(root)
+    if not root:
+        # Without a checkpoint folder, use the session's table warehouse, which a
+        # cluster also places on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = f"{warehouse.rstrip('/')}/_cardrisk_work"
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
