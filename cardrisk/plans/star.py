@@ -39,7 +39,9 @@ def build_dim_customer(staging: DataFrame) -> DataFrame:
         "cc_num", F.col("first").alias("first_name"), F.col("last").alias("last_name"),
         "gender", "dob", "job", "street", "city", "state", "zip", "lat", "long",
     )
-    dim = global_positions(dim, F.floor(F.col("cc_num") / 1_000_000), [F.col("cc_num").asc()], "customer_id")
+    # Card numbers in blocks of 10^9: a block holds a share of one issuer range, and the
+    # table of blocks stays small.
+    dim = global_positions(dim, F.floor(F.col("cc_num") / 1_000_000_000), [F.col("cc_num").asc()], "customer_id")
     return dim.select(
         "customer_id", "cc_num", "first_name", "last_name", "gender", "dob", "job",
         "street", "city", "state", "zip", "lat", "long",
