@@ -178,25 +178,25 @@ def dm_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the marts (after STAGING_SQL_CTE + STAR_SQL_CTE), test oracles.
-_COMMON_SQL = """
+_COMMON_SQL = f"""
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 10000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 10000) + (count(*))) // (2 * (count(*)))) END) / 100.0) AS fraud_rate_pct,
-       round(sum(f.amount), 2) AS {total},
+       {sql_rate("count(*) FILTER (WHERE f.is_fraud = 1)", "count(*)", 2)} AS fraud_rate_pct,
+       round(sum(f.amount), 2) AS {{total}},
        round(coalesce(sum(CASE WHEN f.is_fraud = 1 THEN f.amount ELSE 0 END), 0), 2) AS fraud_amount,
-       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_transaction_amount"""
+       {sql_mean("f.amount")} AS avg_transaction_amount"""
 
 DM_MERCHANT_FRAUD_SQL = f"""
 SELECT m.merchant_id, m.merchant_name, m.merchant_category, m.merch_lat, m.merch_long,
 {_COMMON_SQL.format(total="total_amount")},
        min(f.amount) AS min_transaction_amount, max(f.amount) AS max_transaction_amount,
        count(DISTINCT f.customer_id) AS unique_customers, count(DISTINCT f.time_id) AS unique_timestamps,
-       ((CASE WHEN (count(CASE WHEN f.is_fraud = 1 THEN f.amount END)) <> 0 THEN sign(sum(CAST(round((CASE WHEN f.is_fraud = 1 THEN f.amount END) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((CASE WHEN f.is_fraud = 1 THEN f.amount END) * 100) AS BIGINT))) + (count(CASE WHEN f.is_fraud = 1 THEN f.amount END))) // (2 * (count(CASE WHEN f.is_fraud = 1 THEN f.amount END)))) END) / 100.0) AS avg_fraud_amount
+       {sql_mean("CASE WHEN f.is_fraud = 1 THEN f.amount END")} AS avg_fraud_amount
 FROM fact f JOIN dim_merchant m USING (merchant_id)
 GROUP BY ALL
 """
 
 DM_LOCATION_FRAUD_SQL = f"""
-SELECT *, (CASE WHEN (total_transactions) <> 0 THEN sign(city_pop * 100) * ((2 * abs(city_pop * 100) + (total_transactions)) // (2 * (total_transactions))) END) / 100.0 AS transactions_per_capita FROM (
+SELECT *, ({sql_half_up('city_pop * 100', 'total_transactions')}) / 100.0 AS transactions_per_capita FROM (
 SELECT l.location_id, l.city, l.state, l.zip, l.lat, l.long, l.city_pop,
 {_COMMON_SQL.format(total="total_amount")},
        count(DISTINCT f.customer_id) AS unique_customers, count(DISTINCT f.merchant_id) AS unique_merchants
@@ -209,7 +209,7 @@ SELECT c.customer_id, c.first_name, c.last_name, c.gender, c.state, c.job,
 {_COMMON_SQL.format(total="total_spent")},
        min(f.amount) AS min_transaction_amount, max(f.amount) AS max_transaction_amount,
        count(DISTINCT f.merchant_id) AS unique_merchants_visited, count(DISTINCT f.location_id) AS unique_locations,
-       count(DISTINCT f.time_id) AS unique_transaction_times, ((CASE WHEN (count(t.hour)) <> 0 THEN sign(sum(CAST(round((t.hour) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((t.hour) * 100) AS BIGINT))) + (count(t.hour))) // (2 * (count(t.hour)))) END) / 100.0) AS avg_transaction_hour
+       count(DISTINCT f.time_id) AS unique_transaction_times, {sql_mean("t.hour")} AS avg_transaction_hour
 FROM fact f JOIN dim_customer c USING (customer_id) JOIN dim_time t USING (time_id)
 GROUP BY ALL
 """

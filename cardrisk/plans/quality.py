@@ -16,7 +16,7 @@ from cardrisk.functions import haversine_km, hour_start, whole_age_years
 from cardrisk.operators.profile import exact_quantiles, null_counts, stack_columns
 from cardrisk.plans.staging import STAGING_COLUMNS, staging_frame
 from cardrisk.plans.star import StarSchema, build_dim_time, fact_key_filter, fact_rows
-from cardrisk.plans.views import rate_pct
+from cardrisk.plans.views import rate_pct, sql_rate
 from cardrisk.plans.warehouse import Warehouse, load_dimensions, load_fact, load_staging
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, MissingColumnsError
 from cardrisk.sources.tables import read_table
@@ -291,9 +291,9 @@ SELECT count(*) FILTER (WHERE cc_num IS NULL) AS null_cc_num, count(*) FILTER (W
 FROM staging
 """
 
-FRAUD_BY_SPLIT_SQL = """
+FRAUD_BY_SPLIT_SQL = f"""
 SELECT data_split, count(*) AS total, count(*) FILTER (WHERE is_fraud = 1) AS fraud,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate
+       {sql_rate("count(*) FILTER (WHERE is_fraud = 1)", "count(*)", 4)} AS fraud_rate
 FROM staging WHERE cc_num IS NOT NULL AND merchant IS NOT NULL AND trans_time IS NOT NULL
   AND city IS NOT NULL AND state IS NOT NULL AND zip IS NOT NULL
 GROUP BY 1

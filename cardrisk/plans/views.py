@@ -226,48 +226,48 @@ def vw_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the views (after STAGING_SQL_CTE + STAR_SQL_CTE), test oracles.
-VW_FRAUD_BY_MERCHANT_SQL = """
+VW_FRAUD_BY_MERCHANT_SQL = f"""
 SELECT m.merchant_id, m.merchant_name, m.merchant_category,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
-       sum(f.amount) AS total_amount, ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount,
+       {sql_rate("count(*) FILTER (WHERE f.is_fraud = 1)", "count(*)", 4)} AS fraud_rate,
+       sum(f.amount) AS total_amount, {sql_mean("f.amount")} AS avg_amount,
        count(DISTINCT f.customer_id) AS unique_customers
 FROM fact f JOIN dim_merchant m USING (merchant_id)
 GROUP BY ALL
 """
 
-VW_FRAUD_BY_LOCATION_SQL = """
+VW_FRAUD_BY_LOCATION_SQL = f"""
 SELECT l.location_id, l.city, l.state, l.zip,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
+       {sql_rate("count(*) FILTER (WHERE f.is_fraud = 1)", "count(*)", 4)} AS fraud_rate,
        sum(f.amount) AS total_amount, l.city_pop
 FROM fact f JOIN dim_location l USING (location_id)
 GROUP BY ALL
 """
 
-VW_FRAUD_BY_CUSTOMER_SQL = """
+VW_FRAUD_BY_CUSTOMER_SQL = f"""
 SELECT c.customer_id, c.first_name, c.last_name, c.state,
        count(*) AS transaction_count, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
-       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount, max(f.fraud_probability) AS max_fraud_prob
+       {sql_rate("count(*) FILTER (WHERE f.is_fraud = 1)", "count(*)", 4)} AS fraud_rate,
+       {sql_mean("f.amount")} AS avg_amount, max(f.fraud_probability) AS max_fraud_prob
 FROM fact f JOIN dim_customer c USING (customer_id)
 GROUP BY ALL
 HAVING count(*) FILTER (WHERE f.is_fraud = 1) > 0
 """
 
-VW_FRAUD_BY_TIME_SQL = """
+VW_FRAUD_BY_TIME_SQL = f"""
 SELECT t.time_id, t.trans_date_trans_time, t.hour, t.day_of_week_name, t.month,
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE f.is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS fraud_rate,
-       ((CASE WHEN (count(f.amount)) <> 0 THEN sign(sum(CAST(round((f.amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((f.amount) * 100) AS BIGINT))) + (count(f.amount))) // (2 * (count(f.amount)))) END) / 100.0) AS avg_amount, t.is_weekend
+       {sql_rate("count(*) FILTER (WHERE f.is_fraud = 1)", "count(*)", 4)} AS fraud_rate,
+       {sql_mean("f.amount")} AS avg_amount, t.is_weekend
 FROM fact f JOIN dim_time t USING (time_id)
 GROUP BY ALL
 """
 
-VW_FRAUD_SUMMARY_SQL = """
+VW_FRAUD_SUMMARY_SQL = f"""
 SELECT count(*) AS total_transactions, count(*) FILTER (WHERE is_fraud = 1) AS total_fraud_count,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) * ((2 * abs((count(*) FILTER (WHERE is_fraud = 1)) * 1000000) + (count(*))) // (2 * (count(*)))) END) / 10000.0) AS overall_fraud_rate,
-       sum(amount) AS total_amount, ((CASE WHEN (count(amount)) <> 0 THEN sign(sum(CAST(round((amount) * 100) AS BIGINT))) * ((2 * abs(sum(CAST(round((amount) * 100) AS BIGINT))) + (count(amount))) // (2 * (count(amount)))) END) / 100.0) AS avg_amount, round(max(amount), 2) AS max_amount,
+       {sql_rate("count(*) FILTER (WHERE is_fraud = 1)", "count(*)", 4)} AS overall_fraud_rate,
+       sum(amount) AS total_amount, {sql_mean("amount")} AS avg_amount, round(max(amount), 2) AS max_amount,
        count(DISTINCT customer_id) AS unique_customers, count(DISTINCT merchant_id) AS unique_merchants,
        count(DISTINCT location_id) AS unique_locations
 FROM fact

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import hour_start
 from cardrisk.plans.staging import STAGING_COLUMNS, dedupe_staging, parse_lines
-from cardrisk.plans.views import rate_pct
+from cardrisk.plans.views import rate_pct, sql_rate
 from cardrisk.session import work_dir
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns, RAW_SOURCE_COLUMNS
 from cardrisk.sources.tables import table_path
@@ -148,10 +148,10 @@ def hourly_mart_stream(spark: SparkSession, data_dir: str, root: str | None = No
     return job.hourly()
 
 
-HOURLY_MART_SQL = """
+HOURLY_MART_SQL = f"""
 SELECT date_trunc('hour', trans_time) AS hour_start, count(*) AS total_transactions,
        count(*) FILTER (WHERE is_fraud = 1) AS fraud_count, round(sum(amt), 2) AS total_amount,
-       ((CASE WHEN (count(*)) <> 0 THEN sign((count(*) FILTER (WHERE is_fraud = 1)) * 10000) * ((2 * abs((count(*) FILTER (WHERE is_fraud = 1)) * 10000) + (count(*))) // (2 * (count(*)))) END) / 100.0) AS fraud_rate_pct
+       {sql_rate("count(*) FILTER (WHERE is_fraud = 1)", "count(*)", 2)} AS fraud_rate_pct
 FROM staging WHERE trans_time IS NOT NULL GROUP BY 1
 """
 
