@@ -83,3 +83,42 @@ def test_profiles_count_nulls_as_one_value(spark):
     assert uniq == {"a": 2, "b": 1, "c": 2}
     const = {r.column_name: r.constant for r in constant_flags(df, ["a", "b", "c"]).collect()}
     assert const == {"a": False, "b": True, "c": False}
+
+
+def test_behaviour_features_on_edge_rows(spark):
+    import datetime as dt
+
+    from cardrisk.plans.features import add_base_features, add_behaviour_features
+
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 0)
+    columns = (
+        "trans_num string, trans_time timestamp_ntz, ingested_at timestamp_ntz, cc_num bigint, merchant string, "
+        "category string, amt double, first string, last string, gender string, street string, city string, "
+        "state string, zip string, lat double, long double, city_pop int, job string, dob date, unix_time bigint, "
+        "merch_lat double, merch_long double, is_fraud int, split string"
+    )
+
+    def line(num, ts, card, merchant, amt=10.0):
+        return (num, ts, ts, card, merchant, "c", amt, "A", "B", "F", "s", "x", "NY", "10001", 40.0, -73.0, 100,
+                "j", dt.date(1980, 1, 1), None, 40.1, -73.1, 0, "train")
+
+    rows = [
+        line("a1", t0, 1, "known"),                                   # first line of card 1
+        line("a2", t0, 1, "known"),                                   # same second as a1
+        line("a3", t0 + dt.timedelta(minutes=90), 1, "unseen"),       # next hour, merchant without statistics
+        line("b1", t0, 2, None),                                      # null merchant
+        line("c1", None, 3, "known"),                                 # no event time
+        line("d1", t0, None, "known"),                                # no card
+    ]
+    df = spark.createDataFrame(rows, columns)
+    stats = spark.createDataFrame([("known", 0.5, 10, 20.0), (None, 0.1, 3, 5.0)],
+                                  "merchant string, merchant_fraud_rate double, merchant_trans_count bigint, merchant_avg_amount double")
+    out = {r.trans_num: r for r in add_behaviour_features(add_base_features(df), stats).collect()}
+    assert (out["a1"].trans_count_hourly, out["a2"].trans_count_hourly) == (1, 2)
+    assert (out["a1"].time_since_last_transaction_min, out["a2"].time_since_last_transaction_min) == (0.0, 0.0)
+    assert out["a3"].trans_count_hourly == 1 and out["a3"].trans_count_daily == 3
+    assert out["a3"].time_since_last_transaction_min == 90.0
+    assert out["a3"].merchant_fraud_rate is None  # unseen merchant
+    assert out["b1"].merchant_trans_count == 3  # a null merchant finds the null-merchant statistics
+    assert out["c1"].trans_count_hourly is None and out["c1"].time_since_last_transaction_min == 0.0
+    assert out["d1"].trans_count_daily is None and out["d1"].time_since_last_transaction_min is None
