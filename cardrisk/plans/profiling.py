@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.profile import constant_flags, distinct_counts, exact_quantiles, null_counts
 from cardrisk.plans.staging import STAGING_COLUMNS, staging_frame
-from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, raw_lines, read_raw_file
+from cardrisk.sources.raw import RAW_LINE_COLUMNS, raw_lines
 
 HIGH_CARDINALITY_PCT = 30.0
 
@@ -240,10 +240,6 @@ def amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_amount_percentiles(staging_frame(spark, data_dir))
 
 
-def raw_file(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
-    return read_raw_file(spark, data_dir, TRAIN_FILE if which == "train" else TEST_FILE)
-
-
 # DuckDB statements, test oracles (raw_lines is the union of both files with data_split).
 RAW_LINES_SQL_CTE = """
 WITH raw_lines AS (
