@@ -199,8 +199,11 @@ def outliers(staging: DataFrame, amount_quantile: float = 0.999, max_km: float =
     )
 
 
-def approx_distinct(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog counts of the fact's distinct keys (natural keys map 1:1 to surrogate ids)."""
+def approx_distinct(staging: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog counts of the fact's distinct keys (natural keys map 1:1 to surrogate ids).
+
+    A relative standard deviation of 0.5 % keeps the 2 % error bound four deviations away.
+    """
     rows = staging.filter(fact_key_filter())
     return rows.agg(
         F.approx_count_distinct("cc_num", rsd).alias("unique_customers"),
