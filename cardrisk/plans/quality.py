@@ -352,7 +352,7 @@ CORRELATION_MATRIX_SQL = "SELECT col_a, col_b, CASE WHEN isnan(c) THEN NULL ELSE
     for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS
 ) + "\n)"
 
-DIMENSION_MATCH_RATE_SQL = """
+DIMENSION_MATCH_RATE_SQL = f"""
 , j AS (
     SELECT s.*, c.cc_num IS NOT NULL AS mc, m.merchant_name IS NOT NULL AS mm, l.city IS NOT NULL AS ml,
            t.trans_date_trans_time IS NOT NULL AS mt
@@ -362,7 +362,7 @@ DIMENSION_MATCH_RATE_SQL = """
     LEFT JOIN dim_location l ON s.city = l.city AND s.state = l.state AND s.zip = l.zip
     LEFT JOIN dim_time t ON date_trunc('hour', s.trans_time) = t.trans_date_trans_time
 )
-SELECT dimension, total, matched, round(100.0 * matched / total, 2) AS match_pct FROM (
+SELECT dimension, total, matched, {sql_rate("matched", "total", 2)} AS match_pct FROM (
     SELECT 'customer' AS dimension, count(*) AS total, count(*) FILTER (WHERE mc) AS matched FROM j
     UNION ALL SELECT 'merchant', count(*), count(*) FILTER (WHERE mm) FROM j
     UNION ALL SELECT 'location', count(*), count(*) FILTER (WHERE ml) FROM j
