@@ -1,20 +1,24 @@
 """Streaming ingest of raw transaction files into staging, with an hourly fraud mart.
 
 Each raw source (the training file, then the test file) is read as a file
-stream.  Every micro-batch is handled with ``foreachBatch``:
-
-1. lines are parsed like staging and reduced to one line per ``trans_num``
-   (earliest arrival first);
-2. numbers already written by earlier batches are dropped (an anti join on
-   the sink's key column), so the first arriving line of a number is kept;
-3. the new rows go to their own folder ``source=<rank>/batch=<id>`` written in
-   overwrite mode, and the batch's hourly partial counts likewise;
-4. the hourly mart is refreshed as the sum of all partials.
-
-A batch replayed after a stop rewrites exactly its own folders and ignores
-them in the anti join, and the streaming checkpoint records which batches
-were committed, so a restart neither loses nor repeats a row.  No watermark
-drops late lines: a line counts in its event hour however late it arrives.
+stream through one streaming query and one checkpoint.  Lines are parsed like
+staging and aggregated per ``trans_num`` in Spark's state store: the state keeps
+the winning line (training file first, then earliest arrival, then a fixed
+order over the other columns) and the batch times at which the number was
+first and last seen.  The query runs in update mode; each micro-batch
+(``foreachBatch``) writes only the numbers seen for the first time in that
+batch, so no batch rereads the sink:
+
+1. new rows go to their own folder ``batch=<id>`` written in overwrite mode,
+   with the batch's hourly partial counts next to them;
+2. the hourly mart is refreshed as the sum of all partials.
+
+A batch replayed after a stop recomputes from the state of the previous
+committed batch and rewrites exactly its own folders, so a restart neither
+loses nor repeats a row.  No watermark drops late lines: a line counts in its
+event hour however late it arrives.  On a cluster the RocksDB state store
+provider keeps the per-number state on local disk with checkpoints in shared
+storage.
 """
 
 from __future__ import annotations
@@ -26,13 +30,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions import hour_start
-from cardrisk.plans.staging import STAGING_COLUMNS, dedupe_staging, parse_lines
+from cardrisk.plans.staging import STAGING_COLUMNS, TIE_BREAK_COLUMNS, parse_lines
 from cardrisk.plans.views import rate_pct, sql_rate
 from cardrisk.session import work_dir
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns, RAW_SOURCE_COLUMNS
 from cardrisk.sources.tables import table_path
 
 SOURCES = [(TRAIN_FILE, "train"), (TEST_FILE, "test")]
+
+
+def staging_order_columns() -> list[str]:
+    """Columns deciding which line of a number wins, in order (as in batch staging)."""
+    return ["file_rank", "ingested_at", "trans_time", "dob", *TIE_BREAK_COLUMNS]
 MART_COLUMNS = ["hour_start", "total_transactions", "fraud_count", "total_amount", "fraud_rate_pct"]
 
 
@@ -64,20 +73,10 @@ class StreamingStaging:
         except AnalysisException:
             return None
 
-    def earlier_keys(self, rank: int, batch_id: int) -> DataFrame | None:
-        """Transaction numbers written by batches before (rank, batch_id)."""
-        written = self._read_or_none(self.sink)
-        if written is None:
-            return None
-        before = (F.col("source") < rank) | ((F.col("source") == rank) & (F.col("batch") < batch_id))
-        return written.filter(before).select("trans_num")
-
-    def handle_batch(self, lines: DataFrame, batch_id: int, rank: int, split: str) -> None:
-        typed = parse_lines(lines.select(*RAW_LINE_COLUMNS, F.lit(split).alias("data_split"), F.lit(0).alias("file_rank")))
-        first = dedupe_staging(typed)
-        earlier = self.earlier_keys(rank, batch_id)
-        new = first if earlier is None else first.join(earlier, "trans_num", "left_anti")
-        folder = f"source={rank}/batch={batch_id}"
+    def handle_batch(self, updates: DataFrame, batch_id: int) -> None:
+        """Write the numbers first seen in this batch and their hourly partial counts."""
+        new = updates.filter(F.col("first_seen") == F.col("last_seen")).select("w.*")
+        folder = f"batch={batch_id}"
         new.write.mode("overwrite").parquet(f"{self.sink}/{folder}")
         added = self.spark.read.parquet(f"{self.sink}/{folder}")
         partial = added.filter(F.col("trans_time").isNotNull()).groupBy(hour_start("trans_time").alias("hour_start")).agg(
@@ -95,16 +94,33 @@ class StreamingStaging:
         hourly_mart(partials).write.mode("overwrite").parquet(self.mart)
 
     def run_source(self, folder: str, name: str, rank: int, split: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every file of one source that the checkpoint has not committed yet."""
+        """Process every file of one source that the checkpoint has not committed yet.
+
+        All sources share one checkpoint, so the per-number state carries over
+        from the training file to the test file.
+        """
         sample = self.spark.read.parquet(table_path(folder, name))
         check_required_columns(sample, RAW_SOURCE_COLUMNS, name)
         reader = self.spark.readStream.schema(sample.schema).option("pathGlobFilter", f"{name}.parquet")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(folder)
+        lines = reader.parquet(folder).select(
+            *RAW_LINE_COLUMNS, F.lit(split).alias("data_split"), F.lit(rank).alias("file_rank")
+        )
+        typed = parse_lines(lines).withColumn("_seen", F.current_timestamp())
+        # The staging order as a struct: smaller wins; nulls sort after values.
+        winner_key = F.struct(*[
+            e for o in staging_order_columns() for e in ((F.col(o).isNull(), F.col(o)) if o != "file_rank" else (F.col(o),))
+        ])
+        state = typed.groupBy("trans_num").agg(
+            F.min_by(F.struct(*[F.col(c) for c in STAGING_COLUMNS]), winner_key).alias("w"),
+            F.min("_seen").alias("first_seen"),
+            F.max("_seen").alias("last_seen"),
+        )
         query = (
-            stream.writeStream.foreachBatch(lambda df, bid: self.handle_batch(df, bid, rank, split))
-            .option("checkpointLocation", self.checkpoint(name))
+            state.writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: self.handle_batch(df, bid))
+            .option("checkpointLocation", self.checkpoint("ingest"))
             .trigger(availableNow=True)
             .start()
         )
