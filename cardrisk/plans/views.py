@@ -52,7 +52,9 @@ def rate_pct(numerator: Column, denominator: Column, digits: int) -> Column:
 def mean_2dp(value: Column | str) -> Column:
     """Mean of a cent-valued column rounded to 2 decimals, half up, from the exact cent sum."""
     v = F.col(value) if isinstance(value, str) else value
-    cents = F.sum(F.round(v * 100).cast("long"))
+    # Cent values are within a rounding error of an integer, so floor(x + 0.5) is exact
+    # (and cheaper per row than a decimal round).
+    cents = F.sum(F.floor(v * 100 + 0.5).cast("long"))
     return half_up_div(cents, F.count(v)) / F.lit(100.0)
 
 

@@ -201,3 +201,14 @@ def test_smote_with_a_cloud_of_identical_fraud_rows(spark):
         ), p
     # Each copy's 5 nearest other rows are copies of itself, so its synthetic rows equal it.
     assert sum(1 for r in synthetic if tuple(r.features) == (1.0, 1.0)) >= 12
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, sf0001, tmp_path):
+    from cardrisk.__main__ import main
+
+    out = str(tmp_path / "by_state")
+    main(["plans.dashboard.dash_rate_by_state", sf0001, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["state", "total_tx", "fraud_count", "fraud_rate"] and written.count() > 0
+    with pytest.raises(SystemExit):
+        main(["plans.dashboard.no_such_job", sf0001])
