@@ -212,3 +212,17 @@ def test_command_line_runs_a_job_and_writes_parquet(spark, sf0001, tmp_path):
     assert written.columns == ["state", "total_tx", "fraud_count", "fraud_rate"] and written.count() > 0
     with pytest.raises(SystemExit):
         main(["plans.dashboard.no_such_job", sf0001])
+
+
+def test_written_marts_add_up_and_agree_with_views(spark, sf001):
+    wh = warehouse.Warehouse.scratch(spark)
+    warehouse.warehouse_load(spark, sf001, wh).collect()
+    summary = wh.read("dm_fraud_summary").first()
+    merchant = wh.read("dm_merchant_fraud").agg(F.sum("total_transactions"), F.sum("fraud_count")).first()
+    location = wh.read("dm_location_fraud").agg(F.sum("total_transactions")).first()
+    hours = wh.read("dm_time_fraud").agg(F.sum("total_transactions"), F.sum("fraud_count")).first()
+    assert summary.total_transactions == merchant[0] == location[0] == hours[0] == wh.read("fact_transactions").count()
+    assert summary.fraud_count == merchant[1] == hours[1]
+    view = spark.table("vw_fraud_by_merchant").select("merchant_id", F.col("total_transactions").alias("v"))
+    mart = wh.read("dm_merchant_fraud").select("merchant_id", F.col("total_transactions").alias("m"))
+    assert view.join(mart, "merchant_id", "full").filter(~F.col("v").eqNullSafe(F.col("m"))).count() == 0
