@@ -99,12 +99,19 @@ class StreamingStaging:
         All sources share one checkpoint, so the per-number state carries over
         from the training file to the test file.
         """
-        sample = self.spark.read.parquet(table_path(folder, name))
+        path = table_path(folder, name)
+        sample = self.spark.read.parquet(path)
         check_required_columns(sample, RAW_SOURCE_COLUMNS, name)
-        reader = self.spark.readStream.schema(sample.schema).option("pathGlobFilter", f"{name}.parquet")
+        reader = self.spark.readStream.schema(sample.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        lines = reader.parquet(folder).select(
+        if _is_folder(sample, path):
+            # A source delivered as a folder of Parquet files: every file is an arrival.  The
+            # common base path keeps the shared checkpoint's file log valid for every source.
+            stream = reader.option("basePath", folder).parquet(f"{path}/*.parquet")
+        else:
+            stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+        lines = stream.select(
             *RAW_LINE_COLUMNS, F.lit(split).alias("data_split"), F.lit(rank).alias("file_rank")
         )
         typed = parse_lines(lines).withColumn("_seen", F.current_timestamp())
@@ -126,10 +133,10 @@ class StreamingStaging:
         )
         query.awaitTermination()
 
-    def run(self, folder: str, sources=SOURCES) -> None:
+    def run(self, folder: str, sources=SOURCES, max_files_per_trigger: int | None = None) -> None:
         """All sources in order: the training file first, then the test file."""
         for rank, (name, split) in enumerate(sources):
-            self.run_source(folder, name, rank, split)
+            self.run_source(folder, name, rank, split, max_files_per_trigger)
 
     def staging(self) -> DataFrame:
         return self.spark.read.parquet(self.sink).select(*STAGING_COLUMNS)
@@ -138,6 +145,12 @@ class StreamingStaging:
         return self.spark.read.parquet(self.mart).select(*MART_COLUMNS)
 
 
+def _is_folder(sample: DataFrame, path: str) -> bool:
+    """Whether ``path`` names a folder of files (its files are not the path itself)."""
+    name = path.rstrip("/").split("/")[-1]
+    return any(not f.rstrip("/").endswith("/" + name) for f in sample.inputFiles())
+
+
 def hourly_mart(partials: DataFrame) -> DataFrame:
     """Sum the additive hourly partials; rates come from the summed counts."""
     sums = partials.groupBy("hour_start").agg(

@@ -226,3 +226,25 @@ def test_written_marts_add_up_and_agree_with_views(spark, sf001):
     view = spark.table("vw_fraud_by_merchant").select("merchant_id", F.col("total_transactions").alias("v"))
     mart = wh.read("dm_merchant_fraud").select("merchant_id", F.col("total_transactions").alias("m"))
     assert view.join(mart, "merchant_id", "full").filter(~F.col("v").eqNullSafe(F.col("m"))).count() == 0
+
+
+def test_stream_from_folders_of_files_in_several_batches(spark, sf001, tmp_path):
+    # The raw files re-delivered as folders of several Parquet files each, in arrival order.
+    folder = str(tmp_path / "drop")
+    for name in ("tx_train_file", "tx_test_file"):
+        lines = spark.read.parquet(f"{sf001}/{name}.parquet")
+        lines.repartitionByRange(3, "ingested_at").write.parquet(f"{folder}/{name}.parquet")
+    job = ingest.StreamingStaging(spark, str(tmp_path / "stream"))
+    job.run_source(folder, "tx_train_file", 0, "train", max_files_per_trigger=1)
+    job.run(folder, max_files_per_trigger=1)
+    rows = job.staging()
+    expected = run_sql(sf001, staging_sql() + "SELECT count(*) AS n, count(DISTINCT trans_num) AS k FROM staging")
+    assert rows.count() == rows.select("trans_num").distinct().count() == int(expected.iloc[0]["k"])
+    batches = spark.read.parquet(job.sink).select("batch").distinct().count()
+    assert batches >= 4
+
+
+def staging_sql():
+    from cardrisk.plans.staging import STAGING_SQL_CTE
+
+    return STAGING_SQL_CTE
