@@ -81,6 +81,7 @@ def test_approximate_results_within_promised_error(spark, sf001):
 
 
 def test_smote_rows_lie_between_fraud_neighbours(spark):
+    # Feature vectors made up for the test.
     rng = np.random.default_rng(3)
     majority = [(rng.normal(0, 1, 3).tolist(), 0) for _ in range(60)]
     minority = [(rng.normal(2, 1, 3).tolist(), 1) for _ in range(9)]

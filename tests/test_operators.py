@@ -98,6 +98,7 @@ def test_behaviour_features_on_edge_rows(spark):
         "merch_lat double, merch_long double, is_fraud int, split string"
     )
 
+    # Transaction lines made up for the test.
     def line(num, ts, card, merchant, amt=10.0):
         return (num, ts, ts, card, merchant, "c", amt, "A", "B", "F", "s", "x", "NY", "10001", 40.0, -73.0, 100,
                 "j", dt.date(1980, 1, 1), None, 40.1, -73.1, 0, "train")
