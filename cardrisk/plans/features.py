@@ -358,8 +358,24 @@ def card_overlap(lines: DataFrame) -> DataFrame:
     )
 
 
+def expected_split_rows(raw: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Rows each split must hold, from the raw files' line counts alone:
+    floor(share * n) train lines, the rest of the training file valid, every test line test."""
+    n_train = F.count_if(F.col("file_rank") == 0)
+    n_test = F.count_if(F.col("file_rank") == 1)
+    cut = F.floor(F.lit(train_share) * n_train)
+    counts = raw.agg(cut.alias("train"), (n_train - cut).alias("valid"), n_test.alias("test"))
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(s).alias("split"), F.col(s).cast("long").alias("lines")) for s in ("train", "valid", "test")
+    ])).alias("e")).select("e.*")
+
+
 def sanity_checks(features: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per (split, check): passed flag and the number of offending rows."""
+    """One row per (split, check): passed flag and the number of offending rows.
+
+    ``lines`` are the raw lines with ``file_rank``; the rows each split must hold
+    follow from their counts, independently of the feature pipeline.
+    """
     feats = [F.col(c).cast("double") for c in FEATURES]
     bad_value = None
     for c in feats:
@@ -375,7 +391,7 @@ def sanity_checks(features: DataFrame, lines: DataFrame) -> DataFrame:
     distinct_rows = (
         features.select("split", *FEATURES, "is_fraud").distinct().groupBy("split").agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
-    line_counts = lines.groupBy("split").agg(F.count(F.lit(1)).alias("lines"))
+    line_counts = expected_split_rows(lines)
     bounds = per_split.groupBy().pivot("split", ["train", "valid", "test"]).agg(
         F.first("tmin").alias("min"), F.first("tmax").alias("max")
     )
@@ -422,9 +438,8 @@ def split_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows preserved, same columns, no NaN/inf, binary labels, no duplicates, time order."""
-    lines = with_splits(parsed_lines(spark, data_dir))
     features, _ = feature_lines(spark, data_dir)
-    return sanity_checks(features, lines)
+    return sanity_checks(features, raw_lines(spark, data_dir).select("file_rank"))
 
 
 DISTANCE_PERCENTILE_SQL = """
