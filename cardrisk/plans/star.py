@@ -144,7 +144,7 @@ class StarSchema:
     dim_merchant: DataFrame
     dim_location: DataFrame
     dim_time: DataFrame
-    fact: DataFrame
+    fact: DataFrame | None
 
 
 def build_star(staging: DataFrame) -> StarSchema:

@@ -71,12 +71,12 @@ class Warehouse:
             futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
             return {name: f.result() for name, f in futures.items()}
 
-    def star(self) -> StarSchema:
-        """The written staging, dimensions and fact."""
+    def star(self, with_fact: bool = True) -> StarSchema:
+        """The written staging, dimensions and (unless ``with_fact`` is false) fact."""
         return StarSchema(
             self.read(STAGING_TABLE),
             *[self.read(t) for t in DIMENSION_TABLES],
-            self.read(FACT_TABLE),
+            self.read(FACT_TABLE) if with_fact else None,
         )
 
     def record(self, step: str, metrics: dict[str, int]) -> None:
@@ -118,7 +118,7 @@ def load_fact(wh: Warehouse) -> DataFrame:
 
 
 def load_marts(wh: Warehouse) -> dict[str, DataFrame]:
-    star = wh.star()
+    star = wh.star(with_fact=False)
     return wh.write_all({name: build(star) for name, build in MART_BUILDERS.items()})
 
 
@@ -132,12 +132,22 @@ def row_counts(wh: Warehouse, tables: list[str]) -> DataFrame:
 
 
 def run_warehouse_load(wh: Warehouse, data_dir: str) -> DataFrame:
-    """The full reload; returns the row count of every written table."""
+    """The full reload; returns the row count of every written table.
+
+    Marts aggregate staging on natural keys and need only the dimensions, so
+    the fact and the five marts are written as concurrent jobs.
+    """
     load_staging(wh, data_dir)
     load_dimensions(wh)
-    load_fact(wh)
+    star = wh.star(with_fact=False)
+    marts = {name: build(star) for name, build in MART_BUILDERS.items()}
+    with ThreadPoolExecutor(max_workers=1 + len(marts)) as pool:
+        fact = pool.submit(load_fact, wh)
+        written = [pool.submit(wh.write, name, df) for name, df in marts.items()]
+        fact.result()
+        for w in written:
+            w.result()
     publish_views(wh.star())
-    load_marts(wh)
     return row_counts(wh, LOADED_TABLES)
 
 
