@@ -9,10 +9,13 @@ the histogram allows, and the documents take their places by their rank among eq
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,24 +41,13 @@ def cut_into_pieces(
         definition = file.read()  # sent with the task: executors need not have the file
 
     def pieces(batches: Iterator) -> Iterator:
-        import os
-
-        import numpy as np
         import pyarrow as pa
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(definition)
-
-        def encode(words: list[str]) -> Iterator[bytes]:
-            return (np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(words, add_special_tokens=False))
-
-        memory, end, width = WordMemory(encode), end_id.to_bytes(4, "little"), 4 * capacity
+        memory, end, width = _word_ids(definition), end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = memory.join((text.as_py() or "").replace("\n", " ").split(" ")) + end
+                ids = memory.join(_words(text.as_py() or "")) + end
                 rows += [(doc_id, k, at // 4, ids[at : at + width]) for k, at in enumerate(range(0, len(ids), width))]
                 if len(rows) >= 2000:
                     yield _piece_batch(pa, rows)
@@ -67,6 +59,28 @@ def cut_into_pieces(
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
 
 
+@cache
+def _word_ids(definition: str) -> WordMemory:
+    """The ids of words seen by this process; its later tasks go on with them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(definition)
+
+    def encode(words: list[bytes]) -> Iterator[bytes]:
+        texts = [word.decode() for word in words]
+        return (np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False))
+
+    return WordMemory(encode)
+
+
+def _words(text: str) -> list[bytes]:
+    """Words between blanks. The tokenizer ignores case, so A-Z are folded to have fewer
+    different words, unless the text may hold a special token, whose case matters."""
+    data = text.encode().replace(b"\n", b" ")
+    return (data if b"<|" in data else data.lower()).split(b" ")
+
+
 def _piece_batch(pa, rows: list[tuple]):
     doc_id, piece, start, ids = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays(

@@ -14,11 +14,11 @@ class WordMemory(dict):
     when it is reached, the words are forgotten and looked up anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 700_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def join(self, words: list[str]) -> bytes:
+    def join(self, words: list) -> bytes:
         try:
             return b"".join(map(self.__getitem__, words))
         except KeyError:
