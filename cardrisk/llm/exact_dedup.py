@@ -19,6 +19,8 @@ from cardrisk.sources.tables import read_table
 
 #: Bits of the broadcast filter (8 MB); about ten per row keep false suspects rare.
 FILTER_BITS = 1 << 26
+#: Parts into which the rows of one key are split when they meet their group.
+SLICES = 32
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -68,11 +70,13 @@ def mark_duplicates(rows: DataFrame, key: Column, rank: Column, filter_bits: int
     single = tested.where("not suspect").select(
         "row", "key", F.col("rank").alias("keep_rank"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
-    suspects = tested.where("suspect")
+    # One text may make up a third of all rows, so its rows meet their group in several slices.
+    suspects = tested.where("suspect").withColumn("slice", F.pmod(F.xxhash64("tag"), F.lit(SLICES)))
     groups = suspects.groupBy("key").agg(
         F.max(F.struct("rank", "tag")).alias("best"), F.count(F.lit(1)).alias("group_size")
     )
-    grouped = suspects.join(groups, "key").select(
+    groups = groups.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)).cast("array<bigint>")))
+    grouped = suspects.join(groups, ["key", "slice"]).select(
         "row", "key", F.col("best.rank").alias("keep_rank"), "group_size", (F.col("tag") == F.col("best.tag")).alias("kept")
     )
     return single.unionByName(grouped)

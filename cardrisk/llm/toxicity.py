@@ -1,14 +1,15 @@
 """Toxicity scores from averaged subword embeddings.
 
 A word is the average of its character n-gram vectors, so a misspelt insult lies close to
-the right spelling. Words are averaged over short passages, a linear softmax judges each
-passage, and a document is as toxic as its worst passage. Vectors and softmax are trained
-together on labels of whole documents.
+the right spelling. A document is the average of its different words, scaled by the root of
+their number so that long texts keep their evidence, and a linear softmax judges it. Vectors
+and softmax are trained together on labels of whole documents.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -25,7 +26,6 @@ from cardrisk.sources.tables import read_table
 BUCKETS = 1 << 18
 #: Marks around a word that don't belong to it.
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-PASSAGE_WORDS = 12
 #: Labelled documents that the model is fitted on, at most; their whole texts are used.
 TRAINING_ROWS = 5000
 THRESHOLD = 0.3
@@ -41,9 +41,11 @@ def word_grams(word: str) -> list[int]:
 @dataclass
 class ToxicityModel:
     gram_scores: np.ndarray  # each n-gram vector's share in the softmax's log-odds
-    bias: float
+    slope: float = 1.0
+    bias: float = 0.0
 
     def memory(self) -> WordMemory:
+        """Scores of words seen before."""
         scores = self.gram_scores.tolist()
 
         def encode(words: list[str]) -> Iterator[bytes]:
@@ -54,64 +56,114 @@ class ToxicityModel:
         return WordMemory(encode)
 
     def score(self, text: str | None, memory: WordMemory) -> float:
-        """Probability of the worst passage; a text without words has the prior's."""
-        words = np.frombuffer(memory.join((text or "").lower().split()), "f4")
-        worst = np.add.reduceat(words, np.arange(0, len(words), PASSAGE_WORDS)).max() / PASSAGE_WORDS if len(words) else 0.0
-        return float(1 / (1 + np.exp(-np.clip(worst + self.bias, -50, 50))))
-
-
-def fit_toxicity_model(texts: list[str], toxic: list[int], width: int = 8, rounds: int = 120, rate: float = 0.3, seed: int = 7) -> ToxicityModel:
-    """Train n-gram vectors and softmax jointly by full-batch AdaGrad."""
-    codes: dict[str, int] = {}
-    words, passages, documents, labels = [], [], [], []
-    for text, label in zip(texts, toxic, strict=True):
-        own = [codes.setdefault(word, len(codes)) for word in text.lower().split()]
-        if own:
-            documents.append(len(passages))
-            passages += range(len(words), len(words) + len(own), PASSAGE_WORDS)
-            words += own
-            labels.append(label)
-    if not labels:
-        return ToxicityModel(np.zeros(BUCKETS, "f4"), 0.0)
-    grams = [word_grams(word) for word in codes]
-    gram_count = np.array([len(x) for x in grams])
-    gram_start = np.concatenate([[0], np.cumsum(gram_count)])
-    gram = np.concatenate([np.array(x, "i4") for x in grams])
-    words, passages, documents = np.array(words), np.array([*passages, len(words)]), np.array([*documents, len(passages)])
-    target = np.array(labels, "f8")
+        """Probability of label 1; a text without words has the one of no evidence."""
+        words = np.sort(np.frombuffer(memory.join(document_words(text)), "f4"))
+        evidence = words.sum(dtype="f8") / max(1, len(words)) ** 0.5
+        return float(_sigmoid(self.slope * evidence + self.bias))
+
+
+def document_words(text: str | None) -> list[str]:
+    return list({EDGES.sub("", word) for word in (text or "").lower().split()})
+
+
+def _sigmoid(x):
+    return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every span, one after the other."""
+    return np.repeat(starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
+
+
+class _Bags:
+    """Documents as bags of words, and words as bags of n-grams, in flat arrays."""
+
+    def __init__(self, documents: list[list[str]]):
+        codes: dict[str, int] = {}
+        self.words = np.array([codes.setdefault(word, len(codes)) for words in documents for word in words])
+        self.sizes = np.array([len(words) for words in documents])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        grams = [word_grams(word) for word in codes]
+        self.gram_sizes = np.array([len(x) for x in grams])
+        self.gram_starts = np.cumsum(self.gram_sizes) - self.gram_sizes
+        self.grams = np.concatenate([np.array(x) for x in grams])
+
+    def evidence(self, gram_scores: np.ndarray) -> np.ndarray:
+        by_word = np.add.reduceat(gram_scores[self.grams], self.gram_starts) / self.gram_sizes
+        return np.add.reduceat(by_word[self.words], self.starts) / self.sizes**0.5
+
+    def gradient(self, error: np.ndarray) -> np.ndarray:
+        """By n-gram, from the error of each document."""
+        by_word = np.bincount(self.words, np.repeat(error / self.sizes**0.5, self.sizes), len(self.gram_sizes))
+        return np.bincount(self.grams, np.repeat(by_word / self.gram_sizes, self.gram_sizes), BUCKETS).astype("f4")
+
+    def log_odds(self, target: np.ndarray, least_z: float = 3.0) -> np.ndarray:
+        """Log-odds of toxic documents by n-gram; 0 where chance may explain them."""
+        sizes = self.gram_sizes[self.words]
+        gram = self.grams[_spans(self.gram_starts[self.words], sizes)]
+        document = np.repeat(np.repeat(np.arange(len(self.sizes)), self.sizes), sizes)
+        document, gram = np.divmod(np.unique(document * BUCKETS + gram), BUCKETS)
+        toxic = np.bincount(gram, target[document], BUCKETS) + 0.5
+        clean = np.bincount(gram, 1 - target[document], BUCKETS) + 0.5
+        odds = np.log(toxic / clean) - np.log((target.sum() + 1) / (len(target) - target.sum() + 1))
+        return np.where(np.abs(odds) >= least_z * np.sqrt(1 / toxic + 1 / clean), odds, 0)
+
+
+def fit_toxicity_model(
+    texts: list[str], toxic: list[int], width: int = 8, rounds: int = 60, rate: float = 0.1, shrink: float = 2e-5, seed: int = 7
+) -> ToxicityModel:
+    """Train n-gram vectors and softmax jointly; every fifth document only calibrates the result.
+
+    Words of fewer than five documents are left out, as they would be learned by heart. The
+    vectors start along the n-grams' log-odds.
+    """
+    documents = [document_words(text) for text in texts]
+    target = np.array(toxic, "f8")
+    aside = np.arange(len(documents)) % 5 == 4
+    counts = Counter(word for words, out in zip(documents, aside, strict=True) if not out for word in words)
+    learned = [[w for w in words if counts[w] >= 5] or [""] for words, out in zip(documents, aside, strict=True) if not out]
+    if not learned or not 0 < target[~aside].sum() < (~aside).sum():
+        return ToxicityModel(np.zeros(BUCKETS, "f4"), bias=float(10 * target.mean() - 5) if len(target) else 0.0)
+    bags, goal = _Bags(learned), target[~aside]
 
     random = np.random.default_rng(seed)
-    vectors = random.normal(0, 0.1, (BUCKETS, width)).astype("f4")
-    softmax = np.array([[-1.0], [1.0]], "f4") * random.normal(0, 1, width).astype("f4")  # clean, toxic
-    bias = 0.0
-    vector_squares, softmax_squares, bias_squares = np.full((BUCKETS, width), 1e-8, "f4"), 1e-8, 1e-8
-    for turn in range(rounds):
+    toxic_weights = random.normal(0, 0.5, width).astype("f4")
+    softmax = np.stack([-toxic_weights, toxic_weights])
+    direction = softmax[1] - softmax[0]
+    vectors = random.normal(0, 0.01, (BUCKETS, width)) + 3 * bags.log_odds(goal)[:, None] * direction / (direction @ direction)
+    vectors, bias = vectors.astype("f4"), -2.0
+    vector_squares, softmax_squares, bias_squares = np.full((BUCKETS, width), 1e-10, "f4"), 1e-8, 1e-8
+    for _ in range(rounds):
         direction = softmax[1] - softmax[0]
-        word_score = np.add.reduceat((vectors @ direction)[gram], gram_start[:-1]) / gram_count
-        passage_score = np.add.reduceat(word_score[words], passages[:-1]) / PASSAGE_WORDS
-        worst = np.maximum.reduceat(passage_score, documents[:-1])
-        is_worst = passage_score == np.repeat(worst, np.diff(documents))
-        chosen = np.maximum.reduceat(np.where(is_worst, np.arange(len(passage_score)), -1), documents[:-1])
-        error = 1 / (1 + np.exp(-np.clip(worst + bias, -50, 50))) - target
-        error /= len(error)
-
-        lengths = passages[chosen + 1] - passages[chosen]
-        inside = np.repeat(passages[chosen] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
-        by_word = np.bincount(words[inside], np.repeat(error, lengths) / PASSAGE_WORDS, len(gram_count)) / gram_count
-        touched = np.flatnonzero(by_word)
-        spread = gram_count[touched]
-        at = np.repeat(gram_start[touched] - np.concatenate([[0], np.cumsum(spread)[:-1]]), spread) + np.arange(spread.sum())
-        by_gram = np.bincount(gram[at], np.repeat(by_word[touched], spread), BUCKETS).astype("f4")
-
-        softmax_gradient = by_gram @ vectors
-        vector_gradient = by_gram[:, None] * direction
+        error = (_sigmoid(bags.evidence(vectors @ direction) + bias) - goal) / len(goal)
+        by_gram = bags.gradient(error)
+        softmax_gradient = np.outer([-1, 1], by_gram @ vectors)
+        vector_gradient = by_gram[:, None] * direction + np.float32(shrink) * vectors
         vector_squares += vector_gradient**2
-        vectors -= rate * vector_gradient / np.sqrt(vector_squares)
-        softmax_squares += softmax_gradient @ softmax_gradient
-        softmax += 0.1 * rate * np.array([[1.0], [-1.0]], "f4") * softmax_gradient / np.sqrt(softmax_squares)
+        vectors -= np.float32(rate) * vector_gradient / np.sqrt(vector_squares)
+        softmax_squares += (softmax_gradient**2).sum()
+        softmax -= 0.1 * rate * softmax_gradient / softmax_squares**0.5
         bias_squares += error.sum() ** 2
-        bias -= rate * error.sum() / np.sqrt(bias_squares)
-    return ToxicityModel((vectors @ (softmax[1] - softmax[0])).astype("f4"), float(bias))
+        bias -= rate * error.sum() / bias_squares**0.5
+    model = ToxicityModel((vectors @ (softmax[1] - softmax[0])).astype("f4"), bias=bias)
+    if 0 < target[aside].sum() < aside.sum():
+        memory = model.memory()
+        scores = [model.score(text, memory) for text, out in zip(texts, aside, strict=True) if out]
+        odds = np.log(np.clip(scores, 1e-12, 1 - 1e-12)) - np.log1p(-np.clip(scores, 1e-12, 1 - 1e-12))
+        slope, shift = _calibrate(odds, target[aside])
+        model.slope, model.bias = slope, slope * bias + shift
+    return model
+
+
+def _calibrate(odds: np.ndarray, target: np.ndarray) -> tuple[float, float]:
+    """Slope and shift that make the log-odds honest on documents not learned from."""
+    x = np.stack([odds, np.ones_like(odds)])
+    found = np.array([1.0, 0.0])
+    for _ in range(30):
+        chance = _sigmoid(found @ x)
+        hessian = (x * chance * (1 - chance)) @ x.T + 0.1 * np.eye(2)
+        found -= np.linalg.solve(hessian, x @ (chance - target) + 0.1 * (found - [1, 0]))
+    return max(float(found[0]), 0.05), float(found[1])
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -131,7 +183,7 @@ def add_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float =
     """Score every whole ``text``.
 
     Returns ``row`` (all input columns, whatever their names), ``score`` and ``predicted``.
-    Null and empty texts get the score of a passage without words.
+    Null and empty texts get the score of a text without words.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)  # one number per bucket, whatever the corpus
 

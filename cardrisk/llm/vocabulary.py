@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 
 class WordMemory(dict):
@@ -11,10 +12,11 @@ class WordMemory(dict):
 
     Tokenizers that never join text across a blank give the same ids word by word as
     for the whole text, and most words of a corpus repeat. ``limit`` bounds the memory:
-    when it is reached, the words are forgotten and looked up anew.
+    when it is reached, the later half of the words is forgotten. The frequent ones were
+    met first and stay.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 700_000):
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 350_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
@@ -23,7 +25,9 @@ class WordMemory(dict):
             return b"".join(map(self.__getitem__, words))
         except KeyError:
             if len(self) > self.limit:
+                frequent = list(islice(self.items(), self.limit // 2))
                 self.clear()
+                self.update(frequent)
             missing = [word for word in set(words) if word not in self]
             self.update(zip(missing, self.encode(missing), strict=True))
             return b"".join(map(self.__getitem__, words))
