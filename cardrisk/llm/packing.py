@@ -10,12 +10,12 @@ the histogram allows, and the documents take their places by their rank among eq
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,6 +26,15 @@ from cardrisk.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+#: Words of Latin and Cyrillic letters and of marks, other than the apostrophe and those of
+#: special tokens, fall into letters and marks before the merges. All else goes through the
+#: whole tokenizer, which takes three times as long.
+LETTERS, MARKS = "a-zß-öø-ɏа-џ", r"!-&(-/:;=-@\[-`{}~"
+PLAIN, PARTS = re.compile(f"[{LETTERS}{MARKS}]+"), re.compile(f"[{LETTERS}]+|[{MARKS}]+")
+#: Byte-level vocabularies write each byte as a character: printable ones as themselves, the
+#: others as those from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
 
 
 def cut_into_pieces(
@@ -65,11 +74,23 @@ def _word_ids(definition: str) -> WordMemory:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_str(definition)
+    model, packed = tokenizer.model, [n.to_bytes(4, "little") for n in range(tokenizer.get_vocab_size())]
+
+    @lru_cache(maxsize=100_000)
+    def part_ids(part: str) -> bytes:
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([packed[token.id] for token in model.tokenize(part)])
 
     def encode(words: list[bytes]) -> Iterator[bytes]:
-        texts = [word.decode() for word in words]
-        return (np.array(x.ids, "<u4").tobytes() for x in model.encode_batch_fast(texts, add_special_tokens=False))
+        for word in words:
+            text = word.decode()
+            folded = text.lower()
+            if PLAIN.fullmatch(folded):
+                yield b"".join(map(part_ids, PARTS.findall(folded)))
+            else:
+                yield b"".join([packed[n] for n in tokenizer.encode(text, add_special_tokens=False).ids])
 
     return WordMemory(encode)
 

@@ -16,7 +16,7 @@ class WordMemory(dict):
     met first and stay.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 350_000):
+    def __init__(self, encode: Callable[[list], Iterable[bytes]], limit: int = 500_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 

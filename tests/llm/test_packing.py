@@ -59,7 +59,7 @@ def test_documents_are_packed_tightly(spark, sf0001, odd, table):
 
 
 def test_unusual_blanks_and_special_strings_encode_as_in_the_whole_text(spark):
-    texts = ["a\tb\x1cc\x85d　e f", "I'm  it's\r\n<|endoftext|> x", " \n ", "é ̈x", "ΣΑΣ Σ"]
+    texts = ["a\tb\x1cc\x85d　e f", "I'm  it's\r\n<|endoftext|> x", " \n ", "é ̈x", "ΣΑΣ Σ", "Été, ÉTÉ! İX ½x x² Ж<|b> а́ Kelvin K ǅ", "<|endoftext|><|ENDOFTEXT|> a<b|c"]
     rows = cut_into_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for row in rows:
