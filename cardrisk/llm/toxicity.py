@@ -9,6 +9,7 @@ and softmax are trained together on labels of whole documents.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ BUCKETS = 1 << 18
 #: Marks around a word that don't belong to it.
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 #: Labelled documents that the model is fitted on, at most; their whole texts are used.
-TRAINING_ROWS = 5000
+TRAINING_ROWS = 4000
 THRESHOLD = 0.3
 
 
@@ -63,7 +64,7 @@ class ToxicityModel:
 
 
 def document_words(text: str | None) -> list[str]:
-    return list({EDGES.sub("", word) for word in (text or "").lower().split()})
+    return list({sys.intern(EDGES.sub("", word)) for word in (text or "").lower().split()})
 
 
 def _sigmoid(x):
@@ -99,12 +100,11 @@ class _Bags:
 
     def log_odds(self, target: np.ndarray, least_z: float = 3.0) -> np.ndarray:
         """Log-odds of toxic documents by n-gram; 0 where chance may explain them."""
-        sizes = self.gram_sizes[self.words]
-        gram = self.grams[_spans(self.gram_starts[self.words], sizes)]
-        document = np.repeat(np.repeat(np.arange(len(self.sizes)), self.sizes), sizes)
-        document, gram = np.divmod(np.unique(document * BUCKETS + gram), BUCKETS)
-        toxic = np.bincount(gram, target[document], BUCKETS) + 0.5
-        clean = np.bincount(gram, 1 - target[document], BUCKETS) + 0.5
+        toxic, clean = np.full(BUCKETS, 0.5), np.full(BUCKETS, 0.5)
+        for document, (start, size) in enumerate(zip(self.starts, self.sizes, strict=True)):
+            words = self.words[start : start + size]
+            found = np.unique(self.grams[_spans(self.gram_starts[words], self.gram_sizes[words])])
+            (toxic if target[document] else clean)[found] += 1
         odds = np.log(toxic / clean) - np.log((target.sum() + 1) / (len(target) - target.sum() + 1))
         return np.where(np.abs(odds) >= least_z * np.sqrt(1 / toxic + 1 / clean), odds, 0)
 
