@@ -47,11 +47,12 @@ def mark_duplicates(rows: DataFrame, key: Column, rank: Column, filter_bits: int
 
     Returns ``row`` (all input columns, whatever their names), ``key``, ``keep_rank``,
     ``group_size`` and ``kept``. Rows equal in key and rank: exactly one of them stays. Null
-    ranks lose to all others. ``rows`` is read several times and must come from a stable
-    source, such as a written table.
+    ranks lose to all others.
     """
-    tagged = rows.select(
-        F.struct("*").alias("row"), key.alias("key"), rank.alias("rank"), F.monotonically_increasing_id().alias("tag")
+    # Written, because row numbers may change when lost rows are read anew.
+    tagged = materialize(
+        rows.select(F.struct("*").alias("row"), key.alias("key"), rank.alias("rank"), F.monotonically_increasing_id().alias("tag")),
+        "keyed-rows",
     )
     spots = [F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(filter_bits)) + 1 for seed in (1, 2)]
     again = (
@@ -84,8 +85,7 @@ def mark_duplicates(rows: DataFrame, key: Column, rank: Column, filter_bits: int
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the copy that stays, the size of its group of equal texts, and the text's digest."""
-    documents = read_table(spark, data_dir, "documents")
-    digests = materialize(documents.select("doc_id", text_digest(F.col("text")).alias("text_sha256")), "text-digests")
+    digests = read_table(spark, data_dir, "documents").select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
     return mark_duplicates(digests, F.col("text_sha256"), F.col("doc_id")).select(
         "row.doc_id", F.col("keep_rank").alias("keep_id"), "group_size", "kept", F.col("key").alias("text_sha256")
     )

@@ -2,7 +2,7 @@
 
 1. Texts with the same n-grams form a class, and one text stands for it.
 2. A text more than a tenth of whose n-grams occur in no other class cannot reach a
-   similarity of 0.9 with any. A fixed share of the n-grams proves that for most texts.
+   similarity of 0.9 with any. A sample of the n-grams proves that for most texts.
 3. For the rest, n-grams are ordered from rare to frequent. Two similar texts share one
    in their prefixes, so texts linked by prefix n-grams form the groups in which to look.
 4. Within a group, each text gets a longer prefix if that is estimated to cost less: a
@@ -28,9 +28,6 @@ from cardrisk.llm.vocabulary import WordMemory
 from cardrisk.session import materialize
 from cardrisk.sources.tables import read_table
 
-#: One in so many n-grams serves to rule out texts without partners; the share must exceed
-#: the tenth that similar texts may lack.
-SAMPLED = 6
 #: Texts that one task joins; larger groups are joined block against block.
 GROUP_TEXTS = 2048
 #: Longest extension of a prefix.
@@ -123,7 +120,15 @@ class GroupJoin:
         return np.array([self._root(text) for text in range(len(self.parents))])
 
 
-def _summaries(documents: DataFrame, size: int) -> DataFrame:
+def _sampling(percent: int) -> int:
+    """One in so many n-grams serves to rule out texts without partners.
+
+    The share exceeds, by more than half, what similar texts may lack.
+    """
+    return max(1, 100 // (16 * (100 - percent) // 10 or 1))
+
+
+def _summaries(documents: DataFrame, size: int, sampling: int) -> DataFrame:
     """Per text the number of its n-grams, a 128-bit digest of them, and the sampled ones."""
 
     @F.pandas_udf("n_shingles long, digest_1 long, digest_2 long, sampled array<long>")
@@ -133,7 +138,7 @@ def _summaries(documents: DataFrame, size: int) -> DataFrame:
             for text in texts:
                 found = shingles(text, size)
                 digest = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), "<i8")
-                rows.append((len(found), digest[0], digest[1], found[found % SAMPLED == 0]))
+                rows.append((len(found), digest[0], digest[1], found[found % sampling == 0]))
             yield pd.DataFrame(rows, columns=["n_shingles", "digest_1", "digest_2", "sampled"])
 
     return documents.select("doc_id", summarise("text").alias("found")).select("doc_id", "found.*")
@@ -197,9 +202,9 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
 
     ``documents`` has ``doc_id`` and ``text``; other columns are left out. Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id reachable by links. Texts without words
-    are linked with nothing. ``percent`` must be above 100 - 100 / SAMPLED.
+    are linked with nothing.
     """
-    summaries = materialize(_summaries(documents.select(F.col("doc_id").cast("long"), "text"), size), "summaries")
+    summaries = materialize(_summaries(documents.select(F.col("doc_id").cast("long"), "text"), size, _sampling(percent)), "summaries")
     digest = ["digest_1", "digest_2"]
     classes = materialize(
         summaries.where("n_shingles > 0").groupBy(*digest, "n_shingles").agg(F.min("doc_id").alias("id")), "classes"
