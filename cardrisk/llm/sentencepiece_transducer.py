@@ -30,6 +30,8 @@ from cardrisk.sources.tables import read_table
 BLANK = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+PART = re.compile(rf"\n|{BLANK}*[{LATIN}]+|{BLANK}*[^{LATIN}{BLANK}\n]+|{BLANK}+")
 #: How much worse than the worst piece an uncovered character is in unigram models.
 UNKNOWN_PENALTY = 10.0
 
@@ -52,6 +54,7 @@ class PieceTransducer:
         self.scores = {piece.piece: piece.score for piece in model.pieces if piece.piece in self.ids}
         self.bytes = {int(piece.piece[3:5], 16): n for n, piece in enumerate(model.pieces) if piece.type == BYTE}
         self.unknown = next(n for n, piece in enumerate(model.pieces) if piece.type == UNKNOWN)
+        self.beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece))}
         self.longest = max(map(len, self.ids), default=1)
         self.unknown_cost = UNKNOWN_PENALTY - min(self.scores.values(), default=0)
         self.follows = lru_cache(maxsize=300_000)(self._follows)
@@ -60,10 +63,9 @@ class PieceTransducer:
             else " ⁇ ".encode() if piece.type == UNKNOWN else piece.piece.replace(BLANK, " ").encode()
             for piece in model.pieces
         ]
-        # No path crosses from a character to a blank, or a line end, if no piece does: the
-        # text then falls apart into words whose shortest paths are independent.
-        inner = any(BLANK in piece.lstrip(BLANK) or "\n" in piece for piece in self.ids)
-        self.word = re.compile(r".+" if inner else rf"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+", re.DOTALL)
+        # Text falls into letters and other characters, each with the blanks before it, if no
+        # piece goes beyond such a part. The shortest paths of the parts are independent.
+        self.word = PART if all(map(PART.fullmatch, self.ids)) else re.compile(r".+", re.DOTALL)
         self.memory = WordMemory(lambda words: (np.array(self.shortest_path(word), "<i4").tobytes() for word in words))
 
     def _merged(self, text: str) -> list[str]:
@@ -97,8 +99,10 @@ class PieceTransducer:
             settled.add((at, last))
             for end in range(at + 1, min(len(text), at + self.longest) + 1):
                 piece = text[at:end]
-                if piece not in self.ids and end > at + 1:
-                    continue
+                if end > at + 1 and piece not in self.ids:
+                    if piece in self.beginnings:
+                        continue
+                    break
                 if not self.merges:
                     own = -self.scores[piece] if piece in self.ids else self.unknown_cost
                     heappush(waiting, (cost + own, -end, "", (path, piece)))
