@@ -10,6 +10,9 @@ card holding a tenth of all rows is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -376,49 +379,45 @@ def sanity_checks(features: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` are the raw lines with ``file_rank``; the rows each split must hold
     follow from their counts, independently of the feature pipeline.
     """
-    feats = [F.col(c).cast("double") for c in FEATURES]
-    bad_value = None
-    for c in feats:
-        term = F.isnan(c) | (F.abs(c) == F.lit(float("inf")))
-        bad_value = term if bad_value is None else bad_value | term
+    unusable = [
+        F.col(c).isNull() | F.isnan(F.col(c).cast("double")) | (F.abs(F.col(c).cast("double")) == F.lit(float("inf")))
+        for c in FEATURES if c in features.columns
+    ]
     per_split = features.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(bad_value, F.lit(False))).alias("nan_inf"),
+        F.count_if(reduce(or_, unusable)).alias("unusable"),
         F.count_if(~F.coalesce(F.col("is_fraud").isin(0, 1), F.lit(False))).alias("bad_label"),
-        F.min("trans_time").alias("tmin"),
-        F.max("trans_time").alias("tmax"),
-    )
-    distinct_rows = (
-        features.select("split", *FEATURES, "is_fraud").distinct().groupBy("split").agg(F.count(F.lit(1)).alias("distinct_rows"))
+        F.max("trans_time").alias("latest"),
     )
-    line_counts = expected_split_rows(lines)
-    bounds = per_split.groupBy().pivot("split", ["train", "valid", "test"]).agg(
-        F.first("tmin").alias("min"), F.first("tmax").alias("max")
+    present = [c for c in FEATURES if c in features.columns]
+    distinct_rows = features.select("split", *present).distinct().groupBy("split").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    latest = per_split.groupBy().pivot("split", ["train", "valid"]).agg(F.first("latest"))
+    before = F.when(F.col("split") == "valid", latest.select("train").scalar()).when(
+        F.col("split") == "test", latest.select("valid").scalar()
     )
-    train_max = bounds.select("train_max").scalar()
-    valid_min = bounds.select("valid_min").scalar()
-    # Rows out of order: train after the first valid time, valid before the last train
-    # time, test before the first valid time.
-    late = features.groupBy("split").agg(
-        F.count_if(
-            ((F.col("split") == "train") & (F.col("trans_time") > valid_min))
-            | ((F.col("split") == "valid") & (F.col("trans_time") < train_max))
-            | ((F.col("split") == "test") & (F.col("trans_time") < valid_min))
-        ).alias("out_of_order")
-    )
-    joined = per_split.join(distinct_rows, "split").join(line_counts, "split", "full").join(late, "split", "left")
-    rows = F.coalesce(F.col("rows"), F.lit(0))
+    early = features.groupBy("split").agg(F.count_if(F.col("trans_time") < before).alias("early"))
+    joined = per_split.join(distinct_rows, "split").join(early, "split").join(expected_split_rows(lines), "split", "full")
+    rows, none = F.coalesce(F.col("rows"), F.lit(0)), F.lit(0).cast("long")
+
+    def check(name: str, bad_count: Column, passed: Column | None = None) -> Column:
+        bad_count = F.coalesce(bad_count, none).cast("long")
+        passed = bad_count == 0 if passed is None else passed
+        return F.struct(F.lit(name).alias("check"), passed.alias("passed"), bad_count.alias("bad_count"))
+
     checks = F.array(
-        F.struct(F.lit("rows_preserved").alias("check"), F.abs(rows - F.col("lines")).alias("bad_count")),
-        F.struct(F.lit("same_columns").alias("check"), F.lit(0).cast("long").alias("bad_count")),
-        F.struct(F.lit("no_nan_inf").alias("check"), F.col("nan_inf").alias("bad_count")),
-        F.struct(F.lit("label_binary").alias("check"), F.col("bad_label").alias("bad_count")),
-        F.struct(F.lit("no_duplicate_rows").alias("check"), (rows - F.col("distinct_rows")).alias("bad_count")),
-        F.struct(F.lit("time_order").alias("check"), F.coalesce(F.col("out_of_order"), F.lit(0)).alias("bad_count")),
-    )
-    return joined.select("split", F.explode(checks).alias("c")).select(
-        "split", "c.check", (F.col("c.bad_count") == 0).alias("passed"), F.col("c.bad_count").cast("long").alias("bad_count")
+        check("rows_preserved", F.abs(rows - F.col("lines"))),
+        check("same_columns", none, F.lit(has_model_columns(features))),
+        check("no_nan_inf", F.col("unusable")),
+        check("label_binary", F.col("bad_label")),
+        check("no_duplicate_rows", rows - F.col("distinct_rows")),
+        check("time_order", F.col("early")),
     )
+    return joined.select("split", F.explode(checks).alias("c")).select("split", "c.*")
+
+
+def has_model_columns(features: DataFrame) -> bool:
+    """Whether the table has exactly the model's features besides its keys and label."""
+    return sorted(set(features.columns) - {"split", "trans_time", "is_fraud"}) == sorted(FEATURES)
 
 
 def distance_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +438,7 @@ def split_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows preserved, same columns, no NaN/inf, binary labels, no duplicates, time order."""
     features, _ = feature_lines(spark, data_dir)
+    features = features.select("trans_time", *model_matrix(features).columns)
     return sanity_checks(features, raw_lines(spark, data_dir).select("file_rank"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.plans.star import StarSchema, star_schema
+from cardrisk.plans.star import StarSchema
 from cardrisk.plans.views import fraud_count, half_up_div, keyed_rows, mean_2dp, rate_pct, sql_half_up, sql_mean, sql_rate
 
 MART_NAMES = [
@@ -152,31 +152,6 @@ MART_BUILDERS = {
 }
 
 
-def dm_merchant_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchant mart: totals, fraud amounts, amount range, distinct cardholders and hours."""
-    return merchant_mart(star_schema(spark, data_dir))
-
-
-def dm_location_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location mart: totals, fraud amounts, distinct cardholders and merchants, population ratio."""
-    return location_mart(star_schema(spark, data_dir))
-
-
-def dm_customer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer risk mart: spend, fraud, distinct merchants, places, hours, mean hour."""
-    return customer_risk_mart(star_schema(spark, data_dir))
-
-
-def dm_time_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour mart with calendar attributes: totals, fraud and distinct counts."""
-    return time_mart(star_schema(spark, data_dir))
-
-
-def dm_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary mart: one row labelled All over every fact row."""
-    return summary_mart(star_schema(spark, data_dir))
-
-
 # DuckDB statements of the marts (after STAGING_SQL_CTE + STAR_SQL_CTE), test oracles.
 _COMMON_SQL = f"""
        count(*) AS total_transactions, count(*) FILTER (WHERE f.is_fraud = 1) AS fraud_count,

@@ -21,7 +21,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -50,7 +52,7 @@ from cardrisk.plans.resampling import oversample
 from cardrisk.plans.staging import staging_frame
 from cardrisk.plans.views import fraud_by_customer_from_fact
 from cardrisk.plans.warehouse import FACT_TABLE, STAGING_TABLE, Warehouse, load_dimensions, load_fact, load_staging
-from cardrisk.session import materialize, work_dir
+from cardrisk.session import materialize, standard_dir, work_dir
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns
 from cardrisk.sources.tables import read_table
 
@@ -58,6 +60,8 @@ MODELS = ["LogisticRegression", "DecisionTree", "Bayesian_GaussianNB", "ANN_MLP"
 VARIANTS = ["imbalanced", "balanced_smote"]
 SCALED = "scaled"
 ROTATED = "rotated"
+#: Training iterations of the neural model, the same for every variant.
+NEURAL_ITERATIONS = 200
 
 
 def scaler_stage(scaler: ScalerModel) -> SQLTransformer:
@@ -80,7 +84,7 @@ def head_stages(scaler: ScalerModel) -> list:
     ]
 
 
-def classifier_stages(model: str, variant: str, width: int, seed: int = 7) -> list:
+def classifier_stages(model: str, variant: str, width: int, seed: int = 7, iterations: int = NEURAL_ITERATIONS) -> list:
     weight = {"weightCol": "weight"} if variant == "balanced_smote" else {}
     if model == "LogisticRegression":
         return [LogisticRegression(featuresCol=SCALED, labelCol="label", maxIter=300, **weight)]
@@ -90,7 +94,6 @@ def classifier_stages(model: str, variant: str, width: int, seed: int = 7) -> li
     if model == "Bayesian_GaussianNB":
         return [rotate, NaiveBayes(featuresCol=ROTATED, labelCol="label", modelType="gaussian")]
     if model == "ANN_MLP":
-        iterations = 200 if variant == "imbalanced" else 40
         return [rotate, MultilayerPerceptronClassifier(
             featuresCol=ROTATED, labelCol="label", layers=[width, 64, 32, 2], maxIter=iterations, seed=seed
         )]
@@ -138,6 +141,18 @@ def training_set(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return TrainingSet(matrix, scaler, root)
 
 
+def stored_models(spark: SparkSession, data_dir: str, variant: str, models: list[str]) -> str:
+    """Folder of the stored pipelines and statistics; trains only if one of them is missing."""
+    root = standard_dir(spark, "models", data_dir)
+    try:
+        spark.read.parquet(f"{root}/merchant_stats")
+        for model in models:
+            load_pipeline(root, variant, model)
+    except (AnalysisException, Py4JJavaError):
+        fit_all(spark, data_dir, root, [variant], models)
+    return root
+
+
 def fit_pipeline(ts: TrainingSet, variant: str, model: str, rows: DataFrame | None = None) -> PipelineModel:
     """Fit one (variant, model) pipeline, store it under variant__model and return it."""
     own = rows is None
@@ -254,11 +269,7 @@ def batch_score_period(
     """Score the staged transactions of a year (or month) with a stored pipeline."""
     for name in (TRAIN_FILE, TEST_FILE):
         check_required_columns(read_table(spark, data_dir, name), SCORING_REQUIRED_COLUMNS, name)
-    root = model_root
-    if root is None:
-        ts = training_set(spark, data_dir)
-        fit_pipeline(ts, variant, model)
-        root = ts.root
+    root = model_root or stored_models(spark, data_dir, variant, [model])
     rows = period_transactions(staging_frame(spark, data_dir), year, month)
     return score_rows(rows, root, variant, model, threshold)
 
@@ -299,7 +310,7 @@ def what_if_features(cases: DataFrame) -> DataFrame:
     return cases.select(
         "case_id", "requested_model", "threshold", *WHAT_IF_INPUTS,
         amount_log("amt").alias("amt_log"),
-        weekend_flag("dayofweek").alias("is_weekend"),
+        F.coalesce(weekend_flag("dayofweek").cast("int"), F.lit(0)).alias("is_weekend"),
         haversine_km("lat", "long", "merch_lat", "merch_long").alias("distance_km"),
     ).withColumn("amt_x_distance", F.col("amt") * F.col("distance_km"))
 
@@ -327,10 +338,7 @@ def score_what_if(cases: DataFrame, root: str, variant: str = "imbalanced", mode
 
 def what_if_scoring(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Score each what-if request with the requested model, or all four models."""
-    root = model_root
-    if root is None:
-        ts, _ = fit_all(spark, data_dir, variants=["imbalanced"])
-        root = ts.root
+    root = model_root or stored_models(spark, data_dir, "imbalanced", MODELS)
     return score_what_if(read_table(spark, data_dir, "what_if_cases"), root)
 
 
@@ -359,10 +367,9 @@ def fraud_probability_backfill(
     load_staging(wh, data_dir)
     load_dimensions(wh)
     load_fact(wh)
-    ts = training_set(spark, data_dir)
-    fit_pipeline(ts, variant, model)
+    root = stored_models(spark, data_dir, variant, [model])
     staged = wh.read(STAGING_TABLE).drop("created_date")
-    scores = score_rows(staged, ts.root, variant, model, 0.5).select("trans_num", "pred_prob")
+    scores = score_rows(staged, root, variant, model, 0.5).select("trans_num", "pred_prob")
     fact = wh.read(FACT_TABLE)
     updated = fact.join(scores, "trans_num", "left").withColumn(
         "fraud_probability", F.coalesce(F.round("pred_prob", 4), F.col("fraud_probability"))

@@ -104,7 +104,7 @@ def by_split(staging: DataFrame) -> DataFrame:
 
 def key_checks(star: StarSchema) -> DataFrame:
     checks = [
-        ("fraud_data", star.staging, "trans_num"),
+        ("staging", star.staging, "trans_num"),
         ("dim_customer", star.dim_customer, "cc_num"),
         ("dim_customer", star.dim_customer, "customer_id"),
         ("dim_merchant", star.dim_merchant, "merchant_name"),
@@ -113,8 +113,8 @@ def key_checks(star: StarSchema) -> DataFrame:
         ("dim_location", star.dim_location, "location_id"),
         ("dim_time", star.dim_time, "trans_date_trans_time"),
         ("dim_time", star.dim_time, "time_id"),
-        ("fact_transactions", star.fact, "trans_num"),
-        ("fact_transactions", star.fact, "transaction_id"),
+        ("fact", star.fact, "trans_num"),
+        ("fact", star.fact, "transaction_id"),
     ]
     parts = []
     for table, df, key in checks:

@@ -25,9 +25,10 @@ from cardrisk.plans.star import (
     build_dim_merchant,
     build_dim_time,
     build_fact,
+    star_schema,
 )
 from cardrisk.plans.views import publish_views
-from cardrisk.session import work_dir
+from cardrisk.session import standard_dir, work_dir
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, read_raw_file
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,11 @@ class Warehouse:
         """A new warehouse under the session's shared checkpoint folder."""
         return cls(spark, work_dir(spark, "warehouse"))
 
+    @classmethod
+    def standard(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
+        """The warehouse that jobs over ``data_dir`` load unless they are given another."""
+        return cls(spark, standard_dir(spark, "warehouse", data_dir))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -174,19 +180,19 @@ def insert_new_transactions(wh: Warehouse, new_file: DataFrame, split_label: str
 
 def staging_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Load both raw files into the typed, deduplicated staging table (written)."""
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     return load_staging(wh, data_dir)
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole load from raw files to marts; one row per written table with its row count."""
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     return run_warehouse_load(wh, data_dir)
 
 
 def staging_insert_new(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Stage the training file, then append the test file's new transaction numbers."""
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     train = read_raw_file(spark, data_dir, TRAIN_FILE).select(
         *RAW_LINE_COLUMNS, F.lit("train").alias("data_split"), F.lit(0).alias("file_rank")
     )
@@ -203,7 +209,7 @@ DIMENSION_BUILDERS = {
 
 
 def _write_dimension(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     staging = load_staging(wh, data_dir)
     return wh.write(name, DIMENSION_BUILDERS[name](staging))
 
@@ -230,7 +236,7 @@ def dim_time_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
 
 def fact_transactions_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Transaction fact (written) resolved to the four surrogate ids, with its dimensions."""
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     load_staging(wh, data_dir)
     load_dimensions(wh)
     return load_fact(wh)
@@ -238,8 +244,38 @@ def fact_transactions_build(spark: SparkSession, data_dir: str, warehouse: Wareh
 
 def load_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Counts recorded by the load: lines dropped as repeated numbers, staging rows left out of the fact."""
-    wh = warehouse or Warehouse.scratch(spark)
+    wh = warehouse or Warehouse.standard(spark, data_dir)
     load_staging(wh, data_dir)
     load_dimensions(wh)
     load_fact(wh)
     return wh.report().select("step", "metric", "value")
+
+
+def _write_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None, name: str) -> DataFrame:
+    wh = warehouse or Warehouse.standard(spark, data_dir)
+    return wh.write(name, MART_BUILDERS[name](star_schema(spark, data_dir)))
+
+
+def dm_merchant_fraud(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merchant mart (written): totals, fraud amounts, amount range, distinct cardholders and hours."""
+    return _write_mart(spark, data_dir, warehouse, "dm_merchant_fraud")
+
+
+def dm_location_fraud(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Location mart (written): totals, fraud amounts, distinct cardholders and merchants, population ratio."""
+    return _write_mart(spark, data_dir, warehouse, "dm_location_fraud")
+
+
+def dm_customer_risk(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Customer risk mart (written): spend, fraud, distinct merchants, places, hours, mean hour."""
+    return _write_mart(spark, data_dir, warehouse, "dm_customer_risk")
+
+
+def dm_time_fraud(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Hour mart (written) with calendar attributes: totals, fraud and distinct counts."""
+    return _write_mart(spark, data_dir, warehouse, "dm_time_fraud")
+
+
+def dm_fraud_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Summary mart (written): one row labelled All over every fact row."""
+    return _write_mart(spark, data_dir, warehouse, "dm_fraud_summary")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/cardrisk-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def standard_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder where jobs over ``data_dir`` keep their tables, the same on every run.
+
+    A rerun finds what the last one wrote there: loads replace it, streams go on from it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root.rstrip('/')}/cardrisk-{purpose}-{name}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions used for explicit range repartitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

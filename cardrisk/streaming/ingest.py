@@ -1,28 +1,27 @@
 """Streaming ingest of raw transaction files into staging, with an hourly fraud mart.
 
-Each raw source (the training file, then the test file) is read as a file
-stream through one streaming query and one checkpoint.  Lines are parsed like
-staging and aggregated per ``trans_num`` in Spark's state store: the state keeps
-the winning line (training file first, then earliest arrival, then a fixed
-order over the other columns) and the batch times at which the number was
-first and last seen.  The query runs in update mode; each micro-batch
-(``foreachBatch``) writes only the numbers seen for the first time in that
-batch, so no batch rereads the sink:
-
-1. new rows go to their own folder ``batch=<id>`` written in overwrite mode,
-   with the batch's hourly partial counts next to them;
+Each raw source is read as a file stream with a checkpoint of its own: the training
+file to its end, then the test file.  Lines are parsed like staging and aggregated
+per ``trans_num`` in Spark's state store: the state keeps the winning line (earliest
+arrival, then a fixed order over the other columns) and the batch times at which the
+number was first and last seen.  The query runs in update mode; each micro-batch
+(``foreachBatch``) writes only the numbers seen for the first time in that batch:
+
+1. new rows go to their own folder ``source=<name>/batch=<id>`` written in overwrite
+   mode, with the batch's hourly partial counts next to them; numbers that an earlier
+   source has already delivered are left out;
 2. the hourly mart is refreshed as the sum of all partials.
 
-A batch replayed after a stop recomputes from the state of the previous
-committed batch and rewrites exactly its own folders, so a restart neither
-loses nor repeats a row.  No watermark drops late lines: a line counts in its
-event hour however late it arrives.  On a cluster the RocksDB state store
-provider keeps the per-number state on local disk with checkpoints in shared
-storage.
+A batch replayed after a stop recomputes from the state of the previous committed
+batch of the same source and rewrites exactly its own folders, so a restart neither
+loses nor repeats a row.  No watermark drops late lines: a line counts in its event
+hour however late it arrives.  On a cluster the RocksDB state store provider keeps
+the per-number state on local disk with checkpoints in shared storage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions import hour_start
 from cardrisk.plans.staging import STAGING_COLUMNS, TIE_BREAK_COLUMNS, parse_lines
 from cardrisk.plans.views import rate_pct, sql_rate
-from cardrisk.session import work_dir
+from cardrisk.session import standard_dir
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns, RAW_SOURCE_COLUMNS
 from cardrisk.sources.tables import table_path
 
@@ -73,10 +72,14 @@ class StreamingStaging:
         except AnalysisException:
             return None
 
-    def handle_batch(self, updates: DataFrame, batch_id: int) -> None:
+    def handle_batch(self, updates: DataFrame, batch_id: int, source: str, earlier: Sequence[str] = ()) -> None:
         """Write the numbers first seen in this batch and their hourly partial counts."""
         new = updates.filter(F.col("first_seen") == F.col("last_seen")).select("w.*")
-        folder = f"batch={batch_id}"
+        for name in earlier:
+            known = self._read_or_none(f"{self.sink}/source={name}")
+            if known is not None:
+                new = new.join(known.select("trans_num"), "trans_num", "left_anti").select(*new.columns)
+        folder = f"source={source}/batch={batch_id}"
         new.write.mode("overwrite").parquet(f"{self.sink}/{folder}")
         added = self.spark.read.parquet(f"{self.sink}/{folder}")
         partial = added.filter(F.col("trans_time").isNotNull()).groupBy(hour_start("trans_time").alias("hour_start")).agg(
@@ -93,11 +96,11 @@ class StreamingStaging:
             return
         hourly_mart(partials).write.mode("overwrite").parquet(self.mart)
 
-    def run_source(self, folder: str, name: str, rank: int, split: str, max_files_per_trigger: int | None = None) -> None:
-        """Process every file of one source that the checkpoint has not committed yet.
+    def run_source(self, folder: str, name: str, rank: int, split: str, max_files_per_trigger: int | None = None,
+                   earlier: Sequence[str] = ()) -> None:
+        """Process every file of one source that its checkpoint has not committed yet.
 
-        All sources share one checkpoint, so the per-number state carries over
-        from the training file to the test file.
+        Numbers that the ``earlier`` sources, already read to their end, have delivered stay theirs.
         """
         path = table_path(folder, name)
         sample = self.spark.read.parquet(path)
@@ -106,8 +109,7 @@ class StreamingStaging:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         if _is_folder(sample, path):
-            # A source delivered as a folder of Parquet files: every file is an arrival.  The
-            # common base path keeps the shared checkpoint's file log valid for every source.
+            # A source delivered as a folder of Parquet files: every file is an arrival.
             stream = reader.option("basePath", folder).parquet(f"{path}/*.parquet")
         else:
             stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
@@ -126,8 +128,8 @@ class StreamingStaging:
         )
         query = (
             state.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: self.handle_batch(df, bid))
-            .option("checkpointLocation", self.checkpoint("ingest"))
+            .foreachBatch(lambda df, bid: self.handle_batch(df, bid, name, earlier))
+            .option("checkpointLocation", self.checkpoint(name))
             .trigger(availableNow=True)
             .start()
         )
@@ -136,7 +138,7 @@ class StreamingStaging:
     def run(self, folder: str, sources=SOURCES, max_files_per_trigger: int | None = None) -> None:
         """All sources in order: the training file first, then the test file."""
         for rank, (name, split) in enumerate(sources):
-            self.run_source(folder, name, rank, split, max_files_per_trigger)
+            self.run_source(folder, name, rank, split, max_files_per_trigger, [done for done, _ in sources[:rank]])
 
     def staging(self) -> DataFrame:
         return self.spark.read.parquet(self.sink).select(*STAGING_COLUMNS)
@@ -165,14 +167,14 @@ def hourly_mart(partials: DataFrame) -> DataFrame:
 
 def stream_ingest_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both raw files into staging (first arriving line per number) and return the sink."""
-    job = StreamingStaging(spark, root or work_dir(spark, "stream"))
+    job = StreamingStaging(spark, root or standard_dir(spark, "stream", data_dir))
     job.run(data_dir)
     return job.staging()
 
 
 def hourly_mart_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both raw files and return the hourly fraud mart kept up to date per batch."""
-    job = StreamingStaging(spark, root or work_dir(spark, "stream"))
+    job = StreamingStaging(spark, root or standard_dir(spark, "stream", data_dir))
     job.run(data_dir)
     return job.hourly()
 

@@ -1,13 +1,15 @@
 """Jobs without a SQL statement of their result: laws, brute force, round trips."""
 
 import math
-import tempfile
+
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardrisk.plans import features, preprocess, profiling, quality, resampling, selection, warehouse
+from cardrisk.plans.staging import staging_frame
 from cardrisk.sources.raw import MissingColumnsError
 from cardrisk.streaming import ingest
 from oracle import run_sql
@@ -35,17 +37,42 @@ def test_insert_new_is_idempotent(spark, sf001):
     assert wh.read(warehouse.STAGING_TABLE).select("trans_num").distinct().count() == before
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, sf001):
-    job = ingest.StreamingStaging(spark, tempfile.mkdtemp(prefix="stream-", dir="/tmp"))
-    job.run_source(sf001, "tx_train_file", 0, "train")
-    after_first = job.staging().count()
-    # A restart: the same sources again, then the rest.
-    job.run(sf001)
-    job.run(sf001)
-    rows = job.staging()
-    assert rows.count() == rows.select("trans_num").distinct().count() > after_first
-    expected = run_sql(sf001, "WITH t AS (SELECT DISTINCT trans_num FROM tx_train_file UNION SELECT DISTINCT trans_num FROM tx_test_file) SELECT count(*) FROM t")
-    assert rows.count() == int(expected.iloc[0, 0])
+@pytest.mark.parametrize("source", ["tx_train_file", "tx_test_file"])
+@pytest.mark.parametrize("written", [False, True])
+def test_stream_stopped_inside_a_batch_neither_loses_nor_repeats(spark, sf0001, tmp_path, monkeypatch, source, written):
+    job = ingest.StreamingStaging(spark, str(tmp_path))
+    handle = ingest.StreamingStaging.handle_batch
+
+    def stopped(self, updates, batch_id, name, earlier=()):
+        if name == source and not written:
+            raise RuntimeError("stopped before the write")
+        handle(self, updates, batch_id, name, earlier)
+        if name == source:
+            raise RuntimeError("stopped after the write")
+
+    monkeypatch.setattr(ingest.StreamingStaging, "handle_batch", stopped)
+    with pytest.raises(StreamingQueryException):
+        job.run(sf0001)
+    monkeypatch.setattr(ingest.StreamingStaging, "handle_batch", handle)
+    job.run(sf0001)
+    job.run(sf0001)  # nothing is left to read
+    expected = staging_frame(spark, sf0001)
+    assert job.staging().exceptAll(expected).count() == 0 and expected.exceptAll(job.staging()).count() == 0
+    assert job.hourly().agg(F.sum("total_transactions")).first()[0] == expected.where("trans_time IS NOT NULL").count()
+
+
+def test_marts_are_written_and_replaced(spark, sf0001):
+    for name in warehouse.MART_BUILDERS:
+        build = getattr(warehouse, name)
+        first, second = build(spark, sf0001).count(), build(spark, sf0001).count()
+        table = warehouse.Warehouse.standard(spark, sf0001).read(name)
+        assert first == second == table.count() > 0
+
+
+def test_declared_keys_are_unique(spark, sf0001):
+    rows = quality.key_uniqueness_check(spark, sf0001).collect()
+    assert {r.table_name for r in rows} == {"staging", "dim_customer", "dim_merchant", "dim_location", "dim_time", "fact"}
+    assert len(rows) == 11 and all(r.duplicate_keys == r.null_keys == 0 for r in rows)
 
 
 def test_required_columns_fail_with_names(spark):
@@ -109,6 +136,25 @@ def test_smote_rows_lie_between_fraud_neighbours(spark):
         assert ok
 
 
+def test_smote_keeps_rows_without_a_label(spark):
+    rows = [([float(n), 0.0], n % 4 and 0) for n in range(40)] + [([float(n), 1.0], 1) for n in range(8)] + [([9.0, 9.0], None)] * 3
+    out = resampling.oversample(spark.createDataFrame(rows, "features array<double>, is_fraud int")).collect()
+    assert sorted(map(str, rows)) == sorted(str((r.features, r.is_fraud)) for r in out if not r.synthetic)
+    assert sum(r.is_fraud == 1 for r in out) == sum(r.is_fraud == 0 for r in out)
+
+
+def test_neighbours_across_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "BLOCK_ROWS", 16)
+    rng = np.random.default_rng(8)
+    vectors, levels = rng.normal(0, 1, (90, 3)), rng.integers(0, 3, (90, 2))
+    rows = [(n, v.tolist(), c.tolist()) for n, (v, c) in enumerate(zip(vectors, levels, strict=True))]
+    points = spark.createDataFrame(rows, "id bigint, v array<double>, levels array<bigint>")
+    for row in resampling.nearest_neighbours(points, 5, penalty=0.7).collect():
+        squares = ((vectors - vectors[row.id]) ** 2).sum(axis=1) + 0.49 * (levels != levels[row.id]).sum(axis=1)
+        squares[row.id] = np.inf
+        assert row.nn == np.argsort(squares, kind="stable")[:5].tolist()
+
+
 def test_smote_needs_enough_fraud_rows(spark):
     df = spark.createDataFrame([([0.0, 1.0], 0)] * 5 + [([1.0, 1.0], 1)] * 3, "features array<double>, is_fraud int")
     with pytest.raises(resampling.TooFewMinorityRows):
@@ -164,12 +210,26 @@ def test_rankings_are_normalised_and_mi_close_to_plug_in(spark, sf001):
         assert r.mi >= 0 and abs(r.score - plug) <= 0.15, f
 
 
-def test_feature_checks_pass_on_clean_columns(spark, sf001):
+def test_feature_checks_count_offences(spark, sf001):
     checks = {(r.split, r.check): r for r in features.feature_sanity_check(spark, sf001).collect()}
+    lines, _ = features.feature_lines(spark, sf001)
+    rows = lines.select("split", "trans_time", "is_fraud", *features.FEATURES).toPandas()
+    latest = None
     for split in ("train", "valid", "test"):
-        assert checks[(split, "rows_preserved")].passed
-        assert checks[(split, "same_columns")].passed
-        assert checks[(split, "no_nan_inf")].passed
+        own = rows[rows.split == split]
+        expected = {
+            "rows_preserved": 0,
+            "same_columns": 0,
+            "no_nan_inf": int((~np.isfinite(own[features.FEATURES].astype(float))).any(axis=1).sum()),
+            "label_binary": int((~own.is_fraud.isin([0, 1])).sum()),
+            "no_duplicate_rows": len(own) - len(own[features.FEATURES].drop_duplicates()),
+            "time_order": int((own.trans_time < latest).sum()) if latest is not None else 0,
+        }
+        latest = own.trans_time.max()
+        for name, count in expected.items():
+            assert (checks[(split, name)].bad_count, checks[(split, name)].passed) == (count, count == 0), (split, name)
+    assert len(checks) == 18
+    assert not features.has_model_columns(lines.select("split", "is_fraud", *features.FEATURES[1:]))
 
 
 def test_card_overlap_and_impossible_travel(spark, sf001):
