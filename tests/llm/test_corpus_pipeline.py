@@ -19,7 +19,7 @@ def test_stages_keep_the_columns_and_their_decisions_take_effect(spark, sf0001,
             counts.append(docs.count())
             texts = [r.text for r in docs.collect()]
             if number in (1, 2):
-                assert len({text.lower() for text in texts}) == len(texts)
+                assert len({text.encode().lower() for text in texts}) == len(texts)
     assert counts == sorted(counts, reverse=True) and counts[-1] > counts[0] / 2
     assert docs.select("doc_id").distinct().count() == counts[-1]
 
