@@ -1,9 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every block of a page gets the characters it holds per tag, lowered for text inside links.
-The article is the subtree whose child blocks have the largest sum of densities; the least
-density on its way up to the page's body is the bar that further parts of the article,
-outside that subtree, must reach.
+The subtree whose child blocks have the largest sum of densities shows where the article is.
+All text of the article or main element around it belongs to the article, whatever its
+density, as headings and leads are short; page furniture is left out. The least density on
+the way up to the page's body is the bar that parts outside that element must reach. On a
+page without such an element, everything but furniture and lists of links is kept.
 """
 
 from __future__ import annotations
@@ -177,6 +179,10 @@ def _texts(block: Block) -> list[str]:
     return [text for text in found if text]
 
 
+def _is_link_list(block: Block) -> bool:
+    return block.link_tags > 1 and 2 * block.link_characters > block.characters
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by empty lines; empty if the page has no text."""
     root = parse(html or "")
@@ -189,12 +195,19 @@ def main_text(html: str | None) -> str:
     while way[-1] in above:
         way.append(above[way[-1]])
     bar = min(block.density for block in way)
+    on_way = set(way)
+    article = next((block for block in reversed(way) if block.tag in ("article", "main")), None)
+    if article is None:
+        for block in way[1:]:
+            for child in block.blocks():
+                child.apart = child not in on_way and child.density < bar and _is_link_list(child)
+        return "\n\n".join(_texts(root))
     chosen, waiting = [], [root]
     while waiting:
         block = waiting.pop()
-        if block is best or (block not in way and block.density >= bar):
+        if block is article or (block not in on_way and block.density >= bar):
             chosen += _texts(block)
-        elif block in way:
+        elif block in on_way:
             waiting += reversed(block.blocks())
     return "\n\n".join(chosen)
 

@@ -48,6 +48,26 @@ def test_small_pages(html, expected):
     assert main_text(html) == expected
 
 
+HEAD, LEAD, BODY = "A heading of an article", "A lead paragraph. " * 8 + "End.", "A paragraph of the body. " * 10 + "End."
+PARAGRAPHS = f"<p>{BODY}</p>" * 10
+
+
+@pytest.mark.parametrize(
+    "html, expected",
+    [
+        (f"<article><h1>{HEAD}</h1><p>{LEAD}</p><div>{PARAGRAPHS}</div></article>", [HEAD, LEAD] + [BODY] * 10),
+        (f"<main><header><h1>{HEAD}</h1></header><article>{PARAGRAPHS}</article></main>", [HEAD] + [BODY] * 10),
+        (f"<article><section>{PARAGRAPHS}</section><section><h2>{HEAD}</h2><p>{LEAD}</p></section></article>", [BODY] * 10 + [HEAD, LEAD]),
+        (f"<article>bare text<div>{PARAGRAPHS}</div>and <b>more</b><aside>{LEAD}</aside></article>", ["bare text"] + [BODY] * 10 + ["and more"]),
+        (f"<div><h1><a href=/>{HEAD}</a></h1>bare text<div>{PARAGRAPHS}</div></div>", [HEAD, "bare text"] + [BODY] * 10),
+        (f"<ul><li><a href=/>Home</a><li><a href=/b>News</a></ul><p>{LEAD}</p><div>{PARAGRAPHS}</div>", [LEAD] + [BODY] * 10),
+        (f"<p>Elsewhere</p><article><h1>{HEAD}</h1><div>{PARAGRAPHS}</div></article>", [HEAD] + [BODY] * 10),
+    ],
+)
+def test_text_beside_the_densest_part_is_kept(html, expected):
+    assert main_text(f"<html><body>{html}</body></html>") == "\n\n".join(expected)
+
+
 def test_clashing_columns_and_empty_table(spark):
     rows = spark.createDataFrame([("<p>a</p>", 1)], "html string, text int")
     assert [(r.row.text, r.text) for r in extract_main_text(rows).collect()] == [(1, "a")]
