@@ -14,7 +14,7 @@ from cardrisk.llm.language_id import UNDETERMINED, add_language, train_language_
 from cardrisk.llm.near_duplicates import similar_documents
 from cardrisk.llm.packing import cut_into_pieces, pack
 from cardrisk.llm.repeated_passages import remove_repeated
-from cardrisk.session import work_dir
+from cardrisk.session import materialize, work_dir
 from cardrisk.sources.tables import read_table
 
 
@@ -31,9 +31,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates (five-word shingles, similarity 0.8 or more): the one with the smallest id."""
-    groups = similar_documents(docs.select("doc_id", "text"), size=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(docs.columns)
+    # Ids may be missing or repeated, so rows get keys of their own; written, because keys may change when lost rows are read anew.
+    keyed = materialize(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80)
+    ranked = groups.select(F.col("doc_id").alias("key"), "component_id").join(keyed.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")
+    kept = ranked.groupBy("component_id").agg(first).select("first.key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
