@@ -21,6 +21,7 @@ the per-number state on local disk with checkpoints in shared storage.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -165,16 +166,33 @@ def hourly_mart(partials: DataFrame) -> DataFrame:
     )
 
 
+def stream_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the stream over the raw files as they are now.
+
+    A stopped stream goes on there. Spark remembers files by path alone, so files replaced or
+    added since, known by size and modification time, get a new folder and are read from the
+    start. To go on with added files only, name a ``root`` of your own.
+    """
+    files = [
+        tuple(row)
+        for name, _ in SOURCES
+        for row in spark.read.format("binaryFile").load(table_path(data_dir, name))
+        .select("path", "length", F.unix_micros("modificationTime")).collect()
+    ]
+    state = hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:12]
+    return f"{standard_dir(spark, 'stream', data_dir)}-{state}"
+
+
 def stream_ingest_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both raw files into staging (first arriving line per number) and return the sink."""
-    job = StreamingStaging(spark, root or standard_dir(spark, "stream", data_dir))
+    job = StreamingStaging(spark, root or stream_dir(spark, data_dir))
     job.run(data_dir)
     return job.staging()
 
 
 def hourly_mart_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream both raw files and return the hourly fraud mart kept up to date per batch."""
-    job = StreamingStaging(spark, root or standard_dir(spark, "stream", data_dir))
+    job = StreamingStaging(spark, root or stream_dir(spark, data_dir))
     job.run(data_dir)
     return job.hourly()
 

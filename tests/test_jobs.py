@@ -4,6 +4,7 @@ import math
 
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -305,6 +306,19 @@ def test_stream_from_folders_of_files_in_several_batches(spark, sf001, tmp_path)
     assert batches >= 4
 
 
+def test_replaced_files_start_a_new_stream(spark, sf0001, tmp_path):
+    folder = str(tmp_path)
+    for name, rows in (("tx_train_file", 10), ("tx_test_file", 5)):
+        pq.write_table(pq.read_table(f"{sf0001}/{name}.parquet").slice(0, rows), f"{folder}/{name}.parquet")
+    first = ingest.stream_ingest_dedupe(spark, folder).count()
+    root = ingest.stream_dir(spark, folder)
+    assert first == staging_frame(spark, folder).count() and root == ingest.stream_dir(spark, folder)
+    pq.write_table(pq.read_table(f"{sf0001}/tx_train_file.parquet").slice(0, 500), f"{folder}/tx_train_file.parquet")
+    assert ingest.stream_dir(spark, folder) != root
+    assert ingest.stream_ingest_dedupe(spark, folder).count() == staging_frame(spark, folder).count() > first
+    assert ingest.hourly_mart_stream(spark, folder).agg(F.sum("total_transactions")).first()[0] > first
+
+
 def staging_sql():
     from cardrisk.plans.staging import STAGING_SQL_CTE
 
