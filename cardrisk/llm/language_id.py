@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm.learning import is_held_out, sample_bound, sample_order
+from cardrisk.llm.learning import is_held_out, sample_order
 from cardrisk.sources.tables import read_table
 
 BUCKET_BITS = 16
-#: Documents that the model is fitted on, at most; their whole texts are used.
+#: Documents that the model is fitted on, about; their whole texts are used.
 TRAINING_ROWS = 4000
+#: Documents of each language that are used at least, if there are so many.
+LEAST_ROWS = 20
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -63,9 +65,13 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def fit_language_model(
     texts: list[str], languages: list[str], rate: float = 1.0, smoothing: float = 0.01,
-    l1: float = 2e-4, l2: float = 1e-4, passes: int = 3,
+    l1: float = 2e-4, l2: float = 1e-4, passes: int = 3, frequencies: tuple[int, np.ndarray] | None = None,
 ) -> LanguageModel:
-    """Fit on labelled texts; a fifth of them is set aside for the temperature."""
+    """Fit on labelled texts; a fifth of each language is set aside for the temperature.
+
+    ``frequencies`` has the number of texts in the corpus and of those with each bucket; without
+    it, the given texts are counted.
+    """
     rows = [(gram_buckets(text), language) for text, language in zip(texts, languages, strict=True) if LETTER.search(text)]
     names, size = sorted({language for _, language in rows}), 1 << BUCKET_BITS
     seen = np.zeros(size)
@@ -74,8 +80,12 @@ def fit_language_model(
         found, counts = np.unique(buckets, return_counts=True)
         seen[found] += 1
         counted.append((found, counts, names.index(language)))
-    idf = np.log((1 + len(rows)) / (1 + seen)) + 1
-    aside, learned = counted[::5], [row for k, row in enumerate(counted) if k % 5] or counted
+    total, seen = frequencies or (len(rows), seen)
+    idf = np.log((1 + total) / (1 + seen)) + 1
+    aside, learned, met = [], [], [0] * len(names)
+    for row in counted:
+        met[row[2]] += 1
+        (learned if met[row[2]] % 5 else aside).append(row)
 
     gradient_sum, square_sum = np.zeros((len(names), size)), np.zeros((len(names), size))
 
@@ -103,16 +113,43 @@ def fit_language_model(
     return model
 
 
+def document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts with a letter, and of those that have each bucket."""
+    size = 1 << BUCKET_BITS
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(size + 1, "i8")  # the last one counts texts
+        for batch in batches:
+            for text in batch["text"]:
+                if LETTER.search(text):
+                    has = np.zeros(size + 1, bool)
+                    has[gram_buckets(text)] = has[size] = True
+                    seen += has
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"bucket": found, "seen": seen[found]})
+
+    summed = documents.select("text").mapInPandas(count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen")).toPandas()
+    seen = np.zeros(size + 1)
+    seen[summed["bucket"].to_numpy("i8")] = summed["seen"].to_numpy("i8")
+    return int(seen[size]), seen[:size]
+
+
 def train_language_model(documents: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on at most ``max_rows`` documents that name their language and are not held out."""
-    key = F.col("doc_id")
-    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(key))
-    bound = sample_bound(usable, key, max_rows)
-    if bound is None:
+    """Fit on documents that name their language and are not held out.
+
+    All of them count for the document frequencies. The weights are fitted on about ``max_rows``,
+    as many of each language as there are, up to an equal share.
+    """
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id")))
+    usable = usable.select("doc_id", "text", "lang")
+    sizes = {row["lang"]: row["count"] for row in usable.where(F.col("text").rlike(r"\p{L}")).groupBy("lang").count().collect()}
+    if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((0, 0)))
-    sample = usable.where(sample_order(key) <= bound).select("doc_id", "text", "lang").limit(max_rows).toPandas()
-    sample = sample.sort_values(["doc_id", "text"])
-    return fit_language_model(sample["text"].tolist(), sample["lang"].tolist())
+    share = max(LEAST_ROWS, max_rows // len(sizes))
+    parts = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, share / size))))
+    place = F.pmod(sample_order(F.struct("doc_id", "text")), F.lit(1 << 30)) / (1 << 30)
+    sample = usable.where(place < parts[F.col("lang")]).toPandas().sort_values(["doc_id", "text"])
+    return fit_language_model(sample["text"].tolist(), sample["lang"].tolist(), frequencies=document_frequencies(usable))
 
 
 def add_language(documents: DataFrame, model: LanguageModel) -> DataFrame:

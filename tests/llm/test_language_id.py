@@ -42,3 +42,11 @@ def test_without_labelled_rows_nothing_is_determined(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert train_language_model(empty).predict("some text") == ("und", 0.0)
     assert add_language(empty, train_language_model(empty)).count() == 0
+
+
+def test_rare_languages_are_learned_and_all_documents_counted(spark):
+    # Made up for the test.
+    rows = [(k, "the cat and the dog", "en") for k in range(3000)] + [(k, "kissa ja koira", "fi") for k in range(3000, 3008)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=40)
+    assert model.languages == ["en", "fi"] and model.predict("koira ja kissa")[0] == "fi"
+    assert model.idf.max() > 7  # of n-grams in none of some 2,250 documents
