@@ -302,7 +302,8 @@ def test_stream_from_folders_of_files_in_several_batches(spark, sf001, tmp_path)
     rows = job.staging()
     expected = run_sql(sf001, staging_sql() + "SELECT count(*) AS n, count(DISTINCT trans_num) AS k FROM staging")
     assert rows.count() == rows.select("trans_num").distinct().count() == int(expected.iloc[0]["k"])
-    batches = spark.read.parquet(job.sink).select("batch").distinct().count()
+    # Each source counts its batches from 0.
+    batches = spark.read.parquet(job.sink).select("source", "batch").distinct().count()
     assert batches >= 4
 
 
