@@ -27,7 +27,8 @@ from cardrisk.functions import (
     weekend_flag,
 )
 from cardrisk.operators.order import join_null_safe, previous_in_group, running_totals
-from cardrisk.plans.staging import TIE_BREAK_COLUMNS, parse_lines, staging_frame
+from cardrisk.plans.staging import TIE_BREAK_COLUMNS, parse_lines
+from cardrisk.plans.stored import stored_staging
 from cardrisk.session import work_dir
 from cardrisk.sources.raw import raw_lines
 
@@ -422,12 +423,12 @@ def has_model_columns(features: DataFrame) -> bool:
 
 def distance_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentile of each transaction's distance within its card's history."""
-    return distance_percentiles(staging_frame(spark, data_dir))
+    return distance_percentiles(stored_staging(spark, data_dir))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str, max_kmh: float = 900.0) -> DataFrame:
     """Consecutive card transactions whose merchant points imply an implausible speed."""
-    return travel_speeds(staging_frame(spark, data_dir), max_kmh)
+    return travel_speeds(stored_staging(spark, data_dir), max_kmh)
 
 
 def split_card_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,12 @@ natural key first and only the mart's own dimension is joined afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.plans.star import StarSchema
 from cardrisk.plans.views import fraud_count, half_up_div, keyed_rows, mean_2dp, rate_pct, sql_half_up, sql_mean, sql_rate
 
-MART_NAMES = [
-    "dm_merchant_fraud",
-    "dm_location_fraud",
-    "dm_customer_risk",
-    "dm_time_fraud",
-    "dm_fraud_summary",
-]
-
 
 def _fraud_amount() -> Column:
     """Sum of amount over fraud rows, 0 when there is none (null amounts ignored)."""
@@ -143,6 +135,15 @@ def summary_mart(star: StarSchema) -> DataFrame:
     )
 
 
+#: The dimension whose rows each mart describes; None for the one-row summary.
+MART_DIMENSIONS = {
+    "dm_merchant_fraud": "dim_merchant",
+    "dm_location_fraud": "dim_location",
+    "dm_customer_risk": "dim_customer",
+    "dm_time_fraud": "dim_time",
+    "dm_fraud_summary": None,
+}
+
 MART_BUILDERS = {
     "dm_merchant_fraud": merchant_mart,
     "dm_location_fraud": location_mart,

@@ -49,12 +49,12 @@ from cardrisk.plans.features import (
 )
 from cardrisk.plans.preprocess import ScalerModel, feature_matrix, fit_scaler
 from cardrisk.plans.resampling import oversample
-from cardrisk.plans.staging import staging_frame
+from cardrisk.plans.stored import FACT_TABLE, STAGING_TABLE, Warehouse, star_of, stored_staging
 from cardrisk.plans.views import fraud_by_customer_from_fact
-from cardrisk.plans.warehouse import FACT_TABLE, STAGING_TABLE, Warehouse, load_dimensions, load_fact, load_staging
-from cardrisk.session import materialize, standard_dir, work_dir
+from cardrisk.plans.warehouse import fact_transactions_build
+from cardrisk.session import materialize, work_dir
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns
-from cardrisk.sources.tables import read_table
+from cardrisk.sources.tables import read_table, results_dir
 
 MODELS = ["LogisticRegression", "DecisionTree", "Bayesian_GaussianNB", "ANN_MLP"]
 VARIANTS = ["imbalanced", "balanced_smote"]
@@ -143,7 +143,7 @@ def training_set(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def stored_models(spark: SparkSession, data_dir: str, variant: str, models: list[str]) -> str:
     """Folder of the stored pipelines and statistics; trains only if one of them is missing."""
-    root = standard_dir(spark, "models", data_dir)
+    root = results_dir(spark, "models", data_dir, [TRAIN_FILE, TEST_FILE])
     try:
         spark.read.parquet(f"{root}/merchant_stats")
         for model in models:
@@ -270,7 +270,7 @@ def batch_score_period(
     for name in (TRAIN_FILE, TEST_FILE):
         check_required_columns(read_table(spark, data_dir, name), SCORING_REQUIRED_COLUMNS, name)
     root = model_root or stored_models(spark, data_dir, variant, [model])
-    rows = period_transactions(staging_frame(spark, data_dir), year, month)
+    rows = period_transactions(stored_staging(spark, data_dir), year, month)
     return score_rows(rows, root, variant, model, threshold)
 
 
@@ -363,19 +363,17 @@ def fraud_probability_backfill(
 ) -> DataFrame:
     """Fill the fact's fraud probability with a stored model's score (4 decimals) and
     rebuild the customer view on the updated fact."""
-    wh = warehouse or Warehouse.scratch(spark)
-    load_staging(wh, data_dir)
-    load_dimensions(wh)
-    load_fact(wh)
+    warehouse = warehouse or Warehouse.standard(spark, data_dir)
+    if FACT_TABLE not in warehouse.current():
+        fact_transactions_build(spark, data_dir, warehouse)
     root = stored_models(spark, data_dir, variant, [model])
-    staged = wh.read(STAGING_TABLE).drop("created_date")
-    scores = score_rows(staged, root, variant, model, 0.5).select("trans_num", "pred_prob")
-    fact = wh.read(FACT_TABLE)
-    updated = fact.join(scores, "trans_num", "left").withColumn(
-        "fraud_probability", F.coalesce(F.round("pred_prob", 4), F.col("fraud_probability"))
-    ).select(*fact.columns)
-    # Write the new version next to the table, then replace the table from it.
-    wh.write("_fact_backfill", updated)
-    wh.write(FACT_TABLE, wh.read("_fact_backfill"))
-    fraud_by_customer_from_fact(wh.star()).createOrReplaceTempView("vw_fraud_by_customer")
-    return wh.read(FACT_TABLE).select("trans_num", "fraud_probability")
+    with warehouse.change() as new:
+        staged = new.read(STAGING_TABLE).drop("created_date")
+        scores = score_rows(staged, root, variant, model, 0.5).select("trans_num", "pred_prob")
+        fact = new.read(FACT_TABLE)
+        updated = fact.join(scores, "trans_num", "left").withColumn(
+            "fraud_probability", F.coalesce(F.round("pred_prob", 4), F.col("fraud_probability"))
+        )
+        new.write(FACT_TABLE, updated.select(*fact.columns))
+    fraud_by_customer_from_fact(star_of(warehouse.current())).createOrReplaceTempView("vw_fraud_by_customer")
+    return warehouse.read(FACT_TABLE).select("trans_num", "fraud_probability")

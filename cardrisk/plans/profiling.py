@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk.operators.profile import constant_flags, distinct_counts, exact_quantiles, null_counts
-from cardrisk.plans.staging import STAGING_COLUMNS, staging_frame
+from cardrisk.plans.staging import STAGING_COLUMNS
+from cardrisk.plans.stored import stored_staging
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, raw_lines
 
 HIGH_CARDINALITY_PCT = 30.0
@@ -212,32 +213,32 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, std, min, quartiles and max of amount per label."""
-    return describe_by_label(staging_frame(spark, data_dir))
+    return describe_by_label(stored_staging(spark, data_dir))
 
 
 def amount_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, 99th percentile, whiskers and outlier count of amount per label."""
-    return box_summary(staging_frame(spark, data_dir))
+    return box_summary(stored_staging(spark, data_dir))
 
 
 def amount_histogram_density(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Equal-width amount histogram per label, normalised to density, empty bins kept."""
-    return histogram_density(staging_frame(spark, data_dir), bins)
+    return histogram_density(stored_staging(spark, data_dir), bins)
 
 
 def hour_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions per hour of day and label."""
-    return hour_label_table(staging_frame(spark, data_dir))
+    return hour_label_table(stored_staging(spark, data_dir))
 
 
 def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Reproducible independent sample of staging rows."""
-    return sample_rows(staging_frame(spark, data_dir), fraction, seed)
+    return sample_rows(stored_staging(spark, data_dir), fraction, seed)
 
 
 def amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount quartiles and 99th percentile per label (rank error well under 1 %)."""
-    return approx_amount_percentiles(staging_frame(spark, data_dir))
+    return approx_amount_percentiles(stored_staging(spark, data_dir))
 
 
 # DuckDB statements, test oracles (raw_lines is the union of both files with data_split).

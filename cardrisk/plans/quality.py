@@ -16,8 +16,9 @@ from cardrisk.functions import haversine_km, hour_start, whole_age_years
 from cardrisk.operators.profile import exact_quantiles, null_counts, stack_columns
 from cardrisk.plans.staging import STAGING_COLUMNS, staging_frame
 from cardrisk.plans.star import StarSchema, build_dim_time, fact_key_filter, fact_rows
+from cardrisk.plans.stored import FACT_TABLE, Warehouse, star_of, stored_staging
 from cardrisk.plans.views import rate_pct, sql_rate
-from cardrisk.plans.warehouse import Warehouse, load_dimensions, load_fact, load_staging
+from cardrisk.plans.warehouse import fact_transactions_build
 from cardrisk.sources.raw import SCORING_REQUIRED_COLUMNS, TEST_FILE, MissingColumnsError
 from cardrisk.sources.tables import read_table
 
@@ -218,7 +219,7 @@ def approx_distinct(staging: DataFrame, rsd: float = 0.005) -> DataFrame:
 
 def null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows with a missing fact key, one row of counters."""
-    return null_keys(staging_frame(spark, data_dir))
+    return null_keys(stored_staging(spark, data_dir))
 
 
 def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,14 +227,12 @@ def quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues(staging_frame(spark, data_dir, keep_raw_time=True))
 
 
-def _written_star(spark: SparkSession, data_dir: str, warehouse) -> StarSchema:
-    """The warehouse tables to check: the given warehouse, or a fresh load of the raw files."""
-    if warehouse is None:
-        warehouse = Warehouse.scratch(spark)
-        load_staging(warehouse, data_dir)
-        load_dimensions(warehouse)
-        load_fact(warehouse)
-    return warehouse.star()
+def _written_star(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> StarSchema:
+    """The tables to check: of the given warehouse, or of the one over the raw files."""
+    warehouse = warehouse or Warehouse.standard(spark, data_dir)
+    if FACT_TABLE not in warehouse.current():
+        fact_transactions_build(spark, data_dir, warehouse)
+    return star_of(warehouse.current())
 
 
 def orphan_counts(spark: SparkSession, data_dir: str, warehouse=None) -> DataFrame:
@@ -248,7 +247,7 @@ def dimension_match_rate(spark: SparkSession, data_dir: str, warehouse=None) ->
 
 def fraud_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, fraud rows and fraud rate per data split of the fact."""
-    return by_split(staging_frame(spark, data_dir))
+    return by_split(stored_staging(spark, data_dir))
 
 
 def key_uniqueness_check(spark: SparkSession, data_dir: str, warehouse=None) -> DataFrame:
@@ -258,12 +257,12 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str, warehouse=None) ->
 
 def hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct staging hours against hour-dimension rows."""
-    return coverage(staging_frame(spark, data_dir))
+    return coverage(stored_staging(spark, data_dir))
 
 
 def missing_rate_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing percentage and treatment per staging column."""
-    return missing_policy(staging_frame(spark, data_dir))
+    return missing_policy(stored_staging(spark, data_dir))
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,17 +272,17 @@ def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation between numeric raw columns and the label."""
-    return correlations(staging_frame(spark, data_dir))
+    return correlations(stored_staging(spark, data_dir))
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount, distance and card-velocity outlier flags per staging row (nothing dropped)."""
-    return outliers(staging_frame(spark, data_dir))
+    return outliers(stored_staging(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers, merchants, locations and hours of the fact."""
-    return approx_distinct(staging_frame(spark, data_dir))
+    return approx_distinct(stored_staging(spark, data_dir))
 
 
 # DuckDB statements (after STAGING_SQL_CTE, plus STAR_SQL_CTE where noted), test oracles.

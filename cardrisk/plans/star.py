@@ -13,13 +13,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import day_name, day_of_week_sunday0, hour_start, month_name
 from cardrisk.operators.dedupe import first_by_time, keep_first
 from cardrisk.operators.order import global_positions
-from cardrisk.plans.staging import staging_frame
 
 FACT_KEY_COLUMNS = ["cc_num", "merchant", "trans_time", "city", "state", "zip"]
 
@@ -137,30 +136,16 @@ def build_fact(
 
 @dataclass
 class StarSchema:
-    """Staging plus the star built from it (DataFrames, lazy or read from tables)."""
+    """Staging plus the star built from it; a job may need only some of the tables."""
 
-    staging: DataFrame
-    dim_customer: DataFrame
-    dim_merchant: DataFrame
-    dim_location: DataFrame
-    dim_time: DataFrame
+    staging: DataFrame | None
+    dim_customer: DataFrame | None
+    dim_merchant: DataFrame | None
+    dim_location: DataFrame | None
+    dim_time: DataFrame | None
     fact: DataFrame | None
 
 
-def build_star(staging: DataFrame) -> StarSchema:
-    dim_customer = build_dim_customer(staging)
-    dim_merchant = build_dim_merchant(staging)
-    dim_location = build_dim_location(staging)
-    dim_time = build_dim_time(staging)
-    fact = build_fact(staging, dim_customer, dim_merchant, dim_location, dim_time)
-    return StarSchema(staging, dim_customer, dim_merchant, dim_location, dim_time, fact)
-
-
-def star_schema(spark: SparkSession, data_dir: str) -> StarSchema:
-    """The whole star over the raw files of ``data_dir`` as one lazy plan."""
-    return build_star(staging_frame(spark, data_dir))
-
-
 # DuckDB statement of the star (after STAGING_SQL_CTE), used as a test oracle.
 STAR_SQL_CTE = r""",
 fact_rows AS (

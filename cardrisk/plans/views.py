@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.functions import hour_start
-from cardrisk.plans.star import StarSchema, fact_rows, star_schema
+from cardrisk.plans.star import StarSchema, fact_rows
+from cardrisk.plans.stored import stored_star
 
 VIEW_NAMES = [
     "vw_fraud_by_merchant",
@@ -177,6 +178,14 @@ def fraud_summary(star: StarSchema) -> DataFrame:
     )
 
 
+VIEW_DIMENSIONS = {
+    "vw_fraud_by_merchant": ["dim_merchant"],
+    "vw_fraud_by_location": ["dim_location"],
+    "vw_fraud_by_customer": ["dim_customer"],
+    "vw_fraud_by_time": ["dim_time"],
+    "vw_fraud_summary": [],
+}
+
 VIEW_BUILDERS = {
     "vw_fraud_by_merchant": fraud_by_merchant,
     "vw_fraud_by_location": fraud_by_location,
@@ -197,7 +206,7 @@ def publish_views(star: StarSchema) -> dict[str, DataFrame]:
 
 
 def _view_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    df = VIEW_BUILDERS[name](star_schema(spark, data_dir))
+    df = VIEW_BUILDERS[name](stored_star(spark, data_dir, VIEW_DIMENSIONS[name]))
     df.createOrReplaceTempView(name)
     return spark.table(name)
 

@@ -90,20 +90,18 @@ def read_raw_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return check_required_columns(df, RAW_SOURCE_COLUMNS, name)
 
 
-def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both raw files as one DataFrame of lines.
+def file_lines(file: DataFrame, split: str, rank: int = 0) -> DataFrame:
+    """Lines of one raw file with ``data_split`` and ``file_rank``.
 
-    Adds ``data_split`` ('train' / 'test') and ``file_rank`` (0 for the
-    training file, 1 for the test file), which decides which file wins when a
-    transaction number appears in both.
+    The rank decides which file wins when a transaction number appears in several.
     """
-    train = read_raw_file(spark, data_dir, TRAIN_FILE).select(
-        *RAW_LINE_COLUMNS, F.lit("train").alias("data_split"), F.lit(0).alias("file_rank")
-    )
-    test = read_raw_file(spark, data_dir, TEST_FILE).select(
-        *RAW_LINE_COLUMNS, F.lit("test").alias("data_split"), F.lit(1).alias("file_rank")
-    )
-    return train.unionByName(test)
+    return file.select(*RAW_LINE_COLUMNS, F.lit(split).alias("data_split"), F.lit(rank).alias("file_rank"))
+
+
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of both raw files; the training file's win over the test file's."""
+    train = file_lines(read_raw_file(spark, data_dir, TRAIN_FILE), "train")
+    return train.unionByName(file_lines(read_raw_file(spark, data_dir, TEST_FILE), "test", 1))
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:

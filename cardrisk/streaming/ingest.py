@@ -21,7 +21,6 @@ the per-number state on local disk with checkpoints in shared storage.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,9 +31,8 @@ from pyspark.sql import functions as F
 from cardrisk.functions import hour_start
 from cardrisk.plans.staging import STAGING_COLUMNS, TIE_BREAK_COLUMNS, parse_lines
 from cardrisk.plans.views import rate_pct, sql_rate
-from cardrisk.session import standard_dir
 from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns, RAW_SOURCE_COLUMNS
-from cardrisk.sources.tables import table_path
+from cardrisk.sources.tables import results_dir, table_path
 
 SOURCES = [(TRAIN_FILE, "train"), (TEST_FILE, "test")]
 
@@ -173,14 +171,7 @@ def stream_dir(spark: SparkSession, data_dir: str) -> str:
     added since, known by size and modification time, get a new folder and are read from the
     start. To go on with added files only, name a ``root`` of your own.
     """
-    files = [
-        tuple(row)
-        for name, _ in SOURCES
-        for row in spark.read.format("binaryFile").load(table_path(data_dir, name))
-        .select("path", "length", F.unix_micros("modificationTime")).collect()
-    ]
-    state = hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:12]
-    return f"{standard_dir(spark, 'stream', data_dir)}-{state}"
+    return results_dir(spark, "stream", data_dir, [name for name, _ in SOURCES])
 
 
 def stream_ingest_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.plans import features, preprocess, profiling, quality, resampling, selection, warehouse
 from cardrisk.plans.staging import staging_frame
-from cardrisk.sources.raw import MissingColumnsError
+from cardrisk.sources.raw import MissingColumnsError, file_lines
 from cardrisk.streaming import ingest
 from oracle import run_sql
 
@@ -22,7 +22,7 @@ def test_warehouse_rerun_replaces_tables(spark, sf001):
     second = {r.table_name: r.row_count for r in warehouse.warehouse_load(spark, sf001, wh).collect()}
     assert first == second
     assert first["fraud_data"] >= first["fact_transactions"] > 0
-    report = {(r.step, r.metric): r.value for r in wh.report().collect()}
+    report = {(r.step, r.metric): r.value for r in wh.read("load_report").collect()}
     assert report[("fact", "unresolved_rows")] == first["fraud_data"] - first["fact_transactions"]
 
 
@@ -31,8 +31,9 @@ def test_insert_new_is_idempotent(spark, sf001):
     added = warehouse.staging_insert_new(spark, sf001, wh)
     n_added = added.count()
     before = wh.read(warehouse.STAGING_TABLE).count()
-    test_file = spark.read.parquet(f"{sf001}/tx_test_file.parquet")
-    again = warehouse.insert_new_transactions(wh, test_file, "test").count()
+    test_file = file_lines(spark.read.parquet(f"{sf001}/tx_test_file.parquet"), "test")
+    with wh.change() as new:
+        again = warehouse.insert_new_transactions(new, test_file).count()
     assert n_added > 0 and again == 0
     assert wh.read(warehouse.STAGING_TABLE).count() == before
     assert wh.read(warehouse.STAGING_TABLE).select("trans_num").distinct().count() == before
@@ -87,7 +88,7 @@ def test_sample_is_reproducible_and_near_fraction(spark, sf001):
     a = profiling.sample_transactions(spark, sf001, 0.1, 7).select("trans_num")
     b = profiling.sample_transactions(spark, sf001, 0.1, 7).select("trans_num")
     n = a.count()
-    total = profiling.staging_frame(spark, sf001).count()
+    total = staging_frame(spark, sf001).count()
     assert a.exceptAll(b).count() == 0
     assert abs(n - 0.1 * total) <= 3 * math.sqrt(total * 0.1 * 0.9)
 
@@ -99,7 +100,7 @@ def test_approximate_results_within_promised_error(spark, sf001):
     star_counts = {r.table_name: r.row_count for r in warehouse.warehouse_load(spark, sf001).collect()}
     assert abs(approx.unique_customers - star_counts["dim_customer"]) <= 0.02 * star_counts["dim_customer"] + 1
     pct = profiling.amount_percentiles_approx(spark, sf001).collect()
-    staging = profiling.staging_frame(spark, sf001).filter("is_fraud IS NOT NULL AND amt IS NOT NULL")
+    staging = staging_frame(spark, sf001).filter("is_fraud IS NOT NULL AND amt IS NOT NULL")
     for r in pct:
         vals = np.sort(np.array([x.amt for x in staging.filter(F.col("is_fraud") == r.is_fraud).select("amt").collect()]))
         assert r.n == len(vals)
