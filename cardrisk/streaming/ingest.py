@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions import hour_start
 from cardrisk.plans.staging import STAGING_COLUMNS, TIE_BREAK_COLUMNS, parse_lines
 from cardrisk.plans.views import rate_pct, sql_rate
-from cardrisk.sources.raw import RAW_LINE_COLUMNS, TEST_FILE, TRAIN_FILE, check_required_columns, RAW_SOURCE_COLUMNS
+from cardrisk.sources.raw import TEST_FILE, TRAIN_FILE, file_lines, read_raw_file
 from cardrisk.sources.tables import results_dir, table_path
 
 SOURCES = [(TRAIN_FILE, "train"), (TEST_FILE, "test")]
@@ -40,9 +40,23 @@ SOURCES = [(TRAIN_FILE, "train"), (TEST_FILE, "test")]
 def staging_order_columns() -> list[str]:
     """Columns deciding which line of a number wins, in order (as in batch staging)."""
     return ["file_rank", "ingested_at", "trans_time", "dob", *TIE_BREAK_COLUMNS]
+
+
 MART_COLUMNS = ["hour_start", "total_transactions", "fraud_count", "total_amount", "fraud_rate_pct"]
 
 
+def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw file, or a folder of files under its name, as a stream; every file is an arrival."""
+    path = table_path(folder, name)
+    sample = read_raw_file(spark, folder, name)
+    reader = spark.readStream.schema(sample.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_folder(sample, path):
+        return reader.option("basePath", folder).parquet(f"{path}/*.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 @dataclass
 class StreamingStaging:
     """Where the stream writes: staging rows, hourly partials, the hourly mart, checkpoints."""
@@ -101,21 +115,8 @@ class StreamingStaging:
 
         Numbers that the ``earlier`` sources, already read to their end, have delivered stay theirs.
         """
-        path = table_path(folder, name)
-        sample = self.spark.read.parquet(path)
-        check_required_columns(sample, RAW_SOURCE_COLUMNS, name)
-        reader = self.spark.readStream.schema(sample.schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if _is_folder(sample, path):
-            # A source delivered as a folder of Parquet files: every file is an arrival.
-            stream = reader.option("basePath", folder).parquet(f"{path}/*.parquet")
-        else:
-            stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-        lines = stream.select(
-            *RAW_LINE_COLUMNS, F.lit(split).alias("data_split"), F.lit(rank).alias("file_rank")
-        )
-        typed = parse_lines(lines).withColumn("_seen", F.current_timestamp())
+        stream = file_stream(self.spark, folder, name, max_files_per_trigger)
+        typed = parse_lines(file_lines(stream, split, rank)).withColumn("_seen", F.current_timestamp())
         # The staging order as a struct: smaller wins; nulls sort after values.
         winner_key = F.struct(*[
             e for o in staging_order_columns() for e in ((F.col(o).isNull(), F.col(o)) if o != "file_rank" else (F.col(o),))
