@@ -15,7 +15,6 @@ into all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk.llm.components import connected_components
-from cardrisk.llm.vocabulary import WordMemory
+from cardrisk.llm.vocabulary import WordMemory, kept_encoder
 from cardrisk.session import materialize
 from cardrisk.sources.tables import read_table
 
@@ -35,10 +34,8 @@ MOST_MATCHES = 12
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], "u8")
 
 
-@cache
 def _word_hashes() -> WordMemory:
-    """Hashes of words seen by this process; its later tasks go on with them."""
-    return WordMemory(lambda words: (xxhash.xxh3_64_digest(word) for word in words))
+    return kept_encoder("word hashes", lambda: WordMemory(lambda words: (xxhash.xxh3_64_digest(word) for word in words)))
 
 
 def shingles(text: str | None, size: int = 3) -> np.ndarray:

@@ -14,13 +14,13 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardrisk.llm.vocabulary import WordMemory, tokenizer_file
+from cardrisk.llm.vocabulary import WordMemory, kept_encoder, tokenizer_file
 from cardrisk.session import materialize, shuffle_partitions
 from cardrisk.sources.tables import read_table
 
@@ -52,7 +52,8 @@ def cut_into_pieces(
     def pieces(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        memory, end, width = _word_ids(definition), end_id.to_bytes(4, "little"), 4 * capacity
+        memory = kept_encoder(definition, lambda: _word_ids(definition))
+        end, width = end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
@@ -68,9 +69,8 @@ def cut_into_pieces(
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)
 
 
-@cache
 def _word_ids(definition: str) -> WordMemory:
-    """The ids of words seen by this process; its later tasks go on with them."""
+    """The ids of words in a tokenizer's vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm.vocabulary import WordMemory, tokenizer_file
+from cardrisk.llm.vocabulary import WordMemory, kept_encoder, tokenizer_file
 from cardrisk.sources.tables import read_table
 
 BLANK = "▁"
@@ -34,6 +34,8 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 PART = re.compile(rf"\n|{BLANK}*[{LATIN}]+|{BLANK}*[^{LATIN}{BLANK}\n]+|{BLANK}+")
 #: How much worse than the worst piece an uncovered character is in unigram models.
 UNKNOWN_PENALTY = 10.0
+#: Neighbouring pieces whose merge is remembered.
+PAIRS = 1 << 16
 
 
 class PieceTransducer:
@@ -57,7 +59,7 @@ class PieceTransducer:
         self.beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece))}
         self.longest = max(map(len, self.ids), default=1)
         self.unknown_cost = UNKNOWN_PENALTY - min(self.scores.values(), default=0)
-        self.follows = lru_cache(maxsize=300_000)(self._follows)
+        self.follows = lru_cache(maxsize=PAIRS)(self._follows)
         self.output = [
             b"" if piece.type == CONTROL else bytes([int(piece.piece[3:5], 16)]) if piece.type == BYTE
             else " ⁇ ".encode() if piece.type == UNKNOWN else piece.piece.replace(BLANK, " ").encode()
@@ -131,9 +133,8 @@ class PieceTransducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@cache
 def _transducer(definition: bytes) -> PieceTransducer:
-    return PieceTransducer(definition)
+    return kept_encoder(definition, lambda: PieceTransducer(definition))
 
 
 def read_definition(path: str | None = None) -> bytes:
@@ -166,11 +167,25 @@ def decode_ids(encoded: DataFrame, definition: bytes) -> DataFrame:
     return encoded.select(F.struct("*").alias("row"), decode("ids").alias("decoded"))
 
 
+def encode_checked(documents: DataFrame, definition: bytes) -> DataFrame:
+    """Like ``encode_texts``, with ``round_trip``: whether decoding the ids gives the text back.
+
+    Null counts as the empty text. Both ways go through one process, so a task holds one transducer.
+    """
+
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        transducer = _transducer(definition)
+        for texts in batches:
+            ids = [transducer.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "round_trip": [transducer.decode(own) == (text or "") for own, text in zip(ids, texts, strict=True)]})
+
+    return documents.select(F.struct("*").alias("row"), encode("text").alias("found")).select("row", "found.*")
+
+
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives the text back."""
-    definition = read_definition(model)
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), definition)
-    return decode_ids(encoded, definition).select(
-        "row.row.doc_id", "row.ids", F.size("row.ids").cast("long").alias("n_ids"),
-        (F.col("decoded") == F.coalesce("row.row.text", F.lit(""))).alias("round_trip"),
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_checked(documents, read_definition(model)).select(
+        "row.doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "round_trip"
     )

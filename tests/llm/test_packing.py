@@ -75,3 +75,15 @@ def test_one_length_for_nearly_all_rows_and_clashing_names(spark):
 
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "length long"), F.col("length")).count() == 0
+
+
+def test_word_memory_stays_within_its_bytes():
+    from cardrisk.llm.vocabulary import WordMemory, kept_encoder
+
+    memory = WordMemory(lambda words: (word.encode() for word in words), limit=50_000)
+    for start in range(0, 5000, 50):
+        words = ["often", *[str(n) for n in range(start, start + 50)]]
+        assert memory.join(words) == "".join(words).encode() and memory.taken < 80_000
+    assert "often" in memory
+    first = kept_encoder("a", object)
+    assert kept_encoder("a", object) is first and kept_encoder("b", object) is not first
