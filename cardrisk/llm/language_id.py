@@ -8,7 +8,6 @@ probabilities honest.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,11 @@ TRAINING_ROWS = 4000
 #: Documents of each language that are used at least, if there are so many.
 LEAST_ROWS = 20
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; numbers in a circle or above the line are none."""
+    return text.isalpha() or any(map(str.isalpha, text))
 
 
 def gram_buckets(text: str) -> np.ndarray:
@@ -51,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and probability; texts without a letter are undetermined with score 0."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not has_letter(text) or not self.languages:
             return UNDETERMINED, 0.0
         chance = _softmax(self.logits(gram_buckets(text)) / self.temperature)
         best = int(chance.argmax())
@@ -72,7 +75,7 @@ def fit_language_model(
     ``frequencies`` has the number of texts in the corpus and of those with each bucket; without
     it, the given texts are counted.
     """
-    rows = [(gram_buckets(text), language) for text, language in zip(texts, languages, strict=True) if LETTER.search(text)]
+    rows = [(gram_buckets(text), language) for text, language in zip(texts, languages, strict=True) if has_letter(text)]
     names, size = sorted({language for _, language in rows}), 1 << BUCKET_BITS
     seen = np.zeros(size)
     counted = []
@@ -121,7 +124,7 @@ def document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
         seen = np.zeros(size + 1, "i8")  # the last one counts texts
         for batch in batches:
             for text in batch["text"]:
-                if LETTER.search(text):
+                if has_letter(text):
                     has = np.zeros(size + 1, bool)
                     has[gram_buckets(text)] = has[size] = True
                     seen += has

@@ -21,6 +21,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,53 +73,72 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until no two form a piece."""
-        parts = list(text)
+        parts, score = list(text), self.scores.get
         while True:
-            joined = [(-self.scores[pair], k) for k in range(len(parts) - 1) if (pair := parts[k] + parts[k + 1]) in self.scores]
-            if not joined:
+            best, at = None, 0
+            for k in range(len(parts) - 1):
+                own = score(parts[k] + parts[k + 1])
+                if own is not None and (best is None or own > best):
+                    best, at = own, k
+            if best is None:
                 return parts
-            k = min(joined)[1]
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _follows(self, last: str, piece: str) -> bool:
         return self._merged(last + piece) == ([last, piece] if last else [piece])
 
     def shortest_path(self, text: str) -> list[int]:
-        """Ids on the cheapest path through the lattice of ``text``, already normalised.
+        """Ids on the cheapest path through the lattice of ``text``, already normalised."""
+        path, pieces = self._free_path(text) if self.merges else self._cheapest_path(text), []
+        while path:
+            path, piece = path
+            pieces.append(piece)
+        ids = self.ids
+        return [n for piece in reversed(pieces) for n in ((ids[piece],) if piece in ids else self._spell(piece))]
 
-        States (position, last piece) are settled cheapest first and, at equal cost, furthest
-        first, so the search ends as soon as one path reaches the end.
-        """
-        waiting: list[tuple] = [(0.0, 0, "", ())]
+    def _cheapest_path(self, text: str) -> tuple:
+        """Positions are settled cheapest first and, at equal cost, furthest first."""
+        waiting: list[tuple] = [(0.0, 0, ())]
         settled = set()
         while True:
-            cost, at, last, path = heappop(waiting)
+            cost, at, path = heappop(waiting)
             at = -at
             if at == len(text):
-                break
+                return path
+            if at in settled:
+                continue
+            settled.add(at)
+            for end in range(at + 1, min(len(text), at + self.longest) + 1):
+                piece = text[at:end]
+                if piece in self.ids or end == at + 1:
+                    own = -self.scores[piece] if piece in self.ids else self.unknown_cost
+                    heappush(waiting, (cost + own, -end, (path, piece)))
+                elif piece not in self.beginnings:
+                    break
+
+    def _free_path(self, text: str) -> tuple:
+        """Every finite path costs nothing, so the states (position, last piece) need no order by
+        cost; going on from the latest, longest piece first, soon reaches the end."""
+        waiting: list[tuple] = [(0, "", ())]
+        settled, size = set(), len(text)
+        ids, beginnings, follows, longest = self.ids, self.beginnings, self.follows, self.longest
+        while True:
+            at, last, path = waiting.pop()
+            if at == size:
+                return path
             if (at, last) in settled:
                 continue
             settled.add((at, last))
-            for end in range(at + 1, min(len(text), at + self.longest) + 1):
+            for end in range(at + 1, min(size, at + longest) + 1):
                 piece = text[at:end]
-                if end > at + 1 and piece not in self.ids:
-                    if piece in self.beginnings:
-                        continue
+                if piece in ids or end == at + 1:
+                    if follows(last, piece):
+                        waiting.append((end, piece, (path, piece)))
+                elif piece not in beginnings:
                     break
-                if not self.merges:
-                    own = -self.scores[piece] if piece in self.ids else self.unknown_cost
-                    heappush(waiting, (cost + own, -end, "", (path, piece)))
-                elif self.follows(last, piece):
-                    heappush(waiting, (cost, -end, piece, (path, piece)))
-        pieces = []
-        while path:
-            path, piece = path
-            pieces.append(piece)
-        return [n for piece in reversed(pieces) for n in self._spell(piece)]
 
     def _spell(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
+        """Ids of a character that no piece covers."""
         return [self.bytes[byte] for byte in piece.encode()] if self.bytes else [self.unknown]
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -173,12 +193,17 @@ def encode_checked(documents: DataFrame, definition: bytes) -> DataFrame:
     Null counts as the empty text. Both ways go through one process, so a task holds one transducer.
     """
 
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<ids: array<int>, round_trip: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(definition)
         for texts in batches:
-            ids = [transducer.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": ids, "round_trip": [transducer.decode(own) == (text or "") for own, text in zip(ids, texts, strict=True)]})
+            parts, ends, same = [], [0], []
+            for text in (value.as_py() or "" for value in texts):
+                parts.append(transducer.encode(text))
+                ends.append(ends[-1] + len(parts[-1]))
+                same.append(transducer.decode(parts[-1]) == text)
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "<i4"), *parts])))
+            yield pa.StructArray.from_arrays([ids, pa.array(same)], ["ids", "round_trip"])
 
     return documents.select(F.struct("*").alias("row"), encode("text").alias("found")).select("row", "found.*")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardrisk.llm.language_id import LETTER, add_language, document_languages, fit_language_model, train_language_model
+from cardrisk.llm.language_id import add_language, document_languages, fit_language_model, train_language_model
 
 
 def test_held_out_documents_are_recognised(spark, sf001):
@@ -17,7 +17,7 @@ def test_held_out_documents_are_recognised(spark, sf001):
 def test_documents_with_gaps(spark, odd):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
     for row in document_languages(spark, odd).collect():
-        assert (row.lang_pred == "und") == (not LETTER.search(texts[row.doc_id] or ""))
+        assert (row.lang_pred == "und") == (not any(c.isalpha() for c in texts[row.doc_id] or ""))
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,7 @@ def model():
     return fit_language_model(["the cat and the dog"] * 20 + ["der Hund und die Katze"] * 20, ["en"] * 20 + ["de"] * 20)
 
 
-@pytest.mark.parametrize("text", [None, "", " \n", "123 _ %%", "٣"])
+@pytest.mark.parametrize("text", [None, "", " \n", "123 _ %%", "٣", "½ ²", "①"])
 def test_texts_without_letters_are_undetermined(model, text):
     assert model.predict(text) == ("und", 0.0)
 
