@@ -11,6 +11,7 @@ page without such an element, everything but furniture and lists of links is kep
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -22,11 +23,14 @@ from pyspark.sql import functions as F
 
 from cardrisk.sources.tables import read_table
 
+#: What stands between a tag's name and its end. Quotes count only after an equals sign, and an
+#: unfinished tag ends where the next begins, so that no text is read twice.
+ATTRIBUTES = r"(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^<>])*+"
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|button|iframe|object|svg|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/][^>]*+>",
+    rf"|<(script|style|title|noscript|template|textarea|iframe)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<attributes>{ATTRIBUTES})>"
+    r"|<[!?/][^<>]*+>",
     re.IGNORECASE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
@@ -35,8 +39,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements without article text that a page may forget to close; the next block ends them.
+BRIEF = frozenset("button select svg math object".split())
 #: Elements that never hold article text.
-APART = frozenset("nav footer aside form dialog menu head fieldset".split())
+APART = BRIEF | frozenset("nav footer aside form dialog menu head fieldset".split())
+#: Parts of an article whose id is a target for links and says nothing about their kind.
+TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figure figcaption table".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr "
@@ -44,6 +52,9 @@ FURNITURE = frozenset(
     "recommended share sharing social newsletter subscribe subscription popup modal overlay notice alert dialog search "
     "footer contentinfo masthead widget pagination pager".split()
 )
+#: Words that add nothing to one of the above, as in "share-buttons".
+PLAIN_WORDS = frozenset("article articles area bar block box button buttons container form link links list post posts section wrapper".split())
+COPYRIGHT = re.compile(r"(?:copyright\b|©|\(c\))", re.IGNORECASE)
 #: A start tag that ends an open element of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that an implied end doesn't reach beyond.
@@ -74,8 +85,15 @@ def _is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or FURNITURE.intersection(re.split(r"[^a-z]+", "".join(values).lower())):
+        name, names = name.lower(), "".join(values).lower().split()
+        if name == "hidden" or (name == "role" and FURNITURE.intersection(names)):
             return True
+        if inside_article and name == "id" and tag in TEXT_BLOCKS:
+            continue
+        for words in (set(re.findall(r"[a-z]+", own)) for own in names):
+            # Inside an article "comments" is furniture, but "related-work" is not.
+            if words & FURNITURE and (not inside_article or words <= FURNITURE | PLAIN_WORDS):
+                return True
     return False
 
 
@@ -83,20 +101,29 @@ def parse(html: str) -> Block:
     """Tree of block elements; inline elements only count as tags of the block around them."""
     root = Block("html")
     open_blocks, open_tags = [root], ["html"]  # every open element; inline ones share their block
-    links, at = 0, 0
+    opened = Counter()  # how many elements of each tag are open, so that most searches can be spared
+    at = 0
 
     def close(count: int) -> None:
-        nonlocal links
-        links -= open_tags[count:].count("a")
+        opened.subtract(open_tags[count:])
         del open_tags[count:], open_blocks[count:]
 
+    def close_last(tags: set[str], scope: frozenset[str]) -> None:
+        """Close the latest open element of ``tags``, unless one of ``scope`` lies above it."""
+        if any(opened[tag] for tag in tags):
+            for k in range(len(open_tags) - 1, 0, -1):
+                if open_tags[k] in tags:
+                    return close(k)
+                if open_tags[k] in scope:
+                    return None
+
     def add_text(text: str) -> None:
         if text and (text := unescape(text)):
             block = open_blocks[-1]
             block.parts.append(text)
             size = len("".join(text.split()))
             block.characters += size
-            block.link_characters += size if links else 0
+            block.link_characters += size if opened["a"] else 0
 
     for found in MARKUP.finditer(html):
         add_text(html[at : found.start()])
@@ -105,17 +132,12 @@ def parse(html: str) -> Block:
         if not tag:
             continue
         if found["end"]:
-            if tag in open_tags[1:]:
-                close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            close_last({tag}, frozenset())
             continue
         inline = tag in INLINE
-        ended = ENDS.get(tag, set()) | (set() if inline else {"p"})
-        for k in range(len(open_tags) - 1, 0, -1):
-            if open_tags[k] in ended:
-                close(k)
-                break
-            if open_tags[k] in SCOPE:
-                break
+        if tag in TEXT_BLOCKS or tag in SCOPE:
+            close_last(BRIEF, frozenset())
+        close_last(ENDS.get(tag, set()) | (set() if inline or tag in BRIEF else {"p"}), SCOPE)
         block = open_blocks[-1]
         if inline:
             block.tags += 1
@@ -123,12 +145,12 @@ def parse(html: str) -> Block:
             if tag == "br":
                 block.parts.append(" ")
         else:
-            block = Block(tag, _is_furniture(tag, found["attributes"], "article" in open_tags or "main" in open_tags))
+            block = Block(tag, _is_furniture(tag, found["attributes"], bool(opened["article"] or opened["main"])))
             open_blocks[-1].parts.append(block)
-        if tag not in VOID:
+        if tag not in VOID and not (tag in BRIEF and found["attributes"].endswith("/")):
             open_tags.append(tag)
             open_blocks.append(block)
-            links += tag == "a"
+            opened[tag] += 1
     add_text(html[at:])
     return root
 
@@ -201,7 +223,10 @@ def main_text(html: str | None) -> str:
         for block in way[1:]:
             for child in block.blocks():
                 child.apart = child not in on_way and child.density < bar and _is_link_list(child)
-        return "\n\n".join(_texts(root))
+        texts = _texts(root)
+        while texts and COPYRIGHT.match(texts[-1]):  # a footer that no tag or class marks
+            texts.pop()
+        return "\n\n".join(texts)
     chosen, waiting = [], [root]
     while waiting:
         block = waiting.pop()

@@ -1,6 +1,7 @@
 """Main text of pages against a plain reading of their article element, and small odd pages."""
 
 import re
+import time
 from html import unescape
 
 import pytest
@@ -68,6 +69,40 @@ def test_text_beside_the_densest_part_is_kept(html, expected):
     assert main_text(f"<html><body>{html}</body></html>") == "\n\n".join(expected)
 
 
+KEPT = f"<p>{BODY}</p>"
+
+
+@pytest.mark.parametrize(
+    "odd_part, expected",
+    [
+        ("<svg/>", []),
+        ("<svg viewBox='0 0 1 1' />", []),
+        ("<svg><text>icon</text></svg>", []),
+        ("<button>Share", []),
+        ("<p title=\"x\"\">quoted</p>", ["quoted"]),
+        ("<h2 id=related-work>Related work</h2>", ["Related work"]),
+        ("<p id='search'>On search</p>", ["On search"]),
+        ("<p class=share-price>12.50</p>", ["12.50"]),
+        ("<div class='share-buttons x'>Post this</div>", []),
+        ("<div id='comments'><p>First!</p></div>", []),
+    ],
+)
+def test_odd_parts_take_nothing_else_with_them(odd_part, expected):
+    assert main_text(f"<article>{KEPT}{odd_part}{KEPT}</article>") == "\n\n".join([BODY, *expected, BODY])
+
+
+def test_footer_without_mark():
+    assert main_text(f"<div>{KEPT}{KEPT}</div><div>&copy; 2024 Example Ltd</div>") == f"{BODY}\n\n{BODY}"
+    assert main_text(f"<div>{KEPT}<p>© is a sign.</p>{KEPT}</div>") == f"{BODY}\n\n© is a sign.\n\n{BODY}"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a =\"", "<!", "<script ", "<b><p></p>", "<b>", "</i>", "<p><b>", "<li><a>", "&", "<div>"])
+def test_long_odd_pages_take_linear_time(part):
+    start = time.process_time()
+    main_text(part * (300_000 // len(part)))
+    assert time.process_time() - start < 4
+
+
 def test_clashing_columns_and_empty_table(spark):
     rows = spark.createDataFrame([("<p>a</p>", 1)], "html string, text int")
     assert [(r.row.text, r.text) for r in extract_main_text(rows).collect()] == [(1, "a")]
