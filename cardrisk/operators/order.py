@@ -4,7 +4,7 @@
 window partitioned by a hot key (a fleet card, a large score group) moves that
 whole key into one task.  The operators here split the order with a coarse
 *bucket* expression that never decreases along the order — the hour of an
-event time, a score bin, a name prefix — and work in two levels:
+event time, a piece of the value range, a name prefix — and work in two levels:
 
 1. inside each (group, bucket) an ordinary window gives local positions,
    sums or the previous row;
@@ -22,9 +22,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardrisk.session import shuffle_partitions
+
+#: Pieces into which values are cut, per shuffle partition.
+PIECES_PER_PARTITION = 4
+
+
+def cut_points(df: DataFrame, value: str) -> list[float]:
+    """Numbers that cut the rows of ``df`` by ``value`` into pieces of about equal size.
+
+    They come from one quantile sketch over the column, so values crowded into a narrow range are
+    spread like any others.  Rows of one value stay together; nulls and NaN are left out.
+    """
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    found = df.select(F.col(value).cast("double").alias("v")).approxQuantile("v", [k / pieces for k in range(1, pieces)], 0.5 / pieces)
+    return sorted(set(found) - {float("-inf"), float("inf")})
+
+
+def with_piece(df: DataFrame, value: str, cuts: Sequence[float], name: str = "_piece") -> DataFrame:
+    """Add the number of the piece that ``value`` lies in; NaN comes after all numbers."""
+    cutter = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_number", outputCol=name, handleInvalid="keep")
+    return cutter.transform(df.withColumn("_number", F.col(value).cast("double"))).drop("_number")
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (groups may have null keys)."""

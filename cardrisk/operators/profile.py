@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.operators.order import running_totals
+from cardrisk.operators.order import cut_points, running_totals, with_piece
 
 
 def stack_columns(row: DataFrame, groups: Sequence[str], names: Sequence[str], fields: dict[str, str]) -> DataFrame:
@@ -67,23 +67,36 @@ def constant_flags(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_columns(row, ["rows"], columns, {"constant": "const"})
 
 
-def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float], bucket: Column | None = None
-) -> DataFrame:
+def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct non-null value: ``cnt`` rows, ``cum_cnt`` up to it, ``n`` in the group."""
+    rows = df.filter(F.col(value).isNotNull())
+    counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
+    pieces = with_piece(counts, value, cut_points(rows, value))
+    cum = running_totals(pieces, groups, F.col("_piece"), [F.col(value).asc()], ["cnt"]).drop("_piece")
+    if groups:
+        totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
+        return cum.join(totals, list(groups))
+    return cum.withColumn("n", counts.agg(F.sum("cnt")).scalar())
+
+
+def exact_cut_points(df: DataFrame, groups: Sequence[str], value: str, parts: int) -> DataFrame:
+    """Per group the array ``cuts``: for k = 1 .. parts - 1 the smallest value that at least k / parts of the rows don't exceed.
+
+    Equal cut points are listed once; nulls are left out.
+    """
+    reached = [
+        F.min(F.when(F.col("cum_cnt") * parts >= k * F.col("n"), F.col(value))) for k in range(1, parts)
+    ]
+    return ranked_values(df, groups, value).groupBy(*groups).agg(F.array_sort(F.array_distinct(F.array(*reached))).alias("cuts"))
+
+
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Linear-interpolated quantiles per group (as numpy's default and SQL quantile_cont).
 
     For probability p over n values: h = 1 + p (n - 1); the result lies
     between the order statistics at floor(h) and ceil(h).  Also returns ``n``.
     """
-    rows = df.filter(F.col(value).isNotNull())
-    counts = rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
-    # Whole units of the value split a group's ranking into bounded pieces.
-    cum = running_totals(counts, groups, bucket if bucket is not None else F.floor(value), [F.col(value).asc()], ["cnt"])
-    if groups:
-        totals = counts.groupBy(*groups).agg(F.sum("cnt").alias("n"))
-        ranked = cum.join(totals, list(groups))
-    else:
-        ranked = cum.withColumn("n", counts.agg(F.sum("cnt")).scalar())
+    ranked = ranked_values(df, groups, value)
     ranked = ranked.withColumn("first_rank", F.col("cum_cnt") - F.col("cnt") + 1)
 
     def h(p: float) -> Column:

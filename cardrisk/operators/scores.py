@@ -4,7 +4,7 @@ Exact rank statistics never sort a whole group in one task.  Scores are first
 collapsed to one row per distinct value with positive/negative counts (a
 partial aggregation, so repeated values cost nothing), then cumulative counts
 from the top score down come from ``running_totals``, which cuts each group
-into score bins so a large group is spread over many tasks.
+into pieces of about equal size so a large group is spread over many tasks.
 
 From those cumulative counts (tp and fp of the rule "predict positive when
 score >= t"):
@@ -21,9 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.operators.order import running_totals
-
-SCORE_BINS = 10_000
+from cardrisk.operators.order import cut_points, running_totals, with_piece
 
 
 def predicted(score: str, threshold: float | Column) -> Column:
@@ -84,9 +82,9 @@ def cumulative_from_top(
     """Per (group, distinct score t): pos, neg, tp = positives with score >= t,
     fp = negatives with score >= t, and the group's class totals P and N."""
     counts = score_counts(scores, groups, label, score)
-    # Score bins (descending) split a large group into many window partitions.
-    bucket = -F.floor(F.col(score) * SCORE_BINS)
-    cum = running_totals(counts, groups, bucket, [F.col(score).desc()], ["pos", "neg"])
+    # Pieces of the score range (descending) split a large group into many window partitions.
+    pieces = with_piece(counts, score, cut_points(scores, score))
+    cum = running_totals(pieces, groups, -F.col("_piece"), [F.col(score).desc()], ["pos", "neg"]).drop("_piece")
     totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (
         cum.withColumnRenamed("cum_pos", "tp")

@@ -62,8 +62,10 @@ def with_splits(lines: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame
     the rest 'valid'; every test-file line is 'test'.  Positions of both files
     come from one pass, numbered inside each file in hour buckets.
     """
+    # Hours in order as text; lines without a time follow, cut by the start of their number.
+    piece = F.coalesce(hour_start("trans_time").cast("string"), F.concat(F.lit("~"), F.substring("trans_num", 1, 3)))
     numbered = running_totals(
-        lines.withColumn("_one", F.lit(1)), ["file_rank"], hour_start("trans_time"), line_sort(), ["_one"], prefix="_pos"
+        lines.withColumn("_one", F.lit(1)), ["file_rank"], piece, line_sort(), ["_one"], prefix="_pos"
     ).withColumn("position", F.col("_pos_one").cast("long")).drop("_one", "_pos_one")
     n_train = lines.filter(F.col("file_rank") == 0).agg(F.count(F.lit(1))).scalar()
     cut = F.floor(F.lit(train_share) * n_train)
