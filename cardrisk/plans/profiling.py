@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cardrisk.operators import sample
 from cardrisk.operators.profile import constant_flags, distinct_counts, exact_quantiles, null_counts
 from cardrisk.plans.staging import STAGING_COLUMNS
 from cardrisk.plans.stored import stored_staging
@@ -236,6 +237,11 @@ def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.
     return sample_rows(stored_staging(spark, data_dir), fraction, seed)
 
 
+def fixed_size_sample(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """Reproducible random sample of exactly n staging rows."""
+    return sample.fixed_size_sample(stored_staging(spark, data_dir), "trans_num", n, seed)
+
+
 def amount_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate amount quartiles and 99th percentile per label (rank error well under 1 %)."""
     return approx_amount_percentiles(stored_staging(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -41,6 +41,12 @@ class Version:
             raise KeyError(f"version {self.number} of {self.root} has no table {name!r}")
         return self.spark.read.parquet(*self.tables[name])
 
+    def read_parts(self, name: str, values: Iterable[str] | None = None) -> DataFrame | None:
+        """The parts of a table written by ``write_parts``: all, or those of ``values``; None if there are none."""
+        parts = sorted(t for t in self.tables if t.startswith(f"{name}/")) if values is None else [f"{name}/{v}" for v in values]
+        folders = [folder for part in parts for folder in self.tables.get(part, [])]
+        return self.spark.read.parquet(*folders) if folders else None
+
 
 class Change(Version):
     """The next version while it is being written; it reads its own writes."""
@@ -67,6 +73,16 @@ class Change(Version):
         self.appended.add(name)
         return self.spark.read.parquet(folder)
 
+    def write_parts(self, name: str, df: DataFrame, column: str) -> None:
+        """Replace the parts of table ``name`` for the values of ``column`` in ``df``; other parts stay.
+
+        The values, few and plain like months, name the parts and are not stored in them.
+        """
+        folder = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
+        df.repartition(column).write.partitionBy(column).parquet(folder)
+        for row in self.spark.read.parquet(folder).select(F.col(column).cast("string").alias("value")).distinct().collect():
+            self.tables[f"{name}/{row.value}"] = [f"{folder}/{column}={row.value}"]
+
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables as concurrent Spark jobs (they share the cluster's slots)."""
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:

@@ -8,9 +8,9 @@ number was first and last seen.  The query runs in update mode; each micro-batch
 (``foreachBatch``) writes only the numbers seen for the first time in that batch:
 
 1. new rows go to their own folder ``source=<name>/batch=<id>`` written in overwrite
-   mode, with the batch's hourly partial counts next to them; numbers that an earlier
-   source has already delivered are left out;
-2. the hourly mart is refreshed as the sum of all partials.
+   mode; numbers that an earlier source has already delivered are left out;
+2. their counts are added to the hours of the mart, month by month: a batch reads and
+   rewrites only the months it has transactions for.
 
 A batch replayed after a stop recomputes from the state of the previous committed
 batch of the same source and rewrites exactly its own folders, so a restart neither
@@ -33,6 +33,7 @@ from cardrisk.plans.staging import STAGING_COLUMNS, TIE_BREAK_COLUMNS, parse_lin
 from cardrisk.plans.views import rate_pct, sql_rate
 from cardrisk.sources.raw import TEST_FILE, TRAIN_FILE, file_lines, read_raw_file
 from cardrisk.sources.tables import results_dir, table_path
+from cardrisk.sources.versions import VersionedTables
 
 SOURCES = [(TRAIN_FILE, "train"), (TEST_FILE, "test")]
 
@@ -42,6 +43,7 @@ def staging_order_columns() -> list[str]:
     return ["file_rank", "ingested_at", "trans_time", "dob", *TIE_BREAK_COLUMNS]
 
 
+HOURS_SCHEMA = "hour_start timestamp_ntz, n long, fraud long, amount double"
 MART_COLUMNS = ["hour_start", "total_transactions", "fraud_count", "total_amount", "fraud_rate_pct"]
 
 
@@ -59,7 +61,7 @@ def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
 
 @dataclass
 class StreamingStaging:
-    """Where the stream writes: staging rows, hourly partials, the hourly mart, checkpoints."""
+    """Where the stream writes: staging rows, the hourly mart, checkpoints."""
 
     spark: SparkSession
     root: str
@@ -69,12 +71,8 @@ class StreamingStaging:
         return f"{self.root}/staging"
 
     @property
-    def partials(self) -> str:
-        return f"{self.root}/hourly_partials"
-
-    @property
-    def mart(self) -> str:
-        return f"{self.root}/hourly_mart"
+    def mart(self) -> VersionedTables:
+        return VersionedTables(self.spark, f"{self.root}/hourly_mart")
 
     def checkpoint(self, source: str) -> str:
         return f"{self.root}/checkpoints/{source}"
@@ -86,7 +84,7 @@ class StreamingStaging:
             return None
 
     def handle_batch(self, updates: DataFrame, batch_id: int, source: str, earlier: Sequence[str] = ()) -> None:
-        """Write the numbers first seen in this batch and their hourly partial counts."""
+        """Write the numbers first seen in this batch and add them to the hourly mart."""
         new = updates.filter(F.col("first_seen") == F.col("last_seen")).select("w.*")
         for name in earlier:
             known = self._read_or_none(f"{self.sink}/source={name}")
@@ -95,19 +93,30 @@ class StreamingStaging:
         folder = f"source={source}/batch={batch_id}"
         new.write.mode("overwrite").parquet(f"{self.sink}/{folder}")
         added = self.spark.read.parquet(f"{self.sink}/{folder}")
-        partial = added.filter(F.col("trans_time").isNotNull()).groupBy(hour_start("trans_time").alias("hour_start")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("is_fraud") == 1).alias("fraud"),
-            F.sum("amt").alias("amount"),
-        )
-        partial.write.mode("overwrite").parquet(f"{self.partials}/{folder}")
-        self.refresh_mart()
+        self.update_mart(added, source, batch_id)
 
-    def refresh_mart(self) -> None:
-        partials = self._read_or_none(self.partials)
-        if partials is None:
-            return
-        hourly_mart(partials).write.mode("overwrite").parquet(self.mart)
+    def update_mart(self, added: DataFrame, source: str, batch_id: int) -> None:
+        """Add the counts of a batch to its hours; months without new transactions are not touched.
+
+        The hours and the batch's number become visible together, so a repeated batch adds nothing.
+        """
+        with self.mart.change() as new:
+            progress = f"progress_{source}"
+            if progress in new and new.read(progress).first().batch_id >= batch_id:
+                return
+            hours = added.filter(F.col("trans_time").isNotNull()).groupBy(hour_start("trans_time").alias("hour_start")).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.count_if(F.col("is_fraud") == 1).alias("fraud"),
+                F.sum("amt").alias("amount"),
+            )
+            batch = new.write("batch", hours)
+            month = F.date_format("hour_start", "'m'yyyyMM")
+            known = new.read_parts("hours", [r.month for r in batch.select(month.alias("month")).distinct().collect()])
+            both = batch if known is None else known.unionByName(batch)
+            sums = both.groupBy("hour_start").agg(*[F.sum(c).alias(c) for c in ("n", "fraud", "amount")])
+            if not batch.isEmpty():
+                new.write_parts("hours", sums.withColumn("month", month), "month")
+            new.write(progress, self.spark.createDataFrame([(batch_id,)], "batch_id long"))
 
     def run_source(self, folder: str, name: str, rank: int, split: str, max_files_per_trigger: int | None = None,
                    earlier: Sequence[str] = ()) -> None:
@@ -144,7 +153,9 @@ class StreamingStaging:
         return self.spark.read.parquet(self.sink).select(*STAGING_COLUMNS)
 
     def hourly(self) -> DataFrame:
-        return self.spark.read.parquet(self.mart).select(*MART_COLUMNS)
+        """The mart as of the last whole batch; without transactions it has no rows."""
+        hours = self.mart.current().read_parts("hours")
+        return hourly_mart(self.spark.createDataFrame([], HOURS_SCHEMA) if hours is None else hours).select(*MART_COLUMNS)
 
 
 def _is_folder(sample: DataFrame, path: str) -> bool:
@@ -153,15 +164,11 @@ def _is_folder(sample: DataFrame, path: str) -> bool:
     return any(not f.rstrip("/").endswith("/" + name) for f in sample.inputFiles())
 
 
-def hourly_mart(partials: DataFrame) -> DataFrame:
-    """Sum the additive hourly partials; rates come from the summed counts."""
-    sums = partials.groupBy("hour_start").agg(
-        F.sum("n").alias("total_transactions"), F.sum("fraud").alias("fraud_count"), F.sum("amount").alias("amount")
-    )
-    return sums.select(
-        "hour_start", "total_transactions", "fraud_count",
-        F.round("amount", 2).alias("total_amount"),
-        rate_pct(F.col("fraud_count"), F.col("total_transactions"), 2).alias("fraud_rate_pct"),
+def hourly_mart(hours: DataFrame) -> DataFrame:
+    """Mart columns of the summed counts per hour."""
+    return hours.select(
+        "hour_start", F.col("n").alias("total_transactions"), F.col("fraud").alias("fraud_count"),
+        F.round("amount", 2).alias("total_amount"), rate_pct(F.col("fraud"), F.col("n"), 2).alias("fraud_rate_pct"),
     )
 
 
@@ -172,7 +179,7 @@ def stream_dir(spark: SparkSession, data_dir: str) -> str:
     added since, known by size and modification time, get a new folder and are read from the
     start. To go on with added files only, name a ``root`` of your own.
     """
-    return results_dir(spark, "stream", data_dir, [name for name, _ in SOURCES])
+    return results_dir(spark, "ingest", data_dir, [name for name, _ in SOURCES])
 
 
 def stream_ingest_dedupe(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
