@@ -19,16 +19,17 @@ ratio ('balanced_smote').
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
 )
 from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
@@ -47,6 +48,7 @@ from cardrisk.plans.features import (
     parsed_lines,
     with_splits,
 )
+from cardrisk.plans.neural import Step, fit_in_steps
 from cardrisk.plans.preprocess import ScalerModel, feature_matrix, fit_scaler
 from cardrisk.plans.resampling import oversample
 from cardrisk.plans.stored import FACT_TABLE, STAGING_TABLE, Warehouse, star_of, stored_staging
@@ -60,8 +62,12 @@ MODELS = ["LogisticRegression", "DecisionTree", "Bayesian_GaussianNB", "ANN_MLP"
 VARIANTS = ["imbalanced", "balanced_smote"]
 SCALED = "scaled"
 ROTATED = "rotated"
-#: Training iterations of the neural model, the same for every variant.
-NEURAL_ITERATIONS = 200
+#: Settings of the trained models; ``hidden`` lists the sizes of the hidden layers.
+USUAL_SETTINGS = {
+    "LogisticRegression": {"regParam": 0.0},
+    "DecisionTree": {"maxDepth": 12, "minInstancesPerNode": 20},
+    "ANN_MLP": {"hidden": "64-32"},
+}
 
 
 def scaler_stage(scaler: ScalerModel) -> SQLTransformer:
@@ -84,22 +90,44 @@ def head_stages(scaler: ScalerModel) -> list:
     ]
 
 
-def classifier_stages(model: str, variant: str, width: int, seed: int = 7, iterations: int = NEURAL_ITERATIONS) -> list:
-    weight = {"weightCol": "weight"} if variant == "balanced_smote" else {}
+def classifier(model: str, weighted: bool, settings: dict | None = None, seed: int = 7):
+    """An untrained Spark ML classifier with the given settings in place of the usual ones."""
+    weight = {"weightCol": "weight"} if weighted else {}
+    chosen = {**USUAL_SETTINGS.get(model, {}), **(settings or {})}
     if model == "LogisticRegression":
-        return [LogisticRegression(featuresCol=SCALED, labelCol="label", maxIter=300, **weight)]
+        return LogisticRegression(featuresCol=SCALED, labelCol="label", maxIter=300, **chosen, **weight)
     if model == "DecisionTree":
-        return [DecisionTreeClassifier(featuresCol=SCALED, labelCol="label", maxDepth=12, minInstancesPerNode=20, seed=seed, **weight)]
-    rotate = PCA(k=width, inputCol=SCALED, outputCol=ROTATED)
+        return DecisionTreeClassifier(featuresCol=SCALED, labelCol="label", seed=seed, **chosen, **weight)
     if model == "Bayesian_GaussianNB":
-        return [rotate, NaiveBayes(featuresCol=ROTATED, labelCol="label", modelType="gaussian")]
-    if model == "ANN_MLP":
-        return [rotate, MultilayerPerceptronClassifier(
-            featuresCol=ROTATED, labelCol="label", layers=[width, 64, 32, 2], maxIter=iterations, seed=seed
-        )]
+        return NaiveBayes(featuresCol=ROTATED, labelCol="label", modelType="gaussian")
     raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
 
 
+def fit_classifier(
+    model: str, rows: DataFrame, valid: DataFrame, weighted: bool, settings: dict | None = None
+) -> tuple[list, list[Step]]:
+    """Fitted stages after the scaling, and the course of the training for the neural model.
+
+    ``rows`` and ``valid`` hold the scaled vector and the label; only the neural model looks at
+    ``valid``, to know when to stop.
+    """
+    if model in ("LogisticRegression", "DecisionTree"):
+        return [classifier(model, weighted, settings).fit(rows)], []
+    width = len(rows.select(SCALED).first()[0])
+    rotate = PCA(k=width, inputCol=SCALED, outputCol=ROTATED).fit(rows)
+    if model != "ANN_MLP":
+        return [rotate, classifier(model, weighted, settings).fit(rotate.transform(rows))], []
+    hidden = {**USUAL_SETTINGS[model], **(settings or {})}["hidden"]
+    layers = [width, *map(int, hidden.split("-")), 2]
+    turned, watched = (rotate.transform(part).select(ROTATED, "label").persist(StorageLevel.MEMORY_AND_DISK) for part in (rows, valid))
+    try:
+        network, course = fit_in_steps(turned, watched, layers, ROTATED, "label")
+    finally:
+        turned.unpersist()
+        watched.unpersist()
+    return [rotate, network], course
+
+
 def fraud_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("pred_prob", vector_to_array("probability")[1])
 
@@ -127,6 +155,11 @@ class TrainingSet:
             rows = rows.withColumn("weight", weights)
         return rows
 
+    def valid_rows(self) -> DataFrame:
+        """Labelled validation rows as the classifiers see them."""
+        valid = self.matrix.filter((F.col("split") == "valid") & F.col("is_fraud").isin(0, 1))
+        return self.scaler.transform(valid).select(array_to_vector("features").alias(SCALED), F.col("is_fraud").cast("double").alias("label"))
+
     def model_path(self, variant: str, model: str) -> str:
         return f"{self.root}/models/{variant}__{model}"
 
@@ -153,19 +186,25 @@ def stored_models(spark: SparkSession, data_dir: str, variant: str, models: list
     return root
 
 
-def fit_pipeline(ts: TrainingSet, variant: str, model: str, rows: DataFrame | None = None) -> PipelineModel:
-    """Fit one (variant, model) pipeline, store it under variant__model and return it."""
+def fit_pipeline(
+    ts: TrainingSet, variant: str, model: str, rows: DataFrame | None = None, settings: dict | None = None, store: bool = True
+) -> tuple[PipelineModel, list[Step]]:
+    """Fit one (variant, model) pipeline and store it under variant__model.
+
+    Returns it with the course of its training, which is empty for all but the neural model.
+    """
     own = rows is None
     if own:
         rows = materialize(ts.variant_rows(variant), f"train-{variant}").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tail = Pipeline(stages=classifier_stages(model, variant, len(FEATURES))).fit(rows)
+        tail, course = fit_classifier(model, rows, ts.valid_rows(), variant == "balanced_smote", settings)
     finally:
         if own:
             rows.unpersist()
-    full = PipelineModel(stages=[*head_stages(ts.scaler), *tail.stages])
-    full.write().overwrite().save(ts.model_path(variant, model))
-    return full
+    full = PipelineModel(stages=[*head_stages(ts.scaler), *tail])
+    if store:
+        full.write().overwrite().save(ts.model_path(variant, model))
+    return full, course
 
 
 def score_splits(ts: TrainingSet, fitted: dict[tuple[str, str], PipelineModel]) -> DataFrame:
@@ -194,7 +233,7 @@ def fit_all(spark: SparkSession, data_dir: str, root: str | None = None,
         rows = materialize(ts.variant_rows(v), f"train-{v}").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for m in models:
-                fitted[(v, m)] = fit_pipeline(ts, v, m, rows)
+                fitted[(v, m)] = fit_pipeline(ts, v, m, rows)[0]
         finally:
             rows.unpersist()
     return ts, fitted
@@ -343,18 +382,57 @@ def what_if_scoring(spark: SparkSession, data_dir: str, model_root: str | None =
 
 
 def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training loss per iteration of the neural model, with its final validation ROC-AUC."""
-    ts = training_set(spark, data_dir)
-    pipeline = fit_pipeline(ts, "imbalanced", "ANN_MLP")
-    history = pipeline.stages[-1].summary().objectiveHistory
+    """Training loss and validation ROC-AUC of the neural model after each step of its training."""
+    _, course = fit_pipeline(training_set(spark, data_dir), "imbalanced", "ANN_MLP")
+    return spark.createDataFrame([(s.iteration, s.loss, s.score) for s in course], "iteration int, loss double, valid_roc_auc double")
+
+
+#: Models that the search over settings trains side by side.
+FITTED_AT_ONCE = 3
+#: What the search compares for each model; the first one is the usual setting.
+SEARCHED_SETTINGS = {
+    "LogisticRegression": [{"regParam": 0.0}, {"regParam": 0.001}, {"regParam": 0.01}],
+    "DecisionTree": [{"maxDepth": 12, "minInstancesPerNode": 20}, {"maxDepth": 6, "minInstancesPerNode": 20}, {"maxDepth": 12, "minInstancesPerNode": 100}],
+    "ANN_MLP": [{"hidden": "64-32"}, {"hidden": "32"}],
+}
+
+
+def setting_text(settings: dict) -> str:
+    return ", ".join(f"{name}={value}" for name, value in sorted(settings.items()))
+
+
+def hyperparameter_search(
+    spark: SparkSession, data_dir: str, searched: dict[str, list[dict]] = SEARCHED_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
+    """Fit every setting on the training rows, judge it on the validation rows, store each model's best.
+
+    All settings share one training table kept in executor memory, and a few are fitted at once.
+    """
+    ts = training_set(spark, data_dir, output_dir)
+    tried = [(model, setting_text(settings), settings) for model, found in searched.items() for settings in found]
+    rows = materialize(ts.variant_rows("imbalanced"), "train-search").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=FITTED_AT_ONCE) as pool:
+            fits = list(pool.map(lambda t: fit_pipeline(ts, "imbalanced", t[0], rows, t[2], store=False)[0], tried))
+    finally:
+        rows.unpersist()
     valid = ts.matrix.filter((F.col("split") == "valid") & F.col("is_fraud").isin(0, 1))
-    scored = fraud_probability(pipeline.transform(valid)).select(
-        F.lit("ANN_MLP").alias("model"), F.col("is_fraud").alias("y_true"), F.col("pred_prob").alias("y_prob")
-    )
-    auc = sc.roc_auc(scored, ["model"]).first()["roc_auc"]
-    last = len(history)
-    rows = [(i + 1, float(loss), float(auc) if i + 1 == last and auc is not None else None) for i, loss in enumerate(history)]
-    return spark.createDataFrame(rows, "iteration int, loss double, valid_roc_auc double")
+    scored = materialize(reduce(DataFrame.unionByName, [
+        fraud_probability(fitted.transform(valid)).select(
+            F.lit(model).alias("model"), F.lit(text).alias("setting"), F.col("is_fraud").alias("y_true"), F.col("pred_prob").alias("y_prob")
+        ) for (model, text, _), fitted in zip(tried, fits, strict=True)
+    ]), "search-scores")
+    group = ["model", "setting"]
+    metrics = sc.metrics_from_counts(sc.confusion_counts(scored, group, 0.5), group).join(sc.average_precision(scored, group), group)
+    quality = {(r.model, r.setting): (r.pr_auc or 0.0, r.f1) for r in metrics.collect()}
+    best = {}
+    for (model, text, _), fitted in zip(tried, fits, strict=True):
+        pr_auc, f1 = quality.get((model, text), (0.0, 0.0))
+        best[model] = min(best.get(model, ((1.0,),)), ((-pr_auc, -f1, text), fitted), key=lambda found: found[0])
+    for model, (_, fitted) in best.items():
+        fitted.write().overwrite().save(f"{ts.root}/chosen/{model}")
+    rows = [(model, text, *quality.get((model, text), (0.0, 0.0)), best[model][0][2] == text) for model, text, _ in tried]
+    return spark.createDataFrame(rows, "model string, setting string, valid_pr_auc double, valid_f1 double, chosen boolean")
 
 
 def fraud_probability_backfill(

@@ -1,11 +1,17 @@
 """Model pipelines on the smallest tables: fit, store, reload, score."""
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cardrisk.operators import scores as sc
 from cardrisk.plans import models
+from cardrisk.plans.monitoring import model_monitoring_monthly, monthly_quality
+from cardrisk.plans.neural import fit_in_steps
+from cardrisk.sources.raw import raw_lines
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +61,50 @@ def test_what_if_expands_all_models(spark, sf001, trained):
         (F.col("confidence") < 0.5) | (F.col("label") != (F.col("fraud_prob") >= F.col("threshold")).cast("int"))
     )
     assert wrong.count() == 0
+
+
+def test_neural_training_stops_early_and_keeps_the_best(spark):
+    rng = np.random.default_rng(2)
+
+    def rows(n, noise):
+        points = rng.normal(size=(n, 2))
+        labels = ((points[:, 0] * points[:, 1] > 0) ^ (rng.random(n) < noise)).astype(float)
+        return spark.createDataFrame([(Vectors.dense(p), float(y)) for p, y in zip(points, labels)], ["x", "y"])
+
+    train, valid = rows(300, 0.1), rows(300, 0.1)
+    best, course = fit_in_steps(train, valid, [2, 8, 2], "x", "y", step=10, most=300)
+    assert len(course) < 30 and [s.iteration for s in course] == list(range(10, 10 * len(course) + 1, 10))
+    assert all(0 <= s.score <= 1 for s in course) and max(s.score for s in course) > 0.8
+    assert BinaryClassificationEvaluator(labelCol="y").evaluate(best.transform(valid)) >= max(s.score for s in course) - 1e-3
+    _, course = fit_in_steps(train, valid.where("y = 1"), [2, 4, 2], "x", "y", step=5, most=10)
+    assert [s.score for s in course] == [None, None]
+
+
+def test_search_over_settings(spark, sf0001, tmp_path):
+    searched = {"LogisticRegression": [{"regParam": 0.0}, {"regParam": 0.1}], "DecisionTree": [{"maxDepth": 3, "minInstancesPerNode": 5}, {"maxDepth": 2, "minInstancesPerNode": 5}]}
+    found = models.hyperparameter_search(spark, sf0001, searched, str(tmp_path)).collect()
+    assert {r.setting for r in found} == {"regParam=0.0", "regParam=0.1", "maxDepth=3, minInstancesPerNode=5", "maxDepth=2, minInstancesPerNode=5"}
+    for model in searched:
+        own = [r for r in found if r.model == model]
+        chosen = [r for r in own if r.chosen]
+        assert chosen == [min(own, key=lambda r: (-r.valid_pr_auc, -r.valid_f1, r.setting))]
+        assert PipelineModel.load(f"{tmp_path}/chosen/{model}").stages
+
+
+def test_monthly_quality(spark):
+    rows = [("test", "2024-07-03 10:00:00", 1, 0.9, 10.0), ("test", "2024-07-30 10:00:00", 1, 0.1, 5.5), ("test", "2024-07-30 11:00:00", 1, 0.1, None),
+            ("test", "2024-07-01 00:00:00", 0, 0.2, 1.0), ("test", "2024-07-01 00:00:00", None, 0.5, 1.0), ("test", None, 0, 0.0, 1.0)]
+    scored = spark.createDataFrame(rows, "split string, trans_time string, is_fraud int, pred_prob double, amt double")
+    found = {r.month: tuple(r)[2:] for r in monthly_quality(scored.withColumn("trans_time", F.col("trans_time").cast("timestamp_ntz")), 0.2).collect()}
+    assert sorted(found.values()) == [(1, 0, 0, 0, 0.0, 0.0, 0.0), (5, 3, 3, 1, 0.5, 1 / 3, 5.5)] and None in found
+
+
+def test_monitoring_covers_every_line(spark, sf0001):
+    found = model_monitoring_monthly(spark, sf0001, "LogisticRegression").collect()
+    assert sum(r.line_count for r in found) == raw_lines(spark, sf0001).count() and {r.split for r in found} == {"train", "valid", "test"}
+
+
+def test_every_step_of_the_neural_model_is_judged(spark, sf0001):
+    rows = models.training_loss_history(spark, sf0001).orderBy("iteration").collect()
+    assert rows and all(0 <= r.valid_roc_auc <= 1 and r.loss > 0 for r in rows)
+    assert rows[-1].loss <= rows[0].loss and rows[-1].iteration <= 200
