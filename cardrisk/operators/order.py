@@ -45,6 +45,8 @@ def cut_points(df: DataFrame, value: str) -> list[float]:
 
 def with_piece(df: DataFrame, value: str, cuts: Sequence[float], name: str = "_piece") -> DataFrame:
     """Add the number of the piece that ``value`` lies in; NaN comes after all numbers."""
+    if not cuts:
+        return df.withColumn(name, F.when(F.isnan(F.col(value).cast("double")), 1.0).otherwise(0.0))
     cutter = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_number", outputCol=name, handleInvalid="keep")
     return cutter.transform(df.withColumn("_number", F.col(value).cast("double"))).drop("_number")
 

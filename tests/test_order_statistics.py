@@ -26,6 +26,13 @@ def test_crowded_values_spread_evenly(spark):
     assert len(counts) >= 24 and max(counts) < 3 * 40_000 / len(counts)
 
 
+def test_without_values_there_is_one_piece(spark):
+    none = crowded(spark, 10).where("y_prob < 0")
+    assert cut_points(none, "y_prob") == [] and sc.roc_auc(none, ["model"]).count() == 0
+    rows = spark.createDataFrame([(2.0,), (float("nan"),)], "v double")
+    assert [r._piece for r in with_piece(rows, "v", []).orderBy("v").collect()] == [0.0, 1.0]
+
+
 def test_results_do_not_depend_on_the_cuts(spark):
     rows = crowded(spark).cache()
     local = rows.toPandas()
