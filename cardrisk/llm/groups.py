@@ -22,3 +22,15 @@ def slices_needed(count: Column, own: Column, slices: int = SLICES) -> Column:
 def join_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on ``key`` and ``slice``; ``facts`` holds the array ``slices`` from ``slices_needed``."""
     return rows.join(facts.withColumn("slice", F.explode("slices")).drop("slices"), [key, "slice"], how)
+
+
+def slices_seen() -> Column:
+    """Aggregate of the parts, in column ``slice``, in which a group has rows, one bit for each."""
+    return F.expr("bit_or(shiftleft(1L, int(slice)))")
+
+
+def join_seen(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on ``keys`` and ``slice``; ``facts`` holds ``seen`` from ``slices_seen``, so it grows to no more than ``rows``."""
+    places = F.sequence(F.lit(0), F.lit(SLICES - 1))
+    slices = F.explode(F.filter(places, lambda n: F.getbit("seen", n) == 1).cast("array<bigint>"))
+    return rows.join(facts.select("*", slices.alias("slice")).drop("seen"), [*keys, "slice"])

@@ -3,7 +3,7 @@
 Every string of ``length`` bytes (a window) that starts at two places is removed from both.
 Equal windows share an anchor, so runs of windows are compared by anchor only. Runs with the
 same bytes repeat as a whole. Where one anchor has runs with different bytes, these are sorted
-as suffixes, and the common prefixes of neighbours are derived from their Burrows-Wheeler
+as suffixes (very many are first split into shorter runs that share more than the anchor), and the common prefixes of neighbours are derived from their Burrows-Wheeler
 transform: extending known intervals backwards by one character, breadth first, yields the
 prefixes in rising order of length, up to the length that counts as repeated.
 """
@@ -18,16 +18,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.llm.windows import gram_hashes, window_runs
+from cardrisk.llm.groups import join_seen, slice_of, slices_seen
+from cardrisk.llm.windows import GRAM, gram_hashes, window_runs
 from cardrisk.session import materialize
 from cardrisk.sources.tables import read_table
 
 PASSAGE_BYTES = 200
 #: Text that is sorted together, about; more text makes more groups, not larger ones.
 SORTED_BYTES = 160_000
-#: Different runs of one anchor that are sorted together; the windows of anchors with more
-#: are counted one by one.
+#: Different runs of one anchor that are sorted together; more are split first.
 ANCHOR_RUNS = 400
+#: Windows of a run after the first, second and last split. All windows of a part share the bytes
+#: between them; a part of one window has no different copies, so no group stays large.
+SPLIT_WINDOWS = (28, 4, 1)
 #: Ends each run in a sorted text; no UTF-8 text holds this byte.
 END = 0xFF
 
@@ -110,7 +113,7 @@ def _find_runs(documents: DataFrame, length: int) -> DataFrame:
 
 
 def _sorted_apart(runs: DataFrame, length: int) -> DataFrame:
-    """Repeated windows among the different runs of each anchor, found by sorting suffixes."""
+    """Repeated windows of runs that occur once (``n``), found by sorting all runs of each anchor as suffixes."""
     total = runs.agg(F.sum(F.length("bytes"))).first()[0] or 0
     groups = runs.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(ceil(total / SORTED_BYTES) or 1)))
 
@@ -118,31 +121,74 @@ def _sorted_apart(runs: DataFrame, length: int) -> DataFrame:
         data = np.frombuffer(b"".join(run + bytes([END]) for run in rows["bytes"]), "u1")
         repeated = repeated_starts(data, length)
         found, at = [], 0
-        for anchor, content, size in zip(rows["anchor"], rows["content"], rows["bytes"].str.len(), strict=True):
-            low, high = _spans(repeated[at : at + size - length + 1])
-            found += [(anchor, content, a, b) for a, b in zip(low, high, strict=True)]
+        columns = [rows[name] for name in ("anchor", "content", "seen", "n")]
+        for *key, n, size in zip(*columns, rows["bytes"].str.len(), strict=True):
+            if n == 1:
+                low, high = _spans(repeated[at : at + size - length + 1])
+                found += [(*key, a, b) for a, b in zip(low, high, strict=True)]
             at += size + 1
-        return pd.DataFrame(found, columns=["anchor", "content", "low", "high"])
+        return pd.DataFrame(found, columns=["anchor", "content", "seen", "low", "high"])
 
-    return groups.groupBy("group").applyInPandas(search, "anchor long, content long, low int, high int")
+    return groups.groupBy("group").applyInPandas(search, "anchor long, content long, seen long, low int, high int")
 
 
-def _counted_apart(runs: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with very many runs: every window is counted by its hash."""
+def _with_place(runs: DataFrame, length: int) -> DataFrame:
+    """Adds ``place``, where the anchor starts in ``bytes``; it is the same in equal windows."""
 
-    @F.pandas_udf("array<long>")
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
+    @F.pandas_udf("int")
+    def place(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for anchors, runs in batches:
             found = []
-            for run in column:
-                half = gram_hashes(np.frombuffer(run, "u1"), 128)
-                windows = half[: len(run) - length + 1] * np.uint64(0x9E3779B97F4A7C15) + half[length - 128 :]
-                found.append(windows.view("i8"))
-            yield pd.Series(found, dtype="object")
+            for anchor, run in zip(anchors, runs, strict=True):
+                last = len(run) - length
+                grams = gram_hashes(np.frombuffer(run, "u1")[last:], GRAM) >> np.uint64(32)
+                found.append(last + int(np.argmax(grams == (anchor >> 32) % (1 << 32))))
+            yield pd.Series(found, dtype="i4")
 
-    windows = runs.select("anchor", "content", F.posexplode(hashes("bytes")).alias("low", "window"))
-    repeated = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
-    return windows.join(repeated, ["anchor", "window"]).select("anchor", "content", "low", F.col("low").alias("high"))
+    return runs.withColumn("place", place("anchor", "bytes"))
+
+
+def _split_apart(runs: DataFrame, length: int, widths: tuple[int, ...] = SPLIT_WINDOWS) -> DataFrame:
+    """The same for anchors with very many runs.
+
+    A run is split by the distance of its windows from the anchor, ``widths[0]`` distances to a
+    part. Equal windows have equal distances, and so equal bytes common to all windows of their
+    parts. These bytes replace the anchor, and the search begins again.
+    """
+    width = widths[0]
+    last = F.length("bytes") - length
+    nearest, farthest = F.greatest(F.col("place") - last, F.lit(0)), F.col("place")
+    part = F.explode(F.sequence(F.floor(nearest / width), F.floor(farthest / width)).cast("array<int>"))
+    from_anchor = F.col("place") - F.col("part") * width
+    run = F.struct("anchor", "content", "seen", "n").alias("run")
+    parts = runs.select(run, "place", "bytes", part.alias("part")).select(
+        "*", from_anchor.alias("common"),
+        F.greatest(from_anchor - (width - 1), F.lit(0)).alias("low"), F.least(from_anchor, last).alias("high"),
+    ).select(
+        "run", "low", (F.col("place") - F.col("low")).alias("place"),
+        F.xxhash64("run.anchor", "part", F.substring("bytes", F.col("common") + 1, F.lit(length - width + 1))).alias("anchor"),
+        F.substring("bytes", F.col("low") + 1, F.col("high") - F.col("low") + length).alias("bytes"),
+    )
+    parts = materialize(
+        parts.select("*", F.xxhash64("bytes").alias("content"), slice_of(F.col("run.content")).alias("slice")), "parts"
+    )
+    different = parts.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("n"), slices_seen().alias("seen"), F.first("place").alias("place"), F.first("bytes").alias("bytes")
+    )
+    found = different.where("n > 1").select(
+        "anchor", "content", "seen", F.lit(0).alias("low"), (F.length("bytes") - length).alias("high")
+    )
+    if len(widths) > 1:
+        sizes = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1")
+        mixed = materialize(different.join(sizes, "anchor"), "parts")
+        found = found.union(_sorted_apart(mixed.where(F.col("runs") <= ANCHOR_RUNS), length))
+        crowded = mixed.where(F.col("runs") > ANCHOR_RUNS)
+        if not crowded.isEmpty():
+            found = found.union(_split_apart(crowded, length, widths[1:]))
+    found = found.withColumnsRenamed({"low": "from", "high": "to"})
+    return join_seen(parts, found, ["anchor", "content"]).where("run.n = 1").select(
+        "run.anchor", "run.content", "run.seen", (F.col("low") + F.col("from")).alias("low"), (F.col("low") + F.col("to")).alias("high")
+    )
 
 
 def find_repeated(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -152,20 +198,24 @@ def find_repeated(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFram
     the arrays ``first`` and ``last``.
     """
     runs = materialize(_find_runs(documents, length), "runs")
-    anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-    shared = materialize(runs.join(anchors.where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("differ")), "anchor"), "runs")
+    sliced = runs.withColumn("slice", slice_of(F.xxhash64("doc", "mark")))
+    anchors = sliced.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min("content").alias("a"), F.max("content").alias("b"), slices_seen().alias("seen")
+    )
+    repeated = anchors.where("n > 1").select("anchor", "seen", (F.col("a") != F.col("b")).alias("differ"))
+    shared = materialize(join_seen(sliced, repeated, ["anchor"]), "runs")
     contents = materialize(
         shared.groupBy("anchor", "content", "differ").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "mark", "first", "last")).alias("place")
+            F.count(F.lit(1)).alias("n"), slices_seen().alias("seen"), F.min(F.struct("doc", "mark", "first", "last")).alias("place")
         ),
         "contents",
     )
-    whole = contents.where("n > 1").select("anchor", "content", F.lit(0).alias("low"), (F.col("place.last") - F.col("place.first")).alias("high"))
+    whole = contents.where("n > 1").select("anchor", "content", "seen", F.lit(0).alias("low"), (F.col("place.last") - F.col("place.first")).alias("high"))
 
     differ = contents.where("differ")
     crowded = differ.groupBy("anchor").agg((F.count(F.lit(1)) > ANCHOR_RUNS).alias("crowded"))
     wanted = differ.join(crowded, "anchor").groupBy("place.doc", "place.mark").agg(
-        F.collect_list(F.struct("anchor", "content", "crowded", "n", "place.first", "place.last")).alias("wanted")
+        F.collect_list(F.struct("anchor", "content", "seen", "crowded", "n", "place.first", "place.last")).alias("wanted")
     )
     texts = documents.select(*_text_key(), F.encode("text", "UTF-8").alias("bytes")).join(wanted, ["doc", "mark"]).select(
         "bytes", F.explode("wanted").alias("run")
@@ -176,13 +226,14 @@ def find_repeated(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFram
         ),
         "runs",
     )
-    found = _sorted_apart(apart.where("not crowded"), length).union(_counted_apart(apart.where("crowded"), length))
+    found = whole.union(_sorted_apart(apart.where("not crowded"), length))
+    if not apart.where("crowded").isEmpty():
+        found = found.union(_split_apart(_with_place(apart.where("crowded"), length), length))
     verdicts = materialize(
-        whole.union(found.join(contents.where("n > 1"), ["anchor", "content"], "left_anti"))
-        .groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("spans")),
+        found.groupBy("anchor", "content").agg(F.first("seen").alias("seen"), F.collect_list(F.struct("low", "high")).alias("spans")),
         "spans",
     )
-    spans = shared.join(verdicts, ["anchor", "content"]).select("doc", "mark", "first", F.explode("spans").alias("span"))
+    spans = join_seen(shared, verdicts, ["anchor", "content"]).select("doc", "mark", "first", F.explode("spans").alias("span"))
     return spans.groupBy("doc", "mark").agg(
         F.collect_list(F.struct((F.col("first") + F.col("span.low")).alias("first"), (F.col("first") + F.col("span.high")).alias("last"))).alias("spans")
     ).select("doc", "mark", "spans.first", "spans.last")
