@@ -69,17 +69,41 @@ def repeated_starts(data: np.ndarray, length: int) -> np.ndarray:
     edges = np.append(first, [0, size, np.searchsorted(data[order], END)])
     alike[edges] = False
     edges = np.unique(edges)
+    writer = np.zeros(size + 1, "i4")
     for _ in range(length - 1):
         edges = (first[:, None] + counts[:, edges]).ravel()
-        edges = np.unique(edges[alike[edges]])
+        edges = edges[alike[edges]]
         if not len(edges):
             break
         alike[edges] = False
+        order_found = np.arange(len(edges), dtype="i4")
+        writer[edges] = order_found
+        edges = edges[writer[edges] == order_found]  # each once
     found = np.zeros(size, bool)
     found[order] = alike[:-1] | alike[1:]
     return found
 
 
+def repeated_windows(data: np.ndarray, length: int) -> np.ndarray:
+    """``repeated_starts``, sorting only text whose strings of ``4 * GRAM`` bytes all seem to recur."""
+    found = np.zeros(len(data), bool)
+    hashes = gram_hashes(data, 4 * GRAM)
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    recurs = np.zeros(len(hashes), bool)
+    recurs[order[1:]] = same
+    recurs[order[:-1]] |= same
+    possible = np.flatnonzero(recurs[: len(data) - length + 1] & recurs[length - 4 * GRAM :])
+    if len(possible):
+        steps = np.bincount(possible, minlength=len(data) + 1) - np.bincount(possible + length, minlength=len(data) + 1)
+        inside = np.cumsum(steps)[:-1] > 0
+        kept = inside | np.append(False, inside[:-1])  # and a byte that ends each stretch
+        repeated = np.zeros(len(data), bool)
+        repeated[kept] = repeated_starts(np.where(inside, data, END).astype("u1")[kept], length)
+        found[possible] = repeated[possible]
+    return found
+
+
 def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and last position of every run of true values."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view("i1"), [0]])))
@@ -119,7 +143,7 @@ def _sorted_apart(runs: DataFrame, length: int) -> DataFrame:
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         data = np.frombuffer(b"".join(run + bytes([END]) for run in rows["bytes"]), "u1")
-        repeated = repeated_starts(data, length)
+        repeated = repeated_windows(data, length)
         found, at = [], 0
         columns = [rows[name] for name in ("anchor", "content", "seen", "n")]
         for *key, n, size in zip(*columns, rows["bytes"].str.len(), strict=True):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardrisk.llm import repeated_passages
-from cardrisk.llm.repeated_passages import passage_removal, remove_repeated, repeated_starts
+from cardrisk.llm.repeated_passages import passage_removal, remove_repeated, repeated_starts, repeated_windows
 
 
 def expected(rows, length=200):
@@ -40,6 +40,19 @@ def test_common_prefixes(runs, length):
             assert found[k] == (windows[data[k : k + length]] > 1)
 
 
+def test_text_without_recurring_strings_is_left_out_of_the_sort():
+    source = random.Random(5)
+    passage = source.randbytes(600).replace(b"\xff", b"-")
+    runs = [source.randbytes(source.randrange(200, 300)).replace(b"\xff", b"-") + passage[k : k + 260] for k in range(0, 340, 20)]
+    data = b"".join(run + b"\xff" for run in runs)
+    windows = Counter(data[k : k + 200] for k in range(len(data) - 199))
+    found = repeated_windows(np.frombuffer(data, "u1"), 200)
+    assert found.any()
+    for k in range(len(data) - 199):
+        if b"\xff" not in data[k : k + 200]:
+            assert found[k] == (windows[data[k : k + 200]] > 1)
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_documents(spark, sf0001, odd, table):
     folder = {"sf0.001": sf0001, "odd": odd}[table]
