@@ -157,6 +157,28 @@ def test_neighbours_across_blocks_match_brute_force(spark, monkeypatch):
         assert row.nn == np.argsort(squares, kind="stable")[:5].tolist()
 
 
+def test_neighbours_skip_distant_blocks(spark, monkeypatch):
+    monkeypatch.setattr(resampling, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(3)
+    # Eight far groups; the last column is the same everywhere, and one group has equal first numbers.
+    centres = rng.permutation(8)[:, None] * np.array([50.0, -30.0, 0.0])
+    vectors = np.concatenate([centre + rng.normal(0, 1, (60, 3)) * [n > 0, 1, 0] for n, centre in enumerate(centres)])
+    rows = [(n, v.tolist(), []) for n, v in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "id bigint, v array<double>, levels array<bigint>")
+    for row in resampling.nearest_neighbours(points, 5).collect():
+        squares = ((vectors - vectors[row.id]) ** 2).sum(axis=1)
+        squares[row.id] = np.inf
+        assert row.nn == np.argsort(squares, kind="stable")[:5].tolist()
+
+    blocks = resampling.nearby_blocks(points)
+    count = blocks.select("block").distinct().count()
+    near = blocks.groupBy("block").applyInPandas(
+        lambda block: resampling._nearest_in_block(block, block, 5, 0.0), "id bigint, nid bigint, d double"
+    )
+    meetings = resampling.blocks_in_reach(blocks, near, 5).select("left", "right").distinct().count()
+    assert count >= 12 and meetings < count * (count - 1) / 4
+
+
 def test_smote_needs_enough_fraud_rows(spark):
     df = spark.createDataFrame([([0.0, 1.0], 0)] * 5 + [([1.0, 1.0], 1)] * 3, "features array<double>, is_fraud int")
     with pytest.raises(resampling.TooFewMinorityRows):
