@@ -285,6 +285,8 @@ def remove_repeated(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFr
                 rows.append((data[~removed].tobytes(), len(data), int(removed.sum()), len(_spans(removed)[0])))
             yield pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
+    # Otherwise a filter on the result would be moved below the cut and cut every text twice.
+    cut = cut.asNondeterministic()
     keyed = documents.select(F.struct("*").alias("row"), *_text_key())
     joined = keyed.join(find_repeated(documents.select("doc_id", "text"), length), ["doc", "mark"], "left")
     return joined.select("row", cut("row.text", "first", "last").alias("found")).select("row", "found.*")
