@@ -200,18 +200,22 @@ def outliers(staging: DataFrame, amount_quantile: float = 0.999, max_km: float =
     )
 
 
-def approx_distinct(staging: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(staging: DataFrame, log_size: int = 16) -> DataFrame:
     """HyperLogLog counts of the fact's distinct keys (natural keys map 1:1 to surrogate ids).
 
-    A relative standard deviation of 0.5 % keeps the 2 % error bound four deviations away.
+    Sketches of 2^16 registers have a relative standard deviation of 0.4 %, which keeps the
+    2 % error bound four deviations away.
     """
+    keys = {
+        "unique_customers": F.col("cc_num"),
+        "unique_merchants": F.col("merchant"),
+        "unique_locations": F.xxhash64("city", "state", "zip"),
+        "unique_timestamps": F.xxhash64(hour_start("trans_time")),
+    }
     rows = staging.filter(fact_key_filter())
-    return rows.agg(
-        F.approx_count_distinct("cc_num", rsd).alias("unique_customers"),
-        F.approx_count_distinct("merchant", rsd).alias("unique_merchants"),
-        F.approx_count_distinct(F.xxhash64("city", "state", "zip"), rsd).alias("unique_locations"),
-        F.approx_count_distinct(hour_start("trans_time"), rsd).alias("unique_timestamps"),
-    )
+    return rows.agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(key, log_size)), F.lit(0)).cast("long").alias(name) for name, key in keys.items()
+    ])
 
 
 # --- jobs ------------------------------------------------------------------------------------
