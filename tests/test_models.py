@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cardrisk.operators import scores as sc
 from cardrisk.plans import models
 from cardrisk.plans.monitoring import model_monitoring_monthly, monthly_quality
-from cardrisk.plans.neural import fit_in_steps
+from cardrisk.plans.neural import fit_in_steps, loss_and_gradient, mean_loss
 from cardrisk.sources.raw import raw_lines
 
 
@@ -80,6 +81,23 @@ def test_neural_training_stops_early_and_keeps_the_best(spark):
     assert [s.score for s in course] == [None, None]
 
 
+def test_neural_loss_and_gradient_match_the_stored_network(spark):
+    rng, layers = np.random.default_rng(3), [3, 5, 4, 2]
+    points, labels = rng.normal(size=(50, 3)), rng.integers(0, 2, 50)
+    rows = spark.createDataFrame([(Vectors.dense(p), float(y)) for p, y in zip(points, labels)], ["x", "y"]).repartition(3)
+    network, course = fit_in_steps(rows, rows, layers, "x", "y", step=2, most=2)
+    weights = network.weights.toArray()
+    shares = network.transform(rows).select("probability", F.col("y").cast("int")).collect()
+    numbers = rows.select(vector_to_array("x", "float32").alias("x"), F.col("y").cast("int").alias("y"))
+    assert course[-1].loss == pytest.approx(-np.mean([np.log(p[y]) for p, y in shares]), rel=1e-5)
+    assert mean_loss(numbers, layers, weights)[0] == pytest.approx(course[-1].loss, rel=1e-5)
+    _, gradient = loss_and_gradient(weights, layers, points, labels)
+    assert mean_loss(numbers, layers, weights)[1] == pytest.approx(gradient / 50, abs=1e-5)
+    for n, own in enumerate(np.eye(len(weights)) * 1e-5):
+        higher, lower = (loss_and_gradient(w, layers, points, labels)[0] for w in (weights + own, weights - own))
+        assert gradient[n] == pytest.approx((higher - lower) / 2e-5, abs=1e-4)
+
+
 def test_search_over_settings(spark, sf0001, tmp_path):
     searched = {"LogisticRegression": [{"regParam": 0.0}, {"regParam": 0.1}], "DecisionTree": [{"maxDepth": 3, "minInstancesPerNode": 5}, {"maxDepth": 2, "minInstancesPerNode": 5}]}
     found = models.hyperparameter_search(spark, sf0001, searched, str(tmp_path)).collect()
