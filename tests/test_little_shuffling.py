@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.dedupe import keep_first, keep_first_of_repeats
 from cardrisk.operators.profile import distinct_counts, exact_medians
-from cardrisk.plans import features, neural, quality
+from cardrisk.plans import features, neural, quality, resampling
 
 
 def plan(df) -> str:
@@ -74,3 +74,11 @@ def test_distinct_sketches_stay_within_two_percent(spark):
 
 def test_neural_training_ends_after_forty_iterations():
     assert neural.MOST_ITERATIONS <= 40 and neural.MOST_ITERATIONS > neural.STEP_ITERATIONS
+
+
+def test_synthetic_rows_are_made_without_shuffling_them(spark):
+    rows = [([float(i), float(i % 7)], int(i < 12), "ab"[i % 2]) for i in range(80)]
+    out = resampling.oversample(spark.createDataFrame(rows, "features array<double>, is_fraud int, kind string"), categorical=["kind"])
+    after, _, before = plan(out).partition("explode(sequence")
+    assert before and "Exchange" not in after
+    assert out.where("is_fraud = 1").count() == out.where("is_fraud = 0").count() == 68
