@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardrisk.operators import scores as sc
 from cardrisk.plans import models
 from cardrisk.plans.monitoring import model_monitoring_monthly, monthly_quality
-from cardrisk.plans.neural import fit_in_steps, loss_and_gradient, mean_loss
+from cardrisk.plans.neural import fit_in_steps, loss_and_gradient, mean_loss, packed
 from cardrisk.sources.raw import raw_lines
 
 
@@ -98,6 +98,16 @@ def test_neural_loss_and_gradient_match_the_stored_network(spark):
         assert gradient[n] == pytest.approx((higher - lower) / 2e-5, abs=1e-4)
 
 
+def test_packed_rows_have_the_same_loss(spark):
+    rng, layers = np.random.default_rng(4), [3, 4, 2]
+    points, labels = rng.normal(size=(60, 3)), rng.integers(0, 2, 60)
+    rows = spark.createDataFrame([(p.tolist(), int(y)) for p, y in zip(points, labels)], "x array<float>, y int").repartition(2)
+    assert packed(rows).count() == 2
+    weights = rng.normal(size=3 * 4 + 4 + 4 * 2 + 2)
+    (loss, gradient), (packed_loss, packed_gradient) = (mean_loss(r, layers, weights) for r in (rows, packed(rows)))
+    assert packed_loss == pytest.approx(loss, rel=1e-6) and packed_gradient == pytest.approx(gradient, abs=1e-6)
+
+
 def test_search_over_settings(spark, sf0001, tmp_path):
     searched = {"LogisticRegression": [{"regParam": 0.0}, {"regParam": 0.1}], "DecisionTree": [{"maxDepth": 3, "minInstancesPerNode": 5}, {"maxDepth": 2, "minInstancesPerNode": 5}]}
     found = models.hyperparameter_search(spark, sf0001, searched, str(tmp_path)).collect()
