@@ -1,5 +1,7 @@
 """Model pipelines on the smallest tables: fit, store, reload, score."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -108,6 +110,29 @@ def test_packed_rows_have_the_same_loss(spark):
     assert packed_loss == pytest.approx(loss, rel=1e-6) and packed_gradient == pytest.approx(gradient, abs=1e-6)
 
 
+def test_models_of_a_variant_are_fitted_side_by_side(spark, trained, monkeypatch):
+    together = Barrier(2)
+
+    def fit(ts, variant, model, rows):
+        together.wait(timeout=60)  # breaks if the other model waits for this one
+        return model, []
+
+    monkeypatch.setattr(models, "training_set", lambda *_: trained[0])
+    monkeypatch.setattr(models, "fit_pipeline", fit)
+    _, fitted = models.fit_all(spark, "", variants=["imbalanced"], models=["DecisionTree", "ANN_MLP"])
+    assert fitted == {("imbalanced", m): m for m in ("DecisionTree", "ANN_MLP")}
+
+
+def test_reloaded_models_are_checked_on_every_row(spark, trained, monkeypatch):
+    ts, fitted = trained
+    names = {"LogisticRegression": "Bayesian_GaussianNB", "Bayesian_GaussianNB": "Bayesian_GaussianNB"}
+    mixed = {("imbalanced", m): fitted["imbalanced", other] for m, other in names.items()}
+    monkeypatch.setattr(models, "fit_all", lambda *_: (ts, mixed))
+    monkeypatch.setattr(type(ts.matrix), "join", None)  # scores of a row needn't be brought together
+    found = {r.model: r.max_abs_diff for r in models.model_artifact_store(spark, "").collect()}
+    assert found["Bayesian_GaussianNB"] == 0 and found["LogisticRegression"] > 0
+
+
 def test_search_over_settings(spark, sf0001, tmp_path):
     searched = {"LogisticRegression": [{"regParam": 0.0}, {"regParam": 0.1}], "DecisionTree": [{"maxDepth": 3, "minInstancesPerNode": 5}, {"maxDepth": 2, "minInstancesPerNode": 5}]}
     found = models.hyperparameter_search(spark, sf0001, searched, str(tmp_path)).collect()
