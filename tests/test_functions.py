@@ -39,6 +39,11 @@ def test_parse_event_time_accepts_only_the_exact_layout(spark):
     assert got == [r[1] for r in rows]
 
 
+def test_second_sixty_is_the_start_of_the_next_minute(spark):
+    rows = spark.createDataFrame([("2024-01-31 23:59:60",), ("2024-01-31 23:60:60",), ("2024-01-31 23:59:61",)], "s string")
+    assert [r[0] for r in rows.select(parse_event_time("s").cast("string")).collect()] == ["2024-02-01 00:00:00", None, None]
+
+
 def test_parse_date(spark):
     rows = [("1962-03-12", dt.date(1962, 3, 12)), ("0000-00-00", None), ("unknown", None), ("19620312", None), (None, None)]
     df = spark.createDataFrame([(r[0],) for r in rows], "s string")

@@ -22,6 +22,11 @@ def test_features_shuffle_the_lines_once(spark, sf0001):
     assert plan(features.behaviour_features(spark, sf0001)).count("Exchange hashpartitioning") <= 4
 
 
+def test_features_parse_the_raw_files_once(spark, sf0001):
+    lines, _ = features.feature_lines(spark, sf0001)
+    assert lines.inputFiles() and not [f for f in lines.inputFiles() if "tx_train_file" in f or "tx_test_file" in f]
+
+
 @pytest.mark.parametrize("share", [0.0, 0.37, 0.8, 1.0])
 def test_splits_agree_with_positions(spark, sf0001, share):
     lines = features.parsed_lines(spark, sf0001)
