@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,22 +116,27 @@ def fit_language_model(
     return model
 
 
+def single_texts(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a column one after the other, so that only one is held as a Python string."""
+    return (text.as_py() for text in column)
+
+
 def document_frequencies(documents: DataFrame) -> tuple[int, np.ndarray]:
     """The number of texts with a letter, and of those that have each bucket."""
     size = 1 << BUCKET_BITS
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size + 1, "i8")  # the last one counts texts
         for batch in batches:
-            for text in batch["text"]:
+            for text in single_texts(batch.column("text")):
                 if has_letter(text):
                     has = np.zeros(size + 1, bool)
                     has[gram_buckets(text)] = has[size] = True
                     seen += has
         found = np.flatnonzero(seen)
-        yield pd.DataFrame({"bucket": found, "seen": seen[found]})
+        yield pa.RecordBatch.from_pydict({"bucket": found, "seen": seen[found]})
 
-    summed = documents.select("text").mapInPandas(count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen")).toPandas()
+    summed = documents.select("text").mapInArrow(count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen")).toPandas()
     seen = np.zeros(size + 1)
     seen[summed["bucket"].to_numpy("i8")] = summed["seen"].to_numpy("i8")
     return int(seen[size]), seen[:size]
@@ -162,10 +167,12 @@ def add_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)  # 2^16 buckets, whatever the corpus
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.DataFrame([sent.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+            found = [sent.value.predict(text) for text in single_texts(texts)]
+            languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
+            yield pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
     return documents.select(F.struct("*").alias("row"), predict("text").alias("found")).select("row", "found.*")
 

@@ -1,8 +1,9 @@
 """Language identification: held-out accuracy and unusual texts."""
 
+import pyarrow as pa
 import pytest
 
-from cardrisk.llm.language_id import add_language, document_languages, fit_language_model, train_language_model
+from cardrisk.llm.language_id import add_language, document_languages, fit_language_model, single_texts, train_language_model
 
 
 def test_held_out_documents_are_recognised(spark, sf001):
@@ -50,3 +51,8 @@ def test_rare_languages_are_learned_and_all_documents_counted(spark):
     model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=40)
     assert model.languages == ["en", "fi"] and model.predict("koira ja kissa")[0] == "fi"
     assert model.idf.max() > 7  # of n-grams in none of some 2,250 documents
+
+
+def test_texts_of_a_batch_are_read_one_at_a_time():
+    texts = single_texts(pa.array(["eins", None, "zwei"]))
+    assert iter(texts) is texts and list(texts) == ["eins", None, "zwei"]
