@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,27 +126,36 @@ def _sampling(percent: int) -> int:
     return max(1, 100 // (16 * (100 - percent) // 10 or 1))
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    """The arrays as one column."""
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "i8"), *arrays])))
+
+
 def _summaries(documents: DataFrame, size: int, sampling: int) -> DataFrame:
     """Per text the number of its n-grams, a 128-bit digest of them, and the sampled ones."""
 
-    @F.pandas_udf("n_shingles long, digest_1 long, digest_2 long, sampled array<long>")
-    def summarise(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_shingles long, digest_1 long, digest_2 long, sampled array<long>")
+    def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                found = shingles(text, size)
-                digest = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), "<i8")
-                rows.append((len(found), digest[0], digest[1], found[found % sampling == 0]))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest_1", "digest_2", "sampled"])
+            sizes, digests, sampled = [], [], []
+            for text in texts:  # only one is held as a Python string
+                found = shingles(text.as_py(), size)
+                sizes.append(len(found))
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+                sampled.append(found[found % sampling == 0])
+            first, second = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T.copy()
+            columns = [pa.array(sizes, pa.int64()), pa.array(first), pa.array(second), _lists(sampled)]
+            yield pa.StructArray.from_arrays(columns, ["n_shingles", "digest_1", "digest_2", "sampled"])
 
     return documents.select("doc_id", summarise("text").alias("found")).select("doc_id", "found.*")
 
 
 def _with_sets(documents: DataFrame, size: int) -> DataFrame:
-    @F.pandas_udf("array<long>")
-    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<long>")
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([shingles(text, size) for text in texts], dtype="object")
+            yield _lists([shingles(text.as_py(), size) for text in texts])
 
     return documents.select(F.col("doc_id").alias("id"), sets("text").alias("shingles"))
 
@@ -211,10 +221,13 @@ def similar_documents(documents: DataFrame, size: int = 3, percent: int = 90) ->
         .agg(F.min("digest_1").alias("digest_1"), F.max("digest_1").alias("last")).where("digest_1 = last")
         .groupBy("digest_1").agg(F.count(F.lit(1)).alias("alone"))
     )
-    possible = classes.join(alone, "digest_1", "left").where(
-        F.coalesce("alone", F.lit(0)) <= _missing_at_most(F.col("n_shingles"), percent)
+    # Written, so that its size is known: few ids are sent to the texts, which then needn't be shuffled.
+    possible = materialize(
+        classes.join(alone, "digest_1", "left")
+        .where(F.coalesce("alone", F.lit(0)) <= _missing_at_most(F.col("n_shingles"), percent)).select(F.col("id").alias("doc_id")),
+        "possible",
     )
-    chosen = documents.select(F.col("doc_id").cast("long"), "text").join(possible.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    chosen = documents.select(F.col("doc_id").cast("long"), "text").join(possible, "doc_id", "left_semi")
     sets = materialize(_with_sets(chosen.dropDuplicates(["doc_id"]), size), "shingles")
     groups = connected_components(_prefix_links(sets, percent))
     components = connected_components(_join_groups(sets, groups, percent))

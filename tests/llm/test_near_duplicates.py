@@ -78,3 +78,19 @@ def test_long_chain_of_links_and_empty_tables(spark):
     assert found == {**{n: 0 for n in range(61)}, 90: 90, 95: 90, 100: 90}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_are_not_shuffled_to_find_their_few_partners(spark, monkeypatch):
+    # Made-up texts; only the first two are alike.
+    words = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda n: F.concat(F.lit("w"), n + 1000 * F.greatest("id", F.lit(1))))
+    documents = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", words).alias("text"))
+    plans, write = {}, near_duplicates.materialize
+
+    def keep(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "materialize", keep)
+    found = near_duplicates.similar_documents(documents, size=5, percent=80)
+    assert found.where("component_id <> doc_id").collect() == [(1, 56, 0)]
+    assert "BroadcastHashJoin" in plans["shingles"] and "SortMergeJoin" not in plans["shingles"]
